@@ -34,3 +34,35 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_store_root(spark: SparkSession, label: str) -> str:
     """A new, empty store location under the shared folder, one per call."""
     return f"{shared_dir(spark)}/stores/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    The package is zipped once per application on the Spark driver and added
+    with ``addPyFile``; Spark copies it to each executor. Called before any
+    grouped or mapped pandas function is planned.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    staging = tempfile.mkdtemp(prefix="trendloom-pyfiles-")
+    archive = os.path.join(staging, "trendloom.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
