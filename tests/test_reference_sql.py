@@ -9,7 +9,9 @@ from trendloom.plans.reference_sql import REFERENCE_SQL
 from tests.conftest import sample
 from tests.frames import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
-REPORTS = sorted(name for name in REFERENCE_SQL if hasattr(Q, name))
+REPORTS = sorted(
+    name for name in REFERENCE_SQL if getattr(getattr(Q, name, None), "__module__", None) == Q.__name__
+)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

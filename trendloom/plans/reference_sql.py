@@ -55,12 +55,12 @@ cell AS (
   SELECT p.week, p.dma_name, p.term, MAX(p.score) AS s
   FROM panel p JOIN region r ON p.dma_name = r.dma_name JOIN wt ON p.term = wt.term
   GROUP BY 1, 2, 3),
-pairs AS (SELECT a.term AS term_a, b.term AS term_b FROM wt a JOIN wt b ON a.term < b.term),
+term_pairs AS (SELECT a.term AS term_a, b.term AS term_b FROM wt a JOIN wt b ON a.term < b.term),
 corrs AS (
   SELECT pr.term_a, pr.term_b,
          REGR_SXY(cb.s, ca.s) / NULLIF(SQRT(REGR_SXX(cb.s, ca.s) * REGR_SYY(cb.s, ca.s)), 0)
            AS correlation
-  FROM pairs pr
+  FROM term_pairs pr
   LEFT JOIN cell ca ON ca.term = pr.term_a
   LEFT JOIN cell cb ON cb.term = pr.term_b AND cb.week = ca.week AND cb.dma_name = ca.dma_name
   GROUP BY 1, 2)
@@ -359,6 +359,177 @@ SELECT entry_id, run_id, procedure_name, start_time,
        CASE WHEN hit THEN 'Models retrained successfully' ELSE message END AS message
 FROM marked"""
 
+# Regular weekly series per term, the random walk with drift fitted to them
+# and its twelve-week forecast with 95% bounds.
+_SERIES = """,
+weekly AS (
+  SELECT term, week, AVG(score) AS v FROM panel GROUP BY term, week HAVING AVG(score) IS NOT NULL),
+bounds AS (SELECT term, MIN(week) AS f, MAX(week) AS l FROM weekly GROUP BY term),
+grid AS (
+  SELECT term, CAST(UNNEST(generate_series(CAST(f AS TIMESTAMP), CAST(l AS TIMESTAMP), INTERVAL 7 DAY)) AS DATE)
+           AS week
+  FROM bounds),
+filled AS (SELECT g.term, g.week, w.v FROM grid g LEFT JOIN weekly w ON g.term = w.term AND g.week = w.week),
+near AS (
+  SELECT term, week, v,
+    LAST_VALUE(CASE WHEN v IS NOT NULL THEN week END IGNORE NULLS)
+      OVER (PARTITION BY term ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pw,
+    LAST_VALUE(v IGNORE NULLS)
+      OVER (PARTITION BY term ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+    FIRST_VALUE(CASE WHEN v IS NOT NULL THEN week END IGNORE NULLS)
+      OVER (PARTITION BY term ORDER BY week ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nw,
+    FIRST_VALUE(v IGNORE NULLS)
+      OVER (PARTITION BY term ORDER BY week ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv
+  FROM filled),
+series AS (
+  SELECT term, week, CAST(week AS TIMESTAMP) AS timestamp,
+         COALESCE(v, pv + (nv - pv) * CAST(week - pw AS DOUBLE) / CAST(nw - pw AS DOUBLE)) AS score,
+         v IS NULL AS interpolated
+  FROM near),
+diffs AS (
+  SELECT term, timestamp, score, score - LAG(score) OVER (PARTITION BY term ORDER BY timestamp) AS diff
+  FROM series),
+drift AS (
+  SELECT term, COUNT(*) AS n, ARG_MIN(score, timestamp) AS y1, ARG_MAX(score, timestamp) AS yn,
+         MAX(timestamp) AS tn, VAR_POP(diff) AS variance
+  FROM diffs GROUP BY term HAVING COUNT(*) >= 2),
+fc AS (
+  SELECT term, h, tn + h * INTERVAL 7 DAY AS forecast_timestamp,
+         yn + h * ((yn - y1) / (n - 1)) AS forecast_value,
+         1.959963984540054 * SQRT(h * variance) AS half
+  FROM drift CROSS JOIN range(1, 13) AS t(h)),
+drift_fc AS (
+  SELECT term, h, forecast_timestamp, forecast_value,
+         forecast_value - half AS confidence_interval_lower_bound,
+         forecast_value + half AS confidence_interval_upper_bound
+  FROM fc),
+latest AS (
+  SELECT p.term, p.timestamp, p.score AS actual_score
+  FROM panel p JOIN (SELECT term, MAX(timestamp) AS ts FROM panel GROUP BY term) l
+    ON p.term = l.term AND p.timestamp = l.ts),
+ranges AS (
+  SELECT term, AVG(forecast_value) AS avg_forecast, MIN(confidence_interval_lower_bound) AS min_forecast,
+         MAX(confidence_interval_upper_bound) AS max_forecast
+  FROM drift_fc GROUP BY term),
+top3 AS (SELECT term, COUNT(*) AS n FROM panel GROUP BY term ORDER BY n DESC, term LIMIT 3),
+present AS (SELECT DISTINCT term FROM panel WHERE term IN (SELECT term FROM watchlist)),
+model_terms AS (
+  SELECT term FROM present UNION ALL SELECT term FROM top3 WHERE NOT EXISTS (SELECT 1 FROM present))
+"""
+
+_ERRORS = """AVG(ABS(actual - f)) AS mean_absolute_error,
+       SQRT(AVG((actual - f) * (actual - f))) AS root_mean_squared_error,
+       AVG(CASE WHEN actual <> 0 THEN ABS(actual - f) / actual END) AS mean_absolute_percentage_error"""
+
+
+def _over_series(body: str) -> str:
+    return _PANEL + _SERIES + body
+
+
+REGULARIZE_SERIES_SQL = _over_series("SELECT term, timestamp, score, interpolated FROM series")
+
+DECOMPOSE_SERIES_SQL = _over_series(
+    """, pos AS (
+  SELECT term, timestamp, score,
+         ROW_NUMBER() OVER (PARTITION BY term ORDER BY timestamp) AS i,
+         COUNT(*) OVER (PARTITION BY term) AS n,
+         (SUM(score) OVER (PARTITION BY term ORDER BY timestamp ROWS BETWEEN 25 PRECEDING AND 25 FOLLOWING)
+          + 0.5 * (LAG(score, 26) OVER (PARTITION BY term ORDER BY timestamp)
+                   + LEAD(score, 26) OVER (PARTITION BY term ORDER BY timestamp))) / 52.0 AS t_raw
+  FROM series),
+tr AS (
+  SELECT *, CASE WHEN i > 26 AND i <= n - 26 THEN t_raw END AS trend, (i - 1) % 52 AS phase FROM pos),
+pm AS (SELECT term, phase, AVG(score - trend) AS m FROM tr GROUP BY term, phase),
+pc AS (SELECT term, AVG(m) AS c FROM pm GROUP BY term),
+tr2 AS (
+  SELECT tr.*, CASE WHEN tr.n >= 104 THEN COALESCE(pm.m - pc.c, 0.0) ELSE 0.0 END AS seasonal
+  FROM tr LEFT JOIN pm ON tr.term = pm.term AND tr.phase = pm.phase LEFT JOIN pc ON tr.term = pc.term)
+SELECT term, timestamp, score, trend, seasonal, score - trend - seasonal AS remainder FROM tr2"""
+)
+
+FORECAST_DRIFT_SQL = _over_series(
+    """SELECT term, forecast_timestamp, forecast_value, confidence_interval_lower_bound,
+       confidence_interval_upper_bound FROM drift_fc"""
+)
+
+DRIFT_FIT_DIAGNOSTICS_SQL = _over_series(
+    """SELECT 'drift_walk' AS model_name, term, CAST(0 AS BIGINT) AS non_seasonal_p,
+       CAST(1 AS BIGINT) AS non_seasonal_d, CAST(0 AS BIGINT) AS non_seasonal_q, TRUE AS has_drift,
+       -(n - 1) / 2.0 * (LN(2 * PI() * GREATEST(variance, 1e-10)) + 1) AS log_likelihood,
+       (n - 1) * (LN(2 * PI() * GREATEST(variance, 1e-10)) + 1) + 4 AS AIC,
+       variance
+FROM drift"""
+)
+
+FORECAST_SUMMARY_SQL = _over_series(
+    """SELECT term, AVG(forecast_value) AS mean_forecast,
+       AVG(confidence_interval_upper_bound - confidence_interval_lower_bound) AS mean_interval_width,
+       COUNT(*) AS steps
+FROM drift_fc GROUP BY term"""
+)
+
+FORECAST_RANGE_SQL = _over_series("SELECT * FROM ranges")
+
+FORECAST_OUTLOOK_SQL = _over_series(
+    """, last10 AS (
+  SELECT term, score FROM panel
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY term ORDER BY timestamp DESC, dma_name, score DESC NULLS LAST) <= 10),
+recent AS (SELECT term, AVG(score) AS recent_avg FROM last10 GROUP BY term)
+SELECT r.term, r.avg_forecast, r.min_forecast, r.max_forecast, c.recent_avg,
+       CASE WHEN r.avg_forecast > 70 THEN 'very high' WHEN r.avg_forecast > 50 THEN 'high'
+            WHEN r.avg_forecast > 30 THEN 'moderate' ELSE 'low' END AS interest_outlook,
+       CASE WHEN r.max_forecast - r.min_forecast > 30 THEN 'low confidence'
+            WHEN r.max_forecast - r.min_forecast > 15 THEN 'moderate confidence'
+            ELSE 'high confidence' END AS confidence,
+       CASE WHEN r.avg_forecast > c.recent_avg THEN 'increasing'
+            WHEN r.avg_forecast < c.recent_avg THEN 'decreasing' ELSE 'stable' END AS direction
+FROM ranges r LEFT JOIN recent c ON r.term = c.term"""
+)
+
+FORECAST_ACCURACY_SQL = _over_series(
+    f""", pairs AS (
+  SELECT CAST(l.actual_score AS DOUBLE) AS actual, f.forecast_value AS f
+  FROM latest l JOIN drift_fc f ON l.term = f.term AND f.h = 1
+  WHERE l.actual_score IS NOT NULL)
+SELECT 'drift_walk' AS model_name, {_ERRORS} FROM pairs"""
+)
+
+HOLDOUT_ACCURACY_SQL = _over_series(
+    f""", ranked AS (
+  SELECT term, timestamp, score, ROW_NUMBER() OVER (PARTITION BY term ORDER BY timestamp DESC) AS back
+  FROM series),
+train AS (
+  SELECT term, timestamp, score, score - LAG(score) OVER (PARTITION BY term ORDER BY timestamp) AS diff
+  FROM ranked WHERE back > 1),
+m AS (
+  SELECT term, COUNT(*) AS n, ARG_MIN(score, timestamp) AS y1, ARG_MAX(score, timestamp) AS yn,
+         MAX(timestamp) AS tn
+  FROM train GROUP BY term HAVING COUNT(*) >= 2),
+one AS (SELECT term, tn + INTERVAL 7 DAY AS ts, yn + (yn - y1) / (n - 1) AS f FROM m),
+pairs AS (
+  SELECT CAST(p.score AS DOUBLE) AS actual, o.f
+  FROM panel p JOIN one o ON p.term = o.term AND p.timestamp = o.ts WHERE p.score IS NOT NULL)
+SELECT 'drift_walk' AS model_name, {_ERRORS} FROM pairs"""
+)
+
+HISTORY_WITH_FORECAST_SQL = _over_series(
+    """SELECT term, 'history' AS kind, timestamp, CAST(score AS DOUBLE) AS value,
+       CAST(NULL AS DOUBLE) AS lower_bound, CAST(NULL AS DOUBLE) AS upper_bound
+FROM panel WHERE term IN (SELECT term FROM model_terms)
+UNION ALL
+SELECT term, 'forecast', forecast_timestamp, forecast_value, confidence_interval_lower_bound,
+       confidence_interval_upper_bound
+FROM drift_fc WHERE term IN (SELECT term FROM model_terms)"""
+)
+
+DASHBOARD_FORECASTS_SQL = _over_series(
+    """SELECT term, forecast_timestamp, forecast_value, confidence_interval_lower_bound,
+       confidence_interval_upper_bound,
+       CASE WHEN forecast_value > 70 THEN 'VERY_HIGH' WHEN forecast_value > 50 THEN 'HIGH'
+            WHEN forecast_value > 30 THEN 'MEDIUM' ELSE 'LOW' END AS predicted_interest_level
+FROM drift_fc WHERE term IN (SELECT term FROM top3)"""
+)
+
 REFERENCE_SQL = {
     "prepare_panel": PREPARE_PANEL_SQL,
     "term_stats": TERM_STATS_SQL,
@@ -401,4 +572,15 @@ REFERENCE_SQL = {
     "latest_step_status": LATEST_STEP_STATUS_SQL,
     "retrain_run_states": RETRAIN_RUN_STATES_SQL,
     "close_retrain_run": CLOSE_RETRAIN_RUN_SQL,
+    "regularize_series": REGULARIZE_SERIES_SQL,
+    "decompose_series": DECOMPOSE_SERIES_SQL,
+    "forecast_drift": FORECAST_DRIFT_SQL,
+    "drift_fit_diagnostics": DRIFT_FIT_DIAGNOSTICS_SQL,
+    "forecast_summary": FORECAST_SUMMARY_SQL,
+    "forecast_range": FORECAST_RANGE_SQL,
+    "forecast_outlook": FORECAST_OUTLOOK_SQL,
+    "forecast_accuracy": FORECAST_ACCURACY_SQL,
+    "holdout_accuracy": HOLDOUT_ACCURACY_SQL,
+    "history_with_forecast": HISTORY_WITH_FORECAST_SQL,
+    "dashboard_forecasts": DASHBOARD_FORECASTS_SQL,
 }
