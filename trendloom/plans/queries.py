@@ -41,7 +41,14 @@ def watch_terms(spark: SparkSession, root: str) -> DataFrame:
 
 # preparation -------------------------------------------------------------------
 def prepare_panel(spark: SparkSession, root: str) -> DataFrame:
-    return panel(spark, root)
+    """Build the panel, write it partitioned by week to a new store, and read it back."""
+    from trendloom.session import fresh_store_root
+    from trendloom.sources.schemas import PANEL
+    from trendloom.sources.store import Store
+
+    store = Store(spark, fresh_store_root(spark, "panel"))
+    store.write_panel(panel(spark, root))
+    return store.read("preprocessed_terms", PANEL)
 
 
 def term_stats(spark: SparkSession, root: str) -> DataFrame:

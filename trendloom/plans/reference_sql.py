@@ -530,6 +530,28 @@ DASHBOARD_FORECASTS_SQL = _over_series(
 FROM drift_fc WHERE term IN (SELECT term FROM top3)"""
 )
 
+STREAM_INTEREST_UPSERT_SQL = """
+SELECT dma_name, term, week, rank, score, dma_id, loaded_at FROM term_interest
+QUALIFY ROW_NUMBER() OVER (PARTITION BY term, dma_name, week
+                           ORDER BY loaded_at DESC, score DESC NULLS LAST, rank DESC) = 1"""
+
+STREAM_WEEKLY_HEALTH_SQL = """
+SELECT week, COUNT(*) AS total_records, COUNT(DISTINCT term) AS unique_terms,
+       COUNT(DISTINCT dma_name) AS unique_dmas, COUNT(*) FILTER (WHERE score IS NULL) AS missing_values
+FROM term_interest GROUP BY week"""
+
+ENSURE_ANOMALY_TABLE_SQL = BUILD_ANOMALY_TABLE_SQL
+
+ENSURE_PRODUCTION_FORECASTER_SQL = _over_panel(
+    """SELECT 'production_forecast_model' AS model_name, term FROM
+  (SELECT term, COUNT(*) AS n FROM panel GROUP BY term ORDER BY n DESC, term LIMIT 3)"""
+)
+
+PUBLISH_DASHBOARD_VIEWS_SQL = """
+SELECT * FROM (VALUES ('dashboard_anomalies'), ('dashboard_dma_analysis'), ('dashboard_forecasts'),
+  ('dashboard_summary'), ('dashboard_top_terms'), ('dashboard_trending_terms'), ('view_recent_trends'),
+  ('view_top_terms')) AS v(view_name)"""
+
 REFERENCE_SQL = {
     "prepare_panel": PREPARE_PANEL_SQL,
     "term_stats": TERM_STATS_SQL,
@@ -583,4 +605,9 @@ REFERENCE_SQL = {
     "holdout_accuracy": HOLDOUT_ACCURACY_SQL,
     "history_with_forecast": HISTORY_WITH_FORECAST_SQL,
     "dashboard_forecasts": DASHBOARD_FORECASTS_SQL,
+    "stream_interest_upsert": STREAM_INTEREST_UPSERT_SQL,
+    "stream_weekly_health": STREAM_WEEKLY_HEALTH_SQL,
+    "ensure_anomaly_table": ENSURE_ANOMALY_TABLE_SQL,
+    "ensure_production_forecaster": ENSURE_PRODUCTION_FORECASTER_SQL,
+    "publish_dashboard_views": PUBLISH_DASHBOARD_VIEWS_SQL,
 }

@@ -18,6 +18,21 @@ TERM_INTEREST = T.StructType(
     ]
 )
 
+PANEL = T.StructType(
+    [
+        T.StructField("dma_name", T.StringType()),
+        T.StructField("term", T.StringType()),
+        T.StructField("week", T.DateType()),
+        T.StructField("rank", T.LongType()),
+        T.StructField("score", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("avg_score", T.DoubleType()),
+        T.StructField("score_stddev", T.DoubleType()),
+        T.StructField("interest_level", T.StringType()),
+        T.StructField("is_statistical_outlier", T.BooleanType()),
+    ]
+)
+
 MODEL_CONFIGS = T.StructType(
     [
         T.StructField("model_name", T.StringType()),

@@ -86,11 +86,14 @@ class Store:
     def exists(self, name: str) -> bool:
         return self._latest_path("table", name) is not None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """Latest version of table ``name``; ``schema`` fixes types and column order."""
         path = self._latest_path("table", name)
         if path is None:
             raise LookupError(f"table {name!r} does not exist in {self.root}")
-        return self.spark.read.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        df = reader.parquet(path)
+        return df if schema is None else df.select(*schema.names)
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Create or replace table ``name`` with ``df``; returns the version path."""
@@ -107,10 +110,12 @@ class Store:
         """Replace the panel, partitioned by week and sorted by term and region.
 
         Partitioning by week lets the recent-window operators prune whole
-        folders; sorting within each week's files clusters a term's rows so
-        row-group statistics skip the rest when filtering by term.
+        folders. Range-partitioning on (week, term) spreads a large week over
+        many writer tasks while each task still writes few files, and sorting
+        within each task clusters a term's rows so row-group statistics skip
+        the rest when filtering by term.
         """
-        laid_out = panel.repartition("week").sortWithinPartitions("week", "term", "dma_name")
+        laid_out = panel.repartitionByRange("week", "term").sortWithinPartitions("week", "term", "dma_name")
         return self.replace(name, laid_out, partition_by=["week"])
 
     # models -------------------------------------------------------------------
