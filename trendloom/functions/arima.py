@@ -85,10 +85,16 @@ def choose_d(y: np.ndarray, max_d: int = MAX_DIFFERENCES) -> int:
 
 def _stationary(coefs: list[float]) -> bool:
     """True when 1 - c1 z - ... - cp z^p has every root outside the unit circle."""
+    margin = 1e-6
     if not coefs or all(c == 0 for c in coefs):
         return True
+    if len(coefs) == 1:
+        return abs(coefs[0]) < 1.0 - margin
+    if len(coefs) == 2:
+        c1, c2 = coefs
+        return c1 + c2 < 1.0 - margin and c2 - c1 < 1.0 - margin and abs(c2) < 1.0 - margin
     roots = np.roots(np.r_[1.0, -np.asarray(coefs)])
-    return bool(np.all(np.abs(roots) < 1.0 - 1e-6))
+    return bool(np.all(np.abs(roots) < 1.0 - margin))
 
 
 def _invertible(coefs: list[float]) -> bool:
@@ -214,17 +220,17 @@ def _fit_arma(w: np.ndarray, p: int, q: int, with_constant: bool, start: int):
             jac[:, i] = (resid_of(bumped) - r) / h
         step = np.linalg.lstsq(jac, -r, rcond=None)[0]
         improved = False
+        # Steps into a non-invertible region make the conditional residuals
+        # explode and fail the decrease test; the final fit is checked below.
         for _ in range(8):
             cand = beta + step
-            c, ar, ma = unpack(cand)
-            if _stationary(ar) and _invertible(ma):
-                rc = resid_of(cand)
-                sc = float(rc @ rc)
-                if np.isfinite(sc) and sc < sse:
-                    beta, r, improved = cand, rc, True
-                    done = (sse - sc) <= 1e-7 * max(sse, 1e-12)
-                    sse = sc
-                    break
+            rc = resid_of(cand)
+            sc = float(rc @ rc)
+            if np.isfinite(sc) and sc < sse:
+                beta, r, improved = cand, rc, True
+                done = (sse - sc) <= 1e-7 * max(sse, 1e-12)
+                sse = sc
+                break
             step = step / 2.0
         if not improved or done:
             break
@@ -242,6 +248,16 @@ def _orders(min_order: int, max_order: int):
                 yield p, q
 
 
+# Largest order bound searched exhaustively; wider bounds use the stepwise search.
+EXHAUSTIVE_MAX_ORDER = 3
+STEPWISE_START = [(2, 2), (0, 0), (1, 0), (0, 1)]
+STEPWISE_MOVES = [(-1, 0), (1, 0), (0, -1), (0, 1), (-1, -1), (1, 1), (-1, 1), (1, -1)]
+
+
+def _in_bounds(p: int, q: int, min_order: int, max_order: int) -> bool:
+    return 0 <= p <= MAX_P and 0 <= q <= MAX_Q and min_order <= p + q <= max_order
+
+
 def fit_series(
     y: np.ndarray,
     min_order: int = 0,
@@ -265,6 +281,8 @@ def fit_series(
     w = np.diff(y, d) if d else y
     if len(w) < 3:
         raise ValueError(f"series too short to fit: {len(y)} points")
+    if not candidates:
+        raise ValueError(f"no ARIMA order with {min_order} <= p + q <= {max_order}")
     start = max(p for p, _ in candidates)
     if d == 0:
         constants = [True]
@@ -272,37 +290,79 @@ def fit_series(
         constants = [drift] if drift is not None else [True, False]
     else:
         constants = [bool(drift)] if drift is not None else [False]
+    tried: dict[tuple[int, int, bool], Fit | None] = {}
+
+    def attempt(p: int, q: int, with_constant: bool) -> Fit | None:
+        key = (p, q, with_constant)
+        if key not in tried:
+            tried[key] = _candidate(w, y, d, p, q, with_constant, start)
+        return tried[key]
+
     best: Fit | None = None
-    for p, q in candidates:
-        for with_constant in constants:
-            res = _fit_arma(w, p, q, with_constant, start)
-            if res is None:
-                continue
-            c, ar, ma, sse, m = res
-            variance, loglik, aic = score(sse, m, p + q + (1 if with_constant else 0))
-            if best is None or aic < best.aic - 1e-9:
-                resid = css_residuals(w, c, ar, ma, start)
-                best = Fit(
-                    p=p,
-                    d=d,
-                    q=q,
-                    has_drift=bool(with_constant and d >= 1),
-                    constant=c,
-                    ar=ar,
-                    ma=ma,
-                    variance=variance,
-                    log_likelihood=loglik,
-                    aic=aic,
-                    n_used=m,
-                    tail_y=[float(v) for v in y[len(y) - d :]] if d else [],
-                    tail_w=[float(v) for v in w[len(w) - p :]] if p else [],
-                    resid_tail=[float(v) for v in resid[len(resid) - q :]] if q else [],
-                )
+
+    def consider(fit: Fit | None) -> bool:
+        nonlocal best
+        if fit is not None and (best is None or fit.aic < best.aic - 1e-9):
+            best = fit
+            return True
+        return False
+
+    if order is not None or max_order <= EXHAUSTIVE_MAX_ORDER:
+        for p, q in candidates:
+            for with_constant in constants:
+                consider(attempt(p, q, with_constant))
+    else:
+        # Stepwise search (Hyndman and Khandakar, 2008): start from a few
+        # orders, then move p and q by one while the AIC improves.
+        for p, q in STEPWISE_START:
+            if _in_bounds(p, q, min_order, max_order):
+                for with_constant in constants:
+                    consider(attempt(p, q, with_constant))
+        if best is None:
+            for p, q in candidates:
+                for with_constant in constants:
+                    consider(attempt(p, q, with_constant))
+        improved = best is not None
+        while improved:
+            improved = False
+            centre = best
+            for dp, dq in STEPWISE_MOVES:
+                p, q = centre.p + dp, centre.q + dq
+                if _in_bounds(p, q, min_order, max_order):
+                    for with_constant in constants:
+                        improved = consider(attempt(p, q, with_constant)) or improved
+            if len(constants) > 1:
+                improved = consider(attempt(centre.p, centre.q, not centre.has_drift)) or improved
     if best is None:
         raise ValueError("no candidate order could be fitted")
     return best
 
 
+def _candidate(w, y, d, p, q, with_constant, start) -> Fit | None:
+    res = _fit_arma(w, p, q, with_constant, start)
+    if res is None:
+        return None
+    c, ar, ma, sse, m = res
+    variance, loglik, aic = score(sse, m, p + q + (1 if with_constant else 0))
+    resid = css_residuals(w, c, ar, ma, start)
+    return Fit(
+        p=p,
+        d=d,
+        q=q,
+        has_drift=bool(with_constant and d >= 1),
+        constant=c,
+        ar=ar,
+        ma=ma,
+        variance=variance,
+        log_likelihood=loglik,
+        aic=aic,
+        n_used=m,
+        tail_y=[float(v) for v in y[len(y) - d :]] if d else [],
+        tail_w=[float(v) for v in w[len(w) - p :]] if p else [],
+        resid_tail=[float(v) for v in resid[len(resid) - q :]] if q else [],
+    )
+
+
 def psi_weights(ar, ma, d: int, steps: int) -> np.ndarray:
     """psi-weights of ARIMA(p, d, q) for lags 0 .. steps - 1."""
     poly = np.r_[1.0, -np.asarray(ar, dtype=float)]
