@@ -134,37 +134,43 @@ def regularize(
     Output ``*id_cols, week, timestamp, score, interpolated``. A series runs
     every 7 days from its first to its last week with a value; a missing week
     gets the linear interpolation between its nearest neighbours with values.
-    Every window here is per series over at most a few hundred weeks.
+
+    The weekly means are a partial-then-final aggregate. One ``lead`` window
+    per series then gives each week its next observed week, and the weeks in
+    between are generated from that row, so no grid is joined back. A window
+    partition holds one series' weekly values, bounded by the time span.
     """
     ids = list(id_cols)
     weekly = (
-        panel.groupBy(*ids, F.col(time_col).alias("week"))
+        panel.groupBy(*ids, F.col(time_col).alias("obs_week"))
         .agg(F.avg(value_col).alias("value"))
         .where(F.col("value").isNotNull())
     )
-    bounds = weekly.groupBy(*ids).agg(F.min("week").alias("first"), F.max("week").alias("last"))
-    grid = bounds.select(
-        *ids, F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week")
+    order = Window.partitionBy(*ids).orderBy("obs_week")
+    linked = weekly.select(
+        *ids,
+        "obs_week",
+        "value",
+        F.lead("obs_week").over(order).alias("next_week"),
+        F.lead("value").over(order).alias("next_value"),
+    )
+    span = F.when(
+        F.col("next_week").isNull(), F.array(F.col("obs_week"))
+    ).otherwise(F.sequence(F.col("obs_week"), F.date_sub("next_week", 7), F.expr("INTERVAL 7 DAYS")))
+    expanded = linked.select(*ids, "obs_week", "value", "next_week", "next_value", F.explode(span).alias("week"))
+    fraction = ratio(
+        F.datediff("week", "obs_week").cast("double"), F.datediff("next_week", "obs_week").cast("double")
     )
-    filled = grid.join(weekly, ids + ["week"], "left")
-    order = Window.partitionBy(*ids).orderBy("week") if ids else Window.orderBy("week")
-    before = order.rowsBetween(Window.unboundedPreceding, 0)
-    after = order.rowsBetween(0, Window.unboundedFollowing)
-    has_value = F.col("value").isNotNull()
-    prev_week = F.last(F.when(has_value, F.col("week")), ignorenulls=True).over(before)
-    prev_value = F.last("value", ignorenulls=True).over(before)
-    next_week = F.first(F.when(has_value, F.col("week")), ignorenulls=True).over(after)
-    next_value = F.first("value", ignorenulls=True).over(after)
-    span = F.datediff(next_week, prev_week)
-    interpolated = prev_value + (next_value - prev_value) * ratio(
-        F.datediff(F.col("week"), prev_week).cast("double"), span.cast("double")
+    observed = F.col("week") == F.col("obs_week")
+    score = F.when(observed, F.col("value")).otherwise(
+        F.col("value") + (F.col("next_value") - F.col("value")) * fraction
     )
-    return filled.select(
+    return expanded.select(
         *ids,
         "week",
         week_timestamp(F.col("week")).alias("timestamp"),
-        F.coalesce(F.col("value"), interpolated).alias("score"),
-        (~has_value).alias("interpolated"),
+        score.alias("score"),
+        (~observed).alias("interpolated"),
     )
 
 
@@ -173,8 +179,9 @@ def decompose(series: DataFrame, id_cols: Sequence[str] = ("term",), period: int
 
     The trend is the centred 2x``period`` moving average, null within half a
     period of either end. With at least two full periods the seasonal part is
-    the per-phase mean of ``score - trend``, centred to sum to zero;
-    otherwise it is zero.
+    the per-phase mean of ``score - trend``, centred so the ``period`` phase
+    values average zero; otherwise it is zero. All steps are windows over one
+    series, which share the series' hash partitioning: one shuffle in total.
     """
     ids = list(id_cols)
     half = period // 2
@@ -182,12 +189,11 @@ def decompose(series: DataFrame, id_cols: Sequence[str] = ("term",), period: int
     whole = Window.partitionBy(*ids)
     inner = F.sum("score").over(order.rowsBetween(-(half - 1), half - 1))
     edges = F.lag("score", half).over(order) + F.lead("score", half).over(order)
-    pos = F.row_number().over(order)
     with_trend = series.select(
         *ids,
         "timestamp",
         "score",
-        pos.alias("pos"),
+        F.row_number().over(order).alias("pos"),
         F.count(F.lit(1)).over(whole).alias("n"),
         ((inner + F.lit(0.5) * edges) / F.lit(float(period))).alias("trend_raw"),
     )
@@ -195,24 +201,24 @@ def decompose(series: DataFrame, id_cols: Sequence[str] = ("term",), period: int
     with_trend = with_trend.withColumn("trend", F.when(inside, F.col("trend_raw"))).withColumn(
         "phase", (F.col("pos") - 1) % period
     )
-    phase_means = with_trend.groupBy(*ids, "phase").agg(
-        F.avg(F.col("score") - F.col("trend")).alias("phase_mean")
-    )
-    centre = phase_means.groupBy(*ids).agg(F.avg("phase_mean").alias("centre"))
-    seasonal_by_phase = phase_means.join(centre, ids).select(
-        *ids, "phase", (F.col("phase_mean") - F.col("centre")).alias("phase_seasonal")
-    )
-    out = with_trend.join(seasonal_by_phase, ids + ["phase"], "left")
-    seasonal = F.when(F.col("n") >= 2 * period, F.coalesce(F.col("phase_seasonal"), F.lit(0.0))).otherwise(
+    by_phase = Window.partitionBy(*ids, "phase")
+    with_phase = with_trend.withColumn(
+        "phase_mean", F.avg(F.col("score") - F.col("trend")).over(by_phase)
+    ).withColumn("phase_rows", F.count(F.lit(1)).over(by_phase))
+    # Each phase's rows share 1 / phase_rows of its mean, so the per-series sum
+    # over rows is the sum over phases.
+    centre = F.sum(F.col("phase_mean") / F.col("phase_rows")).over(whole) / F.lit(float(period))
+    seasonal = F.when(F.col("n") >= 2 * period, F.coalesce(F.col("phase_mean") - centre, F.lit(0.0))).otherwise(
         F.lit(0.0)
     )
+    out = with_phase.withColumn("seasonal", seasonal)
     return out.select(
         *ids,
         "timestamp",
         "score",
         "trend",
-        seasonal.alias("seasonal"),
-        (F.col("score") - F.col("trend") - seasonal).alias("remainder"),
+        "seasonal",
+        (F.col("score") - F.col("trend") - F.col("seasonal")).alias("remainder"),
     )
 
 

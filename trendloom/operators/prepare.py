@@ -101,16 +101,18 @@ def prepare_panel(
     )
 
 
-def select_terms(df: DataFrame, terms) -> DataFrame:
+def select_terms(df: DataFrame, terms, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``df`` whose term is in ``terms`` (a list or a DataFrame with ``term``).
 
     A DataFrame of terms becomes a left semi join, so a long term list is
-    never pulled to the Spark driver.
+    never pulled to the Spark driver. Its size is measured first: a short
+    list (the usual case: a watchlist or a top-k) is broadcast and ``df`` is
+    filtered where it lies, without a shuffle.
     """
     if terms is None:
         return df
     if isinstance(terms, DataFrame):
-        return df.join(terms.select("term").distinct(), "term", "left_semi")
+        return join_lookup(df, terms.select("term").distinct(), "term", "left_semi", max_broadcast_rows)
     return df.where(F.col("term").isin(list(terms)))
 
 
