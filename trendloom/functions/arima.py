@@ -264,19 +264,25 @@ def fit_series(
     max_order: int = 2,
     order: tuple[int, int, int] | None = None,
     drift: bool | None = None,
+    cache: dict | None = None,
 ) -> Fit:
     """Fit ARIMA to ``y``: the given ``order``, or the lowest-AIC order searched.
 
     The search bound applies to ``p + q``. With ``d = 0`` a mean is always
     fitted; with ``d = 1`` both drift and no drift are tried unless ``drift``
-    pins it; with ``d = 2`` no constant is fitted.
+    pins it; with ``d = 2`` no constant is fitted. ``cache`` may be shared by
+    several searches over the same ``y``: candidates fitted on the same
+    observations are then fitted once.
     """
     y = np.asarray(y, dtype=float)
+    cache = {} if cache is None else cache
     if order is not None:
         d = order[1]
         candidates = [(order[0], order[2])]
     else:
-        d = choose_d(y)
+        if "d" not in cache:
+            cache["d"] = choose_d(y)
+        d = cache["d"]
         candidates = list(_orders(min_order, max_order))
     w = np.diff(y, d) if d else y
     if len(w) < 3:
@@ -290,13 +296,11 @@ def fit_series(
         constants = [drift] if drift is not None else [True, False]
     else:
         constants = [bool(drift)] if drift is not None else [False]
-    tried: dict[tuple[int, int, bool], Fit | None] = {}
-
     def attempt(p: int, q: int, with_constant: bool) -> Fit | None:
-        key = (p, q, with_constant)
-        if key not in tried:
-            tried[key] = _candidate(w, y, d, p, q, with_constant, start)
-        return tried[key]
+        key = (d, p, q, with_constant, start)
+        if key not in cache:
+            cache[key] = _candidate(w, y, d, p, q, with_constant, start)
+        return cache[key]
 
     best: Fit | None = None
 

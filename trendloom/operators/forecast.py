@@ -305,6 +305,8 @@ def _fit_group(pdf: pd.DataFrame, ids: list[str], configs: list[ModelConfig], wi
     key = {c: pdf[c].iloc[0] for c in ids}
     last_ts = pdf["timestamp"].iloc[-1]
     rows = []
+    # Configurations that search the same (adjusted) series share fitted candidates.
+    caches: dict[bool, dict] = {True: {}, False: {}}
     for cfg in configs:
         row = dict(key)
         row.update(model_name=cfg.model_name, horizon=cfg.horizon, n_obs=len(y), last_timestamp=last_ts)
@@ -317,7 +319,8 @@ def _fit_group(pdf: pd.DataFrame, ids: list[str], configs: list[ModelConfig], wi
             else:
                 lo = 0 if cfg.min_order is None else int(cfg.min_order)
                 hi = 2 if cfg.max_order is None else int(cfg.max_order)
-                fit = fit_series(adjusted, min_order=lo, max_order=max(lo, hi), drift=cfg.drift)
+                cache = caches[use_seasonal] if cfg.drift is None else None
+                fit = fit_series(adjusted, min_order=lo, max_order=max(lo, hi), drift=cfg.drift, cache=cache)
             row.update(
                 status="SUCCESS",
                 message=None,
@@ -367,17 +370,37 @@ def fit_models(
     spark = series.sparkSession
     ship_package(spark)
     n = partitions or max(spark.sparkContext.defaultParallelism * 4, 8)
-    data = data.repartition(n, *key_cols)
+    # Hash-partition by series and sort each partition by series and time:
+    # a series' rows are then contiguous, and one pandas function per
+    # partition fits series after series, converting whole Arrow batches
+    # instead of one small batch per series.
+    data = data.repartition(n, *key_cols).sortWithinPartitions(*key_cols, "timestamp")
     schema = model_schema(key_cols)
-
     names = schema.names
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = _fit_group(pdf, key_cols, configs, with_seasonal)
-        full = [{name: row.get(name) for name in names} for row in rows]
-        return pd.DataFrame({name: pd.Series([r[name] for r in full], dtype=object) for name in names})
+    def frame(rows):
+        return pd.DataFrame({name: pd.Series([r.get(name) for r in rows], dtype=object) for name in names})
+
+    def fit_batch(pdf: pd.DataFrame):
+        rows = []
+        for _, group in pdf.groupby(key_cols, sort=False):
+            rows.extend(_fit_group(group, key_cols, configs, with_seasonal))
+        return rows
 
-    models = data.groupBy(*key_cols).applyInPandas(run, schema)
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            last = (pdf[key_cols] == pdf[key_cols].iloc[-1]).all(axis=1)
+            carry = pdf[last]
+            done = pdf[~last]
+            if len(done):
+                yield frame(fit_batch(done))
+        if carry is not None and len(carry):
+            yield frame(fit_batch(carry))
+
+    models = data.mapInPandas(run, schema)
     return models.drop("_series") if not ids else models
 
 
