@@ -200,3 +200,53 @@ def test_step_durations_truncate_toward_zero(spark):
     )
     got = [r.duration_seconds for r in M.step_durations(log).collect()]
     assert got == [1, -1, None]
+
+
+def test_collapsed_copies_give_the_same_growth_as_the_row_window(spark):
+    import random
+
+    rng = random.Random(4)
+    rows = []
+    for term in ("p", "q", "r"):
+        for i in range(60):
+            week = START + timedelta(weeks=i)
+            copies = rng.choice([1, 1, 2, 3, 6, 9]) if i >= 52 else 1
+            score = rng.choice([None, 5, 12, 30, 45, 60]) if i >= 52 else 20
+            rows += [(term, "X", week, score)] * copies
+            if i >= 54 and rng.random() < 0.5:
+                rows.append((term, "X", week, rng.choice([None, 25, 80])))
+    panel = P.prepare_panel(raw(spark, rows), since="2000-01-01")
+    as_of = START + timedelta(weeks=59)
+    base = W.rolling_baseline(panel, as_of, days=56, with_position=True)
+    brute_peak = {
+        (r.term, r.dma_name): (r.latest_week, r.latest_score, r.previous_avg_score)
+        for r in base.groupBy("term", "dma_name")
+        .agg(F.max("week").alias("latest_week"), F.max("score").alias("latest_score"),
+             F.max("prev_avg_score").alias("previous_avg_score"))
+        .collect()
+    }
+    brute_last = {
+        (r.term, r.dma_name): (r.last.week, r.last.score, r.last.prev_avg_score)
+        for r in base.groupBy("term", "dma_name")
+        .agg(F.max_by(F.struct("week", "score", "prev_avg_score"), "position").alias("last"))
+        .collect()
+    }
+    runs = W.run_baselines(panel, as_of, days=56)
+    peak = {
+        (r.term, r.dma_name): (r.latest_week, r.latest_score, r.previous_avg_score)
+        for r in runs.groupBy("term", "dma_name")
+        .agg(F.max("week").alias("latest_week"), F.max("score").alias("latest_score"),
+             F.max(F.greatest(*[F.col("heads")[j] for j in range(4)], F.col("bulk"))).alias("previous_avg_score"))
+        .collect()
+    }
+    assert peak.keys() == brute_peak.keys()
+    for key, (week, score, prev) in brute_peak.items():
+        assert peak[key][:2] == (week, score)
+        assert peak[key][2] == pytest.approx(prev)
+    got_last = {(r.term, r.dma_name): r for r in W.trending_terms_last(panel, as_of, days=56, min_previous=-1, min_latest=-1, min_growth=-1e9).collect()}
+    for key, (week, score, prev) in brute_last.items():
+        if score is None or prev is None:
+            assert key not in got_last
+        else:
+            assert got_last[key].latest_week == week and got_last[key].latest_score == score
+            assert got_last[key].previous_avg_score == pytest.approx(prev)

@@ -74,6 +74,46 @@ def _keep_growing(df: DataFrame, min_previous: float, min_latest: float, min_gro
     )
 
 
+def _mean_of(arr: str) -> str:
+    """SQL for the mean of the non-null elements of an array expression; null if none."""
+    kept = f"filter({arr}, x -> x IS NOT NULL)"
+    return f"try_divide(aggregate({kept}, CAST(0 AS DOUBLE), (acc, x) -> acc + x), size({kept}))"
+
+
+def run_baselines(panel: DataFrame, as_of: str | date, days: int = 56, rows: int = 4) -> DataFrame:
+    """Baselines of the recent rows with exact copies collapsed into counts.
+
+    Copies of one (term, region, week, score) are interchangeable in the
+    series order, so they are first reduced to one row with its count ``c``
+    by a partial-then-final aggregate. The window then runs over distinct
+    (week, score) values, whose number per series is bounded by the weeks in
+    the window, however many copies a value has. For each run, ``heads``
+    holds the baselines of its first ``rows`` copies (built from the last
+    ``rows`` rows of the runs before it) and ``bulk`` the baseline of any
+    later copy, which sees only copies of the run itself.
+    """
+    recent = panel.where(F.col("week") >= days_before(as_of, days))
+    runs = recent.groupBy("term", "dma_name", "week", "score").agg(F.count(F.lit(1)).alias("c"))
+    before = F.collect_list(F.struct("score", "c")).over(_series_order().rowsBetween(-rows, -1))
+    runs = runs.withColumn("before", before)
+    tail = f"flatten(transform(before, x -> array_repeat(x.score, CAST(least(x.c, {rows}) AS INT))))"
+    runs = runs.withColumn("tail", F.expr(f"slice({tail}, greatest(size({tail}) - {rows - 1}, 1), {rows})"))
+    heads = []
+    for j in range(rows):
+        keep = rows - j
+        window = f"concat(slice(tail, greatest(size(tail) - {keep - 1}, 1), {keep}), array_repeat(score, {j}))"
+        heads.append(F.when(F.col("c") > j, F.expr(_mean_of(window))))
+    return runs.select(
+        "term",
+        "dma_name",
+        "week",
+        "score",
+        "c",
+        F.array(*heads).alias("heads"),
+        F.when(F.col("c") > rows, F.col("score").cast("double")).alias("bulk"),
+    )
+
+
 def trending_terms(
     panel: DataFrame,
     as_of: str | date,
@@ -87,11 +127,12 @@ def trending_terms(
     ``latest_week``, ``latest_score`` and ``previous_avg_score`` are independent
     maxima over the recent rows, so a past spike counts as growth.
     """
-    baseline = rolling_baseline(panel, as_of, days)
-    per_pair = baseline.groupBy("term", "dma_name").agg(
+    runs = run_baselines(panel, as_of, days)
+    best_of_run = F.greatest(*[F.col("heads")[j] for j in range(4)], F.col("bulk"))
+    per_pair = runs.groupBy("term", "dma_name").agg(
         F.max("week").alias("latest_week"),
         F.max("score").alias("latest_score"),
-        F.max("prev_avg_score").alias("previous_avg_score"),
+        F.max(best_of_run).alias("previous_avg_score"),
     )
     rated = per_pair.withColumn(
         "growth_rate",
@@ -112,12 +153,15 @@ def trending_terms_last(
 ) -> DataFrame:
     """Growth of each series' last row over that row's own baseline.
 
-    The last row is the one with the greatest position in the baseline's own
-    order, picked with ``max_by``, a plain aggregate that combines map-side.
+    The last row is the last copy of the last (week, score) run, picked with
+    ``max_by``, a plain aggregate that combines map-side; its baseline is the
+    run's bulk baseline when the run has more copies than the frame.
     """
-    baseline = rolling_baseline(panel, as_of, days, with_position=True)
-    per_pair = baseline.groupBy("term", "dma_name").agg(
-        F.max_by(F.struct("week", "score", "prev_avg_score"), F.col("position")).alias("last")
+    runs = run_baselines(panel, as_of, days)
+    last_copy = F.coalesce(F.col("bulk"), F.element_at("heads", F.least(F.col("c"), F.lit(4)).cast("int")))
+    runs = runs.withColumn("prev_avg_score", F.when(F.col("c") > 4, F.col("bulk")).otherwise(last_copy))
+    per_pair = runs.groupBy("term", "dma_name").agg(
+        F.max_by(F.struct("week", "score", "prev_avg_score"), F.struct("week", "score")).alias("last")
     )
     rated = per_pair.select(
         "term",
