@@ -154,3 +154,21 @@ def test_model_store_round_trip(spark, scratch_dir):
     assert [r.model_name for r in store.list_models().collect()] == ["drift"]
     fc = FC.drift_forecast(loaded).where(F.col("h") == 1).collect()[0]
     assert fc.forecast_value == pytest.approx(7 + 2.0)
+
+
+def test_searched_model_beats_the_walk_on_held_out_stationary_series(spark):
+    from trendloom.functions.columns import week_timestamp
+
+    rng = np.random.default_rng(17)
+    rows = []
+    for k in range(24):
+        y = np.zeros(200)
+        e = rng.normal(scale=5, size=200)
+        for t in range(1, 200):
+            y[t] = 0.5 * y[t - 1] + e[t]
+        rows += [(f"s{k}", START + timedelta(weeks=i), int(round(50 + v)), "X") for i, v in enumerate(y)]
+    panel = panel_rows(spark, rows).withColumn("timestamp", week_timestamp(F.col("week")))
+    cfg = [FC.ModelConfig("searched", decompose=False)]
+    got = {r.model_name: r for r in FC.holdout_comparison(panel, cfg, "walk").collect()}
+    assert got["searched"].pairs == got["walk"].pairs == 24
+    assert got["searched"].weekly_mean_absolute_error < got["walk"].weekly_mean_absolute_error

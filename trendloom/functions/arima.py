@@ -156,7 +156,16 @@ def css_residuals(w: np.ndarray, c: float, ar, ma, start: int) -> np.ndarray:
 
 
 def _fit_arma(w: np.ndarray, p: int, q: int, with_constant: bool, start: int):
-    """Fit ARMA(p, q) to ``w`` by conditional least squares; None if it fails."""
+    """Fit ARMA(p, q) to ``w`` by conditional least squares; None if it fails.
+
+    Trial steps into a non-invertible region overflow; they are rejected by
+    the decrease test, so floating-point warnings are not raised for them.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        return _fit_arma_css(w, p, q, with_constant, start)
+
+
+def _fit_arma_css(w: np.ndarray, p: int, q: int, with_constant: bool, start: int):
     n = len(w)
     m = n - start
     k = p + q + (1 if with_constant else 0)

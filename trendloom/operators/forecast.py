@@ -591,6 +591,66 @@ def holdout_accuracy(panel: DataFrame, series: DataFrame, model_name: str) -> Da
     return pairs.agg(*errors()).select(F.lit(model_name).alias("model_name"), "*")
 
 
+def split_last_week(series: DataFrame, id_cols: Sequence[str] = ("term",)) -> tuple[DataFrame, DataFrame]:
+    """Each series without its last regular week, and that held-out week's timestamp."""
+    back = Window.partitionBy(*id_cols).orderBy(F.col("timestamp").desc())
+    ranked = series.withColumn("from_end", F.row_number().over(back))
+    train = ranked.where(F.col("from_end") > 1).drop("from_end")
+    held = ranked.where(F.col("from_end") == 1).select(*id_cols, "timestamp")
+    return train, held
+
+
+def holdout_comparison(panel: DataFrame, configs: Sequence[ModelConfig], drift_name: str) -> DataFrame:
+    """One-week holdout error of searched configurations and of the drift walk.
+
+    Every term's last regular week is held out; each configuration (and the
+    drift walk) is fitted on the rest. Its one-step forecast is scored against
+    every panel row of the held-out week (the three errors and ``pairs``), and
+    against the held-out weekly value itself, the quantity the models forecast
+    (``weekly_mean_absolute_error``, ``weekly_root_mean_squared_error``).
+    """
+    series = regularize(panel)
+    train, held = split_last_week(series)
+    decomposed = decompose(train).select("term", "timestamp", "score", "seasonal")
+    searched = forecast(fit_models(decomposed, configs), horizon=1)
+    drift = drift_forecast(fit_drift(train, drift_name), horizon=1)
+    cols = ["term", "model_name", F.col("forecast_timestamp").alias("timestamp"), "forecast_value"]
+    fc = searched.select(*cols).unionByName(drift.select(*cols))
+    actual = panel.where(F.col("score").isNotNull()).select(
+        "term", "timestamp", F.col("score").cast("double").alias("actual")
+    )
+    pairs = actual.join(fc, ["term", "timestamp"])
+    by_rows = pairs.groupBy("model_name").agg(*errors(), F.count(F.lit(1)).alias("pairs"))
+    weekly = series.join(held, ["term", "timestamp"]).select("term", "timestamp", F.col("score").alias("actual"))
+    diff = F.col("actual") - F.col("forecast_value")
+    by_week = weekly.join(fc, ["term", "timestamp"]).groupBy("model_name").agg(
+        F.avg(F.abs(diff)).alias("weekly_mean_absolute_error"),
+        F.sqrt(F.avg(diff * diff)).alias("weekly_root_mean_squared_error"),
+    )
+    return by_rows.join(by_week, "model_name", "left")
+
+
+def seasonal_strength(parts: DataFrame, id_cols: Sequence[str] = ("term",)) -> DataFrame:
+    """Per series: ``max(0, 1 - var(remainder) / var(seasonal + remainder))``.
+
+    Uses the weeks where the trend, and so the remainder, exists; null with
+    fewer than two such weeks or no variation. Zero for series too short to
+    have a seasonal part.
+    """
+    rows = parts.where(F.col("remainder").isNotNull())
+    stats = rows.groupBy(*id_cols).agg(
+        F.var_pop("remainder").alias("v_rem"),
+        F.var_pop(F.col("seasonal") + F.col("remainder")).alias("v_detrended"),
+        F.count(F.lit(1)).alias("weeks"),
+    )
+    strength = F.greatest(F.lit(0.0), F.lit(1.0) - ratio(F.col("v_rem"), F.col("v_detrended")))
+    return stats.select(
+        *id_cols,
+        F.when(F.col("weeks") >= 2, strength).alias("seasonal_strength"),
+        "weeks",
+    )
+
+
 def forecast_summary(fc: DataFrame) -> DataFrame:
     """Per term: mean forecast, mean interval width and number of steps."""
     width = F.col("confidence_interval_upper_bound") - F.col("confidence_interval_lower_bound")

@@ -200,3 +200,17 @@ def model_health(spark: SparkSession, root: str) -> DataFrame:
     p = panel(spark, root)
     model = _auto_model(p, PRODUCTION_MODEL, terms=E.most_frequent_terms(p))
     return M.model_health(p, FC.diagnostics(model), AS_OF)
+
+
+def auto_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out one-week error of the automatic forecaster next to the drift walk."""
+    configs = [
+        FC.ModelConfig(model_name=AUTO_MODEL, horizon=FORECAST_HORIZON),
+        FC.ModelConfig(model_name=f"{AUTO_MODEL}_not_decomposed", horizon=FORECAST_HORIZON, decompose=False),
+    ]
+    return FC.holdout_comparison(panel(spark, root), configs, DRIFT_MODEL).orderBy("model_name")
+
+
+def seasonal_strength(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each term's detrended variation its yearly seasonal part explains."""
+    return FC.seasonal_strength(FC.decompose(FC.regularize(panel(spark, root))))

@@ -428,8 +428,7 @@ def _over_series(body: str) -> str:
 
 REGULARIZE_SERIES_SQL = _over_series("SELECT term, timestamp, score, interpolated FROM series")
 
-DECOMPOSE_SERIES_SQL = _over_series(
-    """, pos AS (
+_DECOMPOSED = """, pos AS (
   SELECT term, timestamp, score,
          ROW_NUMBER() OVER (PARTITION BY term ORDER BY timestamp) AS i,
          COUNT(*) OVER (PARTITION BY term) AS n,
@@ -444,7 +443,22 @@ pc AS (SELECT term, AVG(m) AS c FROM pm GROUP BY term),
 tr2 AS (
   SELECT tr.*, CASE WHEN tr.n >= 104 THEN COALESCE(pm.m - pc.c, 0.0) ELSE 0.0 END AS seasonal
   FROM tr LEFT JOIN pm ON tr.term = pm.term AND tr.phase = pm.phase LEFT JOIN pc ON tr.term = pc.term)
-SELECT term, timestamp, score, trend, seasonal, score - trend - seasonal AS remainder FROM tr2"""
+"""
+
+DECOMPOSE_SERIES_SQL = _over_series(
+    _DECOMPOSED
+    + "SELECT term, timestamp, score, trend, seasonal, score - trend - seasonal AS remainder FROM tr2"
+)
+
+SEASONAL_STRENGTH_SQL = _over_series(
+    _DECOMPOSED
+    + """, parts AS (
+  SELECT term, score - trend - seasonal AS remainder, seasonal FROM tr2 WHERE trend IS NOT NULL),
+agg AS (
+  SELECT term, VAR_POP(remainder) AS v_rem, VAR_POP(seasonal + remainder) AS v_det, COUNT(*) AS weeks
+  FROM parts GROUP BY term)
+SELECT term, CASE WHEN weeks >= 2 THEN GREATEST(0.0, 1.0 - v_rem / NULLIF(v_det, 0)) END AS seasonal_strength, weeks
+FROM agg"""
 )
 
 FORECAST_DRIFT_SQL = _over_series(
@@ -605,6 +619,7 @@ REFERENCE_SQL = {
     "holdout_accuracy": HOLDOUT_ACCURACY_SQL,
     "history_with_forecast": HISTORY_WITH_FORECAST_SQL,
     "dashboard_forecasts": DASHBOARD_FORECASTS_SQL,
+    "seasonal_strength": SEASONAL_STRENGTH_SQL,
     "stream_interest_upsert": STREAM_INTEREST_UPSERT_SQL,
     "stream_weekly_health": STREAM_WEEKLY_HEALTH_SQL,
     "ensure_anomaly_table": ENSURE_ANOMALY_TABLE_SQL,
