@@ -250,3 +250,15 @@ def test_collapsed_copies_give_the_same_growth_as_the_row_window(spark):
         else:
             assert got_last[key].latest_week == week and got_last[key].latest_score == score
             assert got_last[key].previous_avg_score == pytest.approx(prev)
+
+
+def test_salted_statistics_join_matches_the_broadcast_join(spark):
+    # One hot term with most rows, and many small ones.
+    rows = weekly("hot", "X", [20 + i % 30 for i in range(400)]) * 3
+    for k in range(30):
+        rows += weekly(f"t{k}", "Y", [15 + (i * k) % 40 for i in range(60)])
+    df = raw(spark, rows)
+    broadcast = sorted(P.prepare_panel(df, since="2000-01-01").collect())
+    salted = sorted(P.prepare_panel(df, since="2000-01-01", max_broadcast_rows=0).collect())
+    assert len(salted) == len(broadcast) == 3 * 400 + 30 * 60
+    assert salted == broadcast

@@ -32,3 +32,37 @@ def join_lookup(
     if lookup.count() <= max_broadcast_rows:
         return big.join(F.broadcast(lookup), on, how)
     return big.join(lookup, on, how)
+
+
+def join_weighted_lookup(
+    big: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    weight: str,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_share: float = 0.001,
+    buckets: int = 64,
+) -> DataFrame:
+    """Inner join of ``big`` with a per-key ``lookup`` whose ``weight`` is the key's row count in ``big``.
+
+    Small lookups are broadcast as in ``join_lookup``. Otherwise the join is
+    shuffled, and keys holding more than ``hot_share`` of all rows are split
+    explicitly: their rows in ``big`` get a salt in ``[0, buckets)`` and their
+    lookup row is repeated once per salt, so a key holding a third of all rows
+    is spread over ``buckets`` tasks. At most ``1 / hot_share`` keys can be hot,
+    so the hot-key list is broadcast safely. ``weight`` is not part of the result.
+    """
+    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    if lookup.count() <= max_broadcast_rows:
+        return big.join(F.broadcast(lookup.drop(weight)), key)
+    total = lookup.agg(F.sum(weight).alias("total")).first()["total"] or 0
+    hot = lookup.where(F.col(weight) > F.lit(hot_share * total)).select(key, F.lit(True).alias("_hot"))
+    salted = big.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(buckets))).otherwise(F.lit(0)),
+    )
+    spread = lookup.drop(weight).join(F.broadcast(hot), key, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return salted.join(spread.drop("_hot"), [key, "_salt"]).drop("_hot", "_salt")

@@ -21,7 +21,7 @@ from trendloom.functions.columns import (
     ladder,
     week_timestamp,
 )
-from trendloom.functions.joins import DEFAULT_BROADCAST_ROWS, join_lookup
+from trendloom.functions.joins import DEFAULT_BROADCAST_ROWS, join_lookup, join_weighted_lookup
 
 PANEL_COLUMNS = [
     "dma_name",
@@ -80,13 +80,14 @@ def prepare_panel(
     The week filter sits directly on the scan (pushed to Parquet, and a
     partition filter when the raw table is partitioned by week). The kept-term
     statistics are joined by a size-checked broadcast so the raw rows are not
-    shuffled when the vocabulary fits in memory.
+    shuffled when the vocabulary fits in memory; beyond that, terms with a
+    large share of rows are salted across tasks using their known row counts.
     """
-    stats = term_stats(raw, min_rows, min_avg).select("term", "avg_score", "score_stddev")
+    stats = term_stats(raw, min_rows, min_avg).select("term", "avg_score", "score_stddev", "frequency")
     recent = raw.select("dma_name", "term", "week", "rank", "score").where(
         F.col("week") >= as_date(since)
     )
-    joined = join_lookup(recent, stats, "term", max_broadcast_rows=max_broadcast_rows)
+    joined = join_weighted_lookup(recent, stats, "term", "frequency", max_broadcast_rows=max_broadcast_rows)
     return joined.select(
         "dma_name",
         "term",
