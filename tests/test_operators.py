@@ -202,6 +202,19 @@ def test_step_durations_truncate_toward_zero(spark):
     assert got == [1, -1, None]
 
 
+def row_window_baseline(panel, as_of, days):
+    """The baseline as one plain window over every row: the brute-force form."""
+    from pyspark.sql import Window
+
+    order = Window.partitionBy("term", "dma_name").orderBy(F.col("week"), F.col("score").asc_nulls_first())
+    recent = panel.where(F.col("week") >= F.date_sub(F.lit(as_of), days))
+    return recent.select(
+        "term", "dma_name", "week", "score",
+        F.avg("score").over(order.rowsBetween(-4, -1)).alias("prev_avg_score"),
+        F.row_number().over(order).alias("position"),
+    )
+
+
 def test_collapsed_copies_give_the_same_growth_as_the_row_window(spark):
     import random
 
@@ -217,7 +230,7 @@ def test_collapsed_copies_give_the_same_growth_as_the_row_window(spark):
                 rows.append((term, "X", week, rng.choice([None, 25, 80])))
     panel = P.prepare_panel(raw(spark, rows), since="2000-01-01")
     as_of = START + timedelta(weeks=59)
-    base = W.rolling_baseline(panel, as_of, days=56, with_position=True)
+    base = row_window_baseline(panel, as_of, 56)
     brute_peak = {
         (r.term, r.dma_name): (r.latest_week, r.latest_score, r.previous_avg_score)
         for r in base.groupBy("term", "dma_name")
@@ -262,3 +275,23 @@ def test_salted_statistics_join_matches_the_broadcast_join(spark):
     salted = sorted(P.prepare_panel(df, since="2000-01-01", max_broadcast_rows=0).collect())
     assert len(salted) == len(broadcast) == 3 * 400 + 30 * 60
     assert salted == broadcast
+
+
+def test_baseline_rows_match_the_row_window_with_heavy_copies(spark):
+    import random
+
+    rng = random.Random(8)
+    rows = []
+    for term in ("p", "q"):
+        for i in range(60):
+            week = START + timedelta(weeks=i)
+            copies = rng.choice([1, 2, 5, 11]) if i >= 52 else 1
+            rows += [(term, "X", week, rng.choice([None, 10, 40, 70]) if i >= 52 else 20)] * copies
+    panel = P.prepare_panel(raw(spark, rows), since="2000-01-01")
+    as_of = START + timedelta(weeks=59)
+    def key(r):
+        return (r.term, r.week, r.score is None, r.score or 0, r.prev_avg_score is None, round(r.prev_avg_score or 0, 9))
+
+    got = sorted((r for r in W.rolling_baseline(panel, as_of, days=56).collect()), key=key)
+    want = sorted((r for r in row_window_baseline(panel, as_of, 56).drop("position").collect()), key=key)
+    assert [key(r) for r in got] == [key(r) for r in want]

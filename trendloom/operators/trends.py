@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,28 +36,38 @@ def _series_order() -> Window:
     )
 
 
-def rolling_baseline(
-    panel: DataFrame,
-    as_of: str | date,
-    days: int = 56,
-    rows: int = 4,
-    with_position: bool = False,
-) -> DataFrame:
+def rolling_baseline(panel: DataFrame, as_of: str | date, days: int = 56, rows: int = 4) -> DataFrame:
     """Rows since ``as_of - days`` with ``prev_avg_score`` over the ``rows`` rows before.
 
-    Rows are ordered by week, then score with nulls first; the baseline is the
-    mean of non-null scores in the frame and null on a series' first row.
-    ``with_position`` adds ``position``, the row's place in that order, from
-    the same sort.
+    Within each (term, region), rows are ordered by week, then score with
+    nulls first; the baseline is the mean of the non-null scores of the
+    ``rows`` rows before, null on a series' first row. Copies of one
+    (term, region, week, score) are interchangeable in that order, so the
+    work never gathers a run of copies into one task:
+
+    * the first ``rows`` copies of each run take their baselines from
+      ``run_baselines``, computed over collapsed runs;
+    * every later copy sees only copies of its own run, so its baseline is
+      its own score. Those rows are the input rows minus ``rows`` per run,
+      chosen by a ``row_number`` filter that is planned as a per-partition
+      group limit before its shuffle, and removed with an anti join on a
+      unique row id.
     """
-    recent = panel.where(F.col("week") >= days_before(as_of, days)).select(
-        "term", "dma_name", "week", "score"
+    key = ["term", "dma_name", "week", "score"]
+    recent = panel.where(F.col("week") >= days_before(as_of, days)).select(*key)
+    heads = run_baselines(panel, as_of, days, rows).select(
+        *key, F.explode(F.slice("heads", 1, F.least(F.col("c"), F.lit(rows)).cast("int"))).alias("prev_avg_score")
+    )
+    ided = recent.withColumn("row_id", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    first = (
+        ided.withColumn("n", F.row_number().over(Window.partitionBy(*key).orderBy("row_id")))
+        .where(F.col("n") <= rows)
+        .select("row_id")
+    )
+    later = ided.join(first, "row_id", "left_anti").select(
+        *key, F.col("score").cast("double").alias("prev_avg_score")
     )
-    order = _series_order()
-    out = recent.withColumn("prev_avg_score", F.avg("score").over(order.rowsBetween(-rows, -1)))
-    if with_position:
-        out = out.withColumn("position", F.row_number().over(order))
-    return out
+    return heads.unionByName(later).select("term", "dma_name", "week", "score", "prev_avg_score")
 
 
 def growth_category(rate) -> "F.Column":
