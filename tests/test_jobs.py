@@ -130,3 +130,30 @@ def test_ensure_forecaster_trains_once(spark, scratch_dir):
     versions = store._manifest().where(F.col("kind") == "model").count()
     J.ensure_forecaster(spark, panel, scratch_dir)
     assert store._manifest().where(F.col("kind") == "model").count() == versions
+
+
+def test_failed_panel_build_leaves_the_previous_panel_readable(spark, scratch_dir):
+    from trendloom.operators.prepare import prepare_panel
+    from trendloom.sources.tables import read_raw
+
+    store = Store(spark, scratch_dir)
+    store.write_panel(prepare_panel(read_raw(spark, raw_path())))
+    before = store.read(J.PANEL_TABLE).count()
+    broken = read_raw(spark, raw_path()).withColumn("score", F.expr("raise_error('made-up failure for the test')"))
+    try:
+        store.write_panel(prepare_panel(broken))
+    except Exception:
+        pass
+    assert store.read(J.PANEL_TABLE).count() == before
+
+
+def test_a_failing_view_does_not_stop_the_others(spark):
+    from trendloom.operators.dashboards import publish_views
+
+    def broken():
+        raise RuntimeError("made-up failure for the test")
+
+    views = {"ok_view": lambda: spark.range(3), "broken_view": broken, "other_view": lambda: spark.range(1)}
+    created = sorted(r.view_name for r in publish_views(spark, views).collect())
+    assert created == ["ok_view", "other_view"]
+    assert spark.table("ok_view").count() == 3

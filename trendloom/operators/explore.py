@@ -136,3 +136,25 @@ def latest_actuals(
     latest = rows.groupBy("term").agg(F.max("timestamp").alias("timestamp"))
     joined = join_lookup(rows, latest, ["term", "timestamp"], max_broadcast_rows=max_broadcast_rows)
     return joined.select("term", "timestamp", F.col("score").alias("actual_score"))
+
+
+def region_skew(panel: DataFrame) -> DataFrame:
+    """Per region: its share of all rows and of all distinct terms, largest share first.
+
+    One grouped aggregate and one global aggregate over the same panel; the
+    global totals are a single row joined on a constant key, so no cross join.
+    """
+    per_region = panel.groupBy("dma_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("term").alias("terms")
+    )
+    totals = panel.agg(
+        F.count(F.lit(1)).alias("all_rows"), F.count_distinct("term").alias("all_terms")
+    ).withColumn("one", F.lit(1))
+    joined = per_region.withColumn("one", F.lit(1)).join(F.broadcast(totals), "one")
+    return joined.select(
+        "dma_name",
+        "rows",
+        "terms",
+        (F.col("rows") / F.col("all_rows")).alias("row_share"),
+        (F.col("terms") / F.col("all_terms")).alias("term_share"),
+    ).orderBy(F.col("row_share").desc(), "dma_name")

@@ -72,6 +72,10 @@ def approx_region_term_counts(spark: SparkSession, root: str) -> DataFrame:
     return E.approx_region_term_counts(panel(spark, root))
 
 
+def region_skew(spark: SparkSession, root: str) -> DataFrame:
+    return E.region_skew(panel(spark, root))
+
+
 def list_terms(spark: SparkSession, root: str) -> DataFrame:
     return E.list_terms(panel(spark, root))
 

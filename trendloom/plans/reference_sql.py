@@ -566,6 +566,14 @@ SELECT * FROM (VALUES ('dashboard_anomalies'), ('dashboard_dma_analysis'), ('das
   ('dashboard_summary'), ('dashboard_top_terms'), ('dashboard_trending_terms'), ('view_recent_trends'),
   ('view_top_terms')) AS v(view_name)"""
 
+REGION_SKEW_SQL = _over_panel(
+    """, per_region AS (
+  SELECT dma_name, COUNT(*) AS rows, COUNT(DISTINCT term) AS terms FROM panel GROUP BY dma_name),
+totals AS (SELECT COUNT(*) AS all_rows, COUNT(DISTINCT term) AS all_terms FROM panel)
+SELECT dma_name, rows, terms, rows / all_rows AS row_share, terms / all_terms AS term_share
+FROM per_region CROSS JOIN totals ORDER BY row_share DESC, dma_name"""
+)
+
 REFERENCE_SQL = {
     "prepare_panel": PREPARE_PANEL_SQL,
     "term_stats": TERM_STATS_SQL,
@@ -620,6 +628,7 @@ REFERENCE_SQL = {
     "history_with_forecast": HISTORY_WITH_FORECAST_SQL,
     "dashboard_forecasts": DASHBOARD_FORECASTS_SQL,
     "seasonal_strength": SEASONAL_STRENGTH_SQL,
+    "region_skew": REGION_SKEW_SQL,
     "stream_interest_upsert": STREAM_INTEREST_UPSERT_SQL,
     "stream_weekly_health": STREAM_WEEKLY_HEALTH_SQL,
     "ensure_anomaly_table": ENSURE_ANOMALY_TABLE_SQL,
