@@ -157,3 +157,15 @@ def test_a_failing_view_does_not_stop_the_others(spark):
     created = sorted(r.view_name for r in publish_views(spark, views).collect())
     assert created == ["ok_view", "other_view"]
     assert spark.table("ok_view").count() == 3
+
+
+def test_append_aligns_rows_to_the_log_columns(spark, scratch_dir):
+    store = Store(spark, scratch_dir)
+    store.append("events", spark.createDataFrame([(1, "a", 2.0)], "id bigint, name string, value double"))
+    store.append("events", spark.createDataFrame([(2,)], "id bigint"))
+    rows = sorted(spark.read.parquet(scratch_dir + "/logs/events").collect())
+    assert [tuple(r) for r in rows] == [(1, "a", 2.0), (2, None, None)]
+    import pytest
+
+    with pytest.raises(ValueError):
+        store.append("events", spark.createDataFrame([(3, 4)], "id bigint, other int"))

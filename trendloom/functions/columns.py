@@ -78,11 +78,6 @@ def top_k(df: DataFrame, metric: str, keys: Sequence[str], k: int | None) -> Dat
     return ordered if k is None else ordered.limit(k)
 
 
-def round_half_away(value: Column, digits: int) -> Column:
-    """Round half away from zero to ``digits`` decimals, as a double."""
-    return F.round(value, digits)
-
-
 def one_decimal_text(value: Column) -> Column:
     """``value`` rounded half away from zero, written with exactly one decimal."""
     return F.round(value.cast("decimal(38,10)"), 1).cast("decimal(38,1)").cast("string")

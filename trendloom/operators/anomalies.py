@@ -12,17 +12,6 @@ from pyspark.sql import functions as F
 
 from trendloom.functions.columns import SEVERITIES, SEVERITY_DEFAULT, ladder, ratio
 
-ANOMALY_COLUMNS = [
-    "term",
-    "week",
-    "dma_name",
-    "score",
-    "avg_score",
-    "score_stddev",
-    "z_score",
-    "severity",
-]
-
 
 def z_score() -> Column:
     """``(score - avg_score) / score_stddev``; null for a null score or zero deviation."""

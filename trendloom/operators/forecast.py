@@ -37,7 +37,6 @@ from trendloom.functions.joins import join_lookup
 from trendloom.session import ship_package
 
 PERIOD = 52
-TREND_HALF = PERIOD // 2
 
 MODEL_FIELDS = [
     T.StructField("model_name", T.StringType()),

@@ -23,19 +23,6 @@ from trendloom.functions.columns import (
 )
 from trendloom.functions.joins import DEFAULT_BROADCAST_ROWS, join_lookup, join_weighted_lookup
 
-PANEL_COLUMNS = [
-    "dma_name",
-    "term",
-    "week",
-    "rank",
-    "score",
-    "timestamp",
-    "avg_score",
-    "score_stddev",
-    "interest_level",
-    "is_statistical_outlier",
-]
-
 
 def term_stats(raw: DataFrame, min_rows: int = 52, min_avg: float = 10) -> DataFrame:
     """Per term: ``frequency, avg_score, max_score, score_stddev`` over all rows.

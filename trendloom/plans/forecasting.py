@@ -154,7 +154,12 @@ def best_model_forecast(spark: SparkSession, root: str) -> DataFrame:
     p, models = _grid(spark, root)
     models = models.persist()
     best = FC.compare_models(FC.diagnostics(models)).where(F.col("is_best")).select("model_name")
-    chosen = models.join(best, "model_name", "left_semi")
+    if best.isEmpty():
+        # No configuration fitted any series: fall back to the default forecaster.
+        terms = E.select_model_terms(p, watch_terms(spark, root))
+        chosen = _auto_model(p, AUTO_MODEL, terms=terms)
+    else:
+        chosen = models.join(best, "model_name", "left_semi")
     fc = FC.forecast(chosen, horizon=FORECAST_HORIZON)
     acc = FC.forecast_accuracy(E.latest_actuals(p), fc, by_model=True)
     return fc.join(acc, "model_name", "left").select(

@@ -145,8 +145,27 @@ class Store:
 
     # logs ---------------------------------------------------------------------
     def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to log ``name``; columns missing from ``rows`` are null."""
-        rows.write.mode("append").parquet(f"{self.root}/logs/{name}")
+        """Append rows to log ``name``, aligned to the log's existing columns.
+
+        Columns of the log that ``rows`` does not list are written as nulls;
+        columns the log does not have are refused.
+        """
+        path = f"{self.root}/logs/{name}"
+        try:
+            existing = self.spark.read.parquet(path).schema
+        except AnalysisException:
+            existing = None
+        if existing is not None:
+            extra = set(rows.columns) - set(existing.names)
+            if extra:
+                raise ValueError(f"log {name!r} has no columns {sorted(extra)}")
+            rows = rows.select(
+                *[
+                    (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in existing.fields
+                ]
+            )
+        rows.write.mode("append").parquet(path)
 
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
         try:

@@ -21,7 +21,6 @@ from trendloom.sources.schemas import TERM_INTEREST
 from trendloom.streaming.keyed import current_state, run_keyed_stream
 
 KEY = ["term", "dma_name", "week"]
-CURRENT_COLUMNS = ["dma_name", "term", "week", "rank", "score", "dma_id", "loaded_at"]
 
 
 def exact_glob(path: str) -> str:
