@@ -599,6 +599,33 @@ def split_last_week(series: DataFrame, id_cols: Sequence[str] = ("term",)) -> tu
     return train, held
 
 
+def holdout_forecasts(
+    panel: DataFrame, configs: Sequence[ModelConfig], drift_name: str
+) -> tuple[DataFrame, DataFrame]:
+    """One-step forecasts of each term's held-out last regular week.
+
+    Returns the held-out weekly values (``term, timestamp, actual``) and the
+    forecasts with bounds of every configuration and of the drift walk, all
+    fitted on the series without that week.
+    """
+    series = regularize(panel)
+    train, held = split_last_week(series)
+    decomposed = decompose(train).select("term", "timestamp", "score", "seasonal")
+    searched = forecast(fit_models(decomposed, configs), horizon=1)
+    drift = drift_forecast(fit_drift(train, drift_name), horizon=1)
+    cols = [
+        "term",
+        "model_name",
+        F.col("forecast_timestamp").alias("timestamp"),
+        "forecast_value",
+        "confidence_interval_lower_bound",
+        "confidence_interval_upper_bound",
+    ]
+    fc = searched.select(*cols).unionByName(drift.select(*cols))
+    weekly = series.join(held, ["term", "timestamp"]).select("term", "timestamp", F.col("score").alias("actual"))
+    return weekly, fc
+
+
 def holdout_comparison(panel: DataFrame, configs: Sequence[ModelConfig], drift_name: str) -> DataFrame:
     """One-week holdout error of searched configurations and of the drift walk.
 
@@ -608,19 +635,12 @@ def holdout_comparison(panel: DataFrame, configs: Sequence[ModelConfig], drift_n
     against the held-out weekly value itself, the quantity the models forecast
     (``weekly_mean_absolute_error``, ``weekly_root_mean_squared_error``).
     """
-    series = regularize(panel)
-    train, held = split_last_week(series)
-    decomposed = decompose(train).select("term", "timestamp", "score", "seasonal")
-    searched = forecast(fit_models(decomposed, configs), horizon=1)
-    drift = drift_forecast(fit_drift(train, drift_name), horizon=1)
-    cols = ["term", "model_name", F.col("forecast_timestamp").alias("timestamp"), "forecast_value"]
-    fc = searched.select(*cols).unionByName(drift.select(*cols))
+    weekly, fc = holdout_forecasts(panel, configs, drift_name)
     actual = panel.where(F.col("score").isNotNull()).select(
         "term", "timestamp", F.col("score").cast("double").alias("actual")
     )
     pairs = actual.join(fc, ["term", "timestamp"])
     by_rows = pairs.groupBy("model_name").agg(*errors(), F.count(F.lit(1)).alias("pairs"))
-    weekly = series.join(held, ["term", "timestamp"]).select("term", "timestamp", F.col("score").alias("actual"))
     diff = F.col("actual") - F.col("forecast_value")
     by_week = weekly.join(fc, ["term", "timestamp"]).groupBy("model_name").agg(
         F.avg(F.abs(diff)).alias("weekly_mean_absolute_error"),
@@ -629,6 +649,25 @@ def holdout_comparison(panel: DataFrame, configs: Sequence[ModelConfig], drift_n
     return by_rows.join(by_week, "model_name", "left")
 
 
+def interval_coverage(panel: DataFrame, configs: Sequence[ModelConfig], drift_name: str) -> DataFrame:
+    """Share of held-out weekly values inside each model's one-step interval.
+
+    A calibrated 95% interval covers about 95% of held-out weeks; the mean
+    width shows what that coverage costs.
+    """
+    weekly, fc = holdout_forecasts(panel, configs, drift_name)
+    pairs = weekly.join(fc, ["term", "timestamp"])
+    inside = (F.col("actual") >= F.col("confidence_interval_lower_bound")) & (
+        F.col("actual") <= F.col("confidence_interval_upper_bound")
+    )
+    width = F.col("confidence_interval_upper_bound") - F.col("confidence_interval_lower_bound")
+    return pairs.groupBy("model_name").agg(
+        F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(width).alias("mean_interval_width"),
+        F.count(F.lit(1)).alias("terms"),
+    )
+
+
 def seasonal_strength(parts: DataFrame, id_cols: Sequence[str] = ("term",)) -> DataFrame:
     """Per series: ``max(0, 1 - var(remainder) / var(seasonal + remainder))``.
 

@@ -219,3 +219,8 @@ def auto_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def seasonal_strength(spark: SparkSession, root: str) -> DataFrame:
     """How much of each term's detrended variation its yearly seasonal part explains."""
     return FC.seasonal_strength(FC.decompose(FC.regularize(panel(spark, root))))
+
+
+def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Calibration of the 95% intervals of every configuration and the drift walk on held-out weeks."""
+    return FC.interval_coverage(panel(spark, root), _configs(spark, root), DRIFT_MODEL).orderBy("model_name")
