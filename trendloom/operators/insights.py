@@ -64,14 +64,17 @@ def growth_correlation(
 
     ``time_index='month'`` correlates with the month of year (1 to 12), which
     mixes seasonality with growth; ``'elapsed'`` uses ``12 * year + month``.
-    Both steps are grouped aggregates; no series is gathered into one task.
+    Both steps are grouped aggregates with map-side combining.
     """
-    rows = panel if pairs is None else panel.join(pairs.select(*PAIR), list(PAIR), "left_semi")
     monthly = (
-        rows.groupBy(*PAIR, F.year("week").alias("year"), F.month("week").alias("month"))
+        panel.groupBy(*PAIR, F.year("week").alias("year"), F.month("week").alias("month"))
         .agg(F.avg("score").alias("monthly_mean"))
         .where(F.col("monthly_mean").isNotNull())
     )
+    # Monthly means first (combined map-side), then the pair filter: the join
+    # shuffles one row per series and month, never a hot series' raw rows.
+    if pairs is not None:
+        monthly = monthly.join(pairs.select(*PAIR), list(PAIR), "left_semi")
     if time_index == "month":
         x = F.col("month").cast("double")
     elif time_index == "elapsed":
