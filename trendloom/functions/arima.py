@@ -201,24 +201,26 @@ def _fit_arma_css(w: np.ndarray, p: int, q: int, with_constant: bool, start: int
     cols = [_lag_matrix(w, p, s0), _lag_matrix(innov, q, s0)]
     if with_constant:
         cols.insert(0, np.ones((n - s0, 1)))
-    beta = np.linalg.lstsq(np.hstack(cols), w[s0:], rcond=None)[0]
-    theta0 = np.asarray(beta, dtype=float)
+    beta = np.asarray(np.linalg.lstsq(np.hstack(cols), w[s0:], rcond=None)[0], dtype=float)
     split = 1 if with_constant else 0
+    ar_lags = _lag_matrix(w, p, start)
 
     def unpack(b):
         c = float(b[0]) if with_constant else 0.0
-        return c, list(b[split : split + p]), list(b[split + p :])
+        return c, b[split : split + p], b[split + p :]
 
     def resid_of(b):
         c, ar, ma = unpack(b)
-        return css_residuals(w, c, ar, ma, start)
+        u = target - c
+        if p:
+            u = u - ar_lags @ ar
+        return np.asarray(_ma_filter(u.tolist(), ma.tolist()))
 
-    c, ar, ma = unpack(theta0)
-    if not _invertible(ma):
-        theta0[split + p :] = 0.0
-    beta = theta0
+    if not _invertible(list(beta[split + p :])):
+        beta[split + p :] = 0.0
     r = resid_of(beta)
     sse = float(r @ r)
+    eye = np.eye(len(beta))
     # Gauss-Newton refinement with a numerical Jacobian and step halving.
     for _ in range(12):
         jac = np.empty((m, len(beta)))
@@ -227,8 +229,13 @@ def _fit_arma_css(w: np.ndarray, p: int, q: int, with_constant: bool, start: int
             bumped = beta.copy()
             bumped[i] += h
             jac[:, i] = (resid_of(bumped) - r) / h
-        step = np.linalg.lstsq(jac, -r, rcond=None)[0]
+        normal = jac.T @ jac
+        try:
+            step = np.linalg.solve(normal + 1e-10 * np.trace(normal) * eye, -(jac.T @ r))
+        except np.linalg.LinAlgError:
+            break
         improved = False
+        done = False
         # Steps into a non-invertible region make the conditional residuals
         # explode and fail the decrease test; the final fit is checked below.
         for _ in range(8):
@@ -244,9 +251,10 @@ def _fit_arma_css(w: np.ndarray, p: int, q: int, with_constant: bool, start: int
         if not improved or done:
             break
     c, ar, ma = unpack(beta)
+    ar, ma = [float(a) for a in ar], [float(t) for t in ma]
     if not (_stationary(ar) and _invertible(ma)) or not np.isfinite(sse):
         return None
-    return c, [float(a) for a in ar], [float(t) for t in ma], sse, m
+    return c, ar, ma, sse, m
 
 
 def _orders(min_order: int, max_order: int):
