@@ -172,3 +172,25 @@ def test_searched_model_beats_the_walk_on_held_out_stationary_series(spark):
     got = {r.model_name: r for r in FC.holdout_comparison(panel, cfg, "walk").collect()}
     assert got["searched"].pairs == got["walk"].pairs == 24
     assert got["searched"].weekly_mean_absolute_error < got["walk"].weekly_mean_absolute_error
+
+
+def test_stored_searched_model_forecasts_like_the_fitted_one(spark, scratch_dir):
+    rng = np.random.default_rng(23)
+    values = 50 + np.cumsum(rng.normal(size=130)) * 0.5 + 3 * np.sin(np.arange(130) / 4)
+    model = FC.fit_models(series_of(spark, "w", values), [FC.ModelConfig("m", decompose=False, max_order=3)])
+    store = Store(spark, scratch_dir + "/store")
+    store.save_model("m", model)
+    before = {r.h: r.forecast_value for r in FC.forecast(model).collect()}
+    after = {r.h: r.forecast_value for r in FC.forecast(store.load_model("m")).collect()}
+    assert before == after and len(before) == 12
+
+
+def test_model_health_adds_the_mean_aic_with_its_status(spark):
+    from trendloom.operators.monitoring import model_health
+
+    panel = panel_rows(spark, [("t", START, 30, "X"), ("t", START, None, "Y")])
+    diag = spark.createDataFrame([("m", "a", 50.0), ("m", "b", 250.0)], "model_name string, term string, AIC double")
+    rows = {r.metric_name: r for r in model_health(panel, diag, date(2026, 12, 31)).collect()}
+    assert len(rows) == 5
+    assert rows["MODEL_AIC"].metric_value == 150.0 and rows["MODEL_AIC"].status == "ACCEPTABLE"
+    assert rows["MISSING_VALUES"].metric_value == 1.0 and rows["MISSING_VALUES"].status == "NORMAL"

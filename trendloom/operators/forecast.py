@@ -1,7 +1,8 @@
 """Forecasting: weekly series, ARIMA models, forecasts and their accuracy.
 
-Only the order search and coefficient fit run in Python, as one grouped
-pandas function per series; everything around it is native Spark:
+Only the order search and coefficient fit run in Python, in a pandas function
+over partitions hash-partitioned and sorted by series; everything around it is
+native Spark:
 
 * ``regularize`` turns panel rows into one value per series and week with
   grouped aggregates, a generated weekly grid and interpolation windows.
@@ -11,7 +12,8 @@ pandas function per series; everything around it is native Spark:
   aggregates.
 * ``fit_models`` searches ARIMA orders per series and configuration; the
   series are hash-partitioned by id into a fixed number of partitions so
-  the CPU-heavy fits spread over every core instead of being coalesced.
+  the CPU-heavy fits spread over every core instead of being coalesced, and
+  sorted so that each series' weeks arrive together.
 * ``forecast`` evaluates stored models with a per-partition pandas function;
   models hold everything needed, so no history is re-read.
 
