@@ -194,3 +194,18 @@ def test_model_health_adds_the_mean_aic_with_its_status(spark):
     assert len(rows) == 5
     assert rows["MODEL_AIC"].metric_value == 150.0 and rows["MODEL_AIC"].status == "ACCEPTABLE"
     assert rows["MISSING_VALUES"].metric_value == 1.0 and rows["MISSING_VALUES"].status == "NORMAL"
+
+
+def test_forecast_dates_do_not_depend_on_the_session_time_zone(spark):
+    rng = np.random.default_rng(29)
+    series = series_of(spark, "tz", 40 + np.cumsum(rng.normal(size=90)))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        model = FC.fit_models(series, [FC.ModelConfig("m", decompose=False)])
+        fc = FC.forecast(model).withColumn("s", F.unix_seconds("forecast_timestamp")).collect()
+        last = model.select(F.unix_seconds("last_timestamp").alias("s")).collect()[0].s
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert last % 86400 == 0
+    assert sorted(r.s for r in fc) == [last + 7 * 86400 * h for h in range(1, 13)]

@@ -25,7 +25,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -86,6 +85,19 @@ def model_schema(id_cols: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in id_cols] + MODEL_FIELDS)
 
 
+def _python_model_schema(id_cols: Sequence[str]) -> T.StructType:
+    """The model schema as written by Python: the last time as epoch seconds.
+
+    Times cross into Python as plain integers, so no pandas time-zone
+    conversion can shift them; Spark turns them back into timestamps.
+    """
+    fields = [
+        T.StructField("last_epoch_seconds", T.LongType()) if f.name == "last_timestamp" else f
+        for f in MODEL_FIELDS
+    ]
+    return T.StructType([T.StructField(c, T.StringType()) for c in id_cols] + fields)
+
+
 @dataclass(frozen=True)
 class ModelConfig:
     """Options of one forecaster configuration."""
@@ -300,17 +312,17 @@ def drift_forecast(model: DataFrame, id_cols: Sequence[str] = ("term",), horizon
 
 # grouped ARIMA fit --------------------------------------------------------------
 def _fit_group(pdf: pd.DataFrame, ids: list[str], configs: list[ModelConfig], with_seasonal: bool):
-    pdf = pdf.sort_values("timestamp")
+    pdf = pdf.sort_values("epoch_seconds")
     y = pdf["score"].to_numpy(dtype=float)
     seasonal = pdf["seasonal"].to_numpy(dtype=float) if with_seasonal else np.zeros(len(y))
     key = {c: pdf[c].iloc[0] for c in ids}
-    last_ts = pdf["timestamp"].iloc[-1]
+    last_seconds = int(pdf["epoch_seconds"].iloc[-1])
     rows = []
     # Configurations that search the same (adjusted) series share fitted candidates.
     caches: dict[bool, dict] = {True: {}, False: {}}
     for cfg in configs:
         row = dict(key)
-        row.update(model_name=cfg.model_name, horizon=cfg.horizon, n_obs=len(y), last_timestamp=last_ts)
+        row.update(model_name=cfg.model_name, horizon=cfg.horizon, n_obs=len(y), last_epoch_seconds=last_seconds)
         use_seasonal = cfg.decompose and with_seasonal and len(y) >= 2 * PERIOD
         adjusted = y - seasonal if use_seasonal else y
         try:
@@ -362,7 +374,8 @@ def fit_models(
     ids = list(id_cols)
     configs = list(configs)
     with_seasonal = "seasonal" in series.columns
-    cols = ids + ["timestamp", "score"] + (["seasonal"] if with_seasonal else [])
+    cols = [*ids, F.unix_seconds("timestamp").alias("epoch_seconds"), "score"]
+    cols += ["seasonal"] if with_seasonal else []
     key_cols = ids if ids else []
     data = series.select(*cols)
     if not key_cols:
@@ -375,8 +388,8 @@ def fit_models(
     # a series' rows are then contiguous, and one pandas function per
     # partition fits series after series, converting whole Arrow batches
     # instead of one small batch per series.
-    data = data.repartition(n, *key_cols).sortWithinPartitions(*key_cols, "timestamp")
-    schema = model_schema(key_cols)
+    data = data.repartition(n, *key_cols).sortWithinPartitions(*key_cols, "epoch_seconds")
+    schema = _python_model_schema(key_cols)
     names = schema.names
 
     def frame(rows):
@@ -401,7 +414,13 @@ def fit_models(
         if carry is not None and len(carry):
             yield frame(fit_batch(carry))
 
-    models = data.mapInPandas(run, schema)
+    fitted = data.mapInPandas(run, schema)
+    models = fitted.select(
+        *[
+            F.timestamp_seconds("last_epoch_seconds").alias("last_timestamp") if name == "last_timestamp" else name
+            for name in model_schema(key_cols).names
+        ]
+    )
     return models.drop("_series") if not ids else models
 
 
@@ -469,13 +488,17 @@ def forecast(model: DataFrame, horizon: int | None = None, confidence: float = 0
         + [
             T.StructField("model_name", T.StringType()),
             T.StructField("h", T.IntegerType()),
-            T.StructField("forecast_timestamp", T.TimestampType()),
+            T.StructField("last_epoch_seconds", T.LongType()),
             T.StructField("forecast_value", T.DoubleType()),
             T.StructField("confidence_interval_lower_bound", T.DoubleType()),
             T.StructField("confidence_interval_upper_bound", T.DoubleType()),
         ]
     )
-    fitted = model.where(F.col("status") == "SUCCESS")
+    fitted = (
+        model.where(F.col("status") == "SUCCESS")
+        .withColumn("last_epoch_seconds", F.unix_seconds("last_timestamp"))
+        .drop("last_timestamp")
+    )
     ship_package(model.sparkSession)
 
     def run(batches):
@@ -499,7 +522,6 @@ def forecast(model: DataFrame, horizon: int | None = None, confidence: float = 0
                 )
                 seasonal = rec["seasonal"]
                 phase = int(rec["next_phase"] or 0)
-                last = pd.Timestamp(rec["last_timestamp"])
                 for h in range(1, steps + 1):
                     value = values[h - 1]
                     if seasonal is not None and len(seasonal) == PERIOD:
@@ -508,7 +530,7 @@ def forecast(model: DataFrame, horizon: int | None = None, confidence: float = 0
                     row.update(
                         model_name=rec["model_name"],
                         h=h,
-                        forecast_timestamp=last + timedelta(days=7 * h),
+                        last_epoch_seconds=int(rec["last_epoch_seconds"]),
                         forecast_value=value,
                         confidence_interval_lower_bound=value - half[h - 1],
                         confidence_interval_upper_bound=value + half[h - 1],
@@ -516,7 +538,19 @@ def forecast(model: DataFrame, horizon: int | None = None, confidence: float = 0
                     out.append(row)
             yield pd.DataFrame(out, columns=out_schema.names)
 
-    return fitted.mapInPandas(run, out_schema)
+    # Step dates are computed natively on instants, independent of the session time zone.
+    paths = fitted.mapInPandas(run, out_schema)
+    return paths.select(
+        *ids,
+        "model_name",
+        "h",
+        F.timestamp_seconds(F.col("last_epoch_seconds") + F.col("h") * F.lit(7 * 86400)).alias(
+            "forecast_timestamp"
+        ),
+        "forecast_value",
+        "confidence_interval_lower_bound",
+        "confidence_interval_upper_bound",
+    )
 
 
 def diagnostics(model: DataFrame, id_cols: Sequence[str] = ("term",)) -> DataFrame:
