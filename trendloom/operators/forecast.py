@@ -167,9 +167,13 @@ def regularize(
         F.lead("obs_week").over(order).alias("next_week"),
         F.lead("value").over(order).alias("next_value"),
     )
-    span = F.when(
-        F.col("next_week").isNull(), F.array(F.col("obs_week"))
-    ).otherwise(F.sequence(F.col("obs_week"), F.date_sub("next_week", 7), F.expr("INTERVAL 7 DAYS")))
+    # Week offsets are integers added with date_add: pure date arithmetic,
+    # independent of the session time zone.
+    steps = F.greatest(F.floor(F.datediff("next_week", "obs_week") / 7), F.lit(1)).cast("int")
+    offsets = F.sequence(F.lit(0), steps - 1)
+    span = F.when(F.col("next_week").isNull(), F.array(F.col("obs_week"))).otherwise(
+        F.transform(offsets, lambda i: F.date_add(F.col("obs_week"), i * 7))
+    )
     expanded = linked.select(*ids, "obs_week", "value", "next_week", "next_value", F.explode(span).alias("week"))
     fraction = ratio(
         F.datediff("week", "obs_week").cast("double"), F.datediff("next_week", "obs_week").cast("double")
