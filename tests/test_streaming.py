@@ -58,3 +58,21 @@ def test_weekly_health_counts_late_rows_once(spark, scratch_dir):
         3, 2, 2, 1,
     )
     assert health[W2].total_records == 1
+
+
+def test_snapshots_give_the_same_state_as_the_full_change_log(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "incoming")
+    with_snapshots = os.path.join(scratch_dir, "snap")
+    without = os.path.join(scratch_dir, "plain")
+    deliveries = [
+        [("X", "t", W1, 3, 40, 7, datetime(2026, 1, 12, 1)), ("X", "u", W1, 5, None, 7, datetime(2026, 1, 12, 2))],
+        [("X", "t", W1, 2, 55, 7, datetime(2026, 2, 1)), ("X", "t", W2, 1, 60, 7, datetime(2026, 1, 19))],
+        [("X", "u", W1, 4, 10, 7, datetime(2026, 3, 1)), ("Y", "t", W2, 9, 70, 8, datetime(2026, 1, 20))],
+    ]
+    for k, rows in enumerate(deliveries):
+        deliver(spark, scratch_dir, f"d{k}", rows)
+        snap = sorted(stream_upsert(spark, source, with_snapshots, snapshot_every=1).collect())
+        full = sorted(stream_upsert(spark, source, without, snapshot_every=10_000).collect())
+        assert snap == full
+    assert os.path.isdir(os.path.join(with_snapshots, "snapshots", "_committed"))
+    assert not os.path.isdir(os.path.join(without, "snapshots"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendloom.sources.schemas import TERM_INTEREST
-from trendloom.streaming.keyed import current_state, run_keyed_stream
+from trendloom.streaming.keyed import current_state, run_keyed_stream, snapshot_if_due
 
 KEY = ["term", "dma_name", "week"]
 
@@ -42,22 +42,22 @@ def read_deliveries(spark: SparkSession, source: str, max_files_per_trigger: int
     )
 
 
-def stream_upsert(spark: SparkSession, source: str, state_root: str) -> DataFrame:
+def _refresh(spark, source, state_root, aggs, schema, snapshot_every) -> DataFrame:
+    changes, snapshots = f"{state_root}/changes", f"{state_root}/snapshots"
+    run_keyed_stream(read_deliveries(spark, source), KEY, aggs, changes, f"{state_root}/checkpoint")
+    snapshot_if_due(spark, changes, snapshots, KEY, schema, every=snapshot_every)
+    return current_state(spark, changes, KEY, schema, snapshots)
+
+
+def stream_upsert(spark: SparkSession, source: str, state_root: str, snapshot_every: int = 20) -> DataFrame:
     """Bring the current interest table up to date with ``source``; return it."""
     # Struct order is the precedence: newest delivery, then score (null lowest), then rank.
     latest = F.max(F.struct("loaded_at", "score", "rank", "dma_id")).alias("latest")
-    run_keyed_stream(
-        read_deliveries(spark, source),
-        KEY,
-        [latest],
-        f"{state_root}/changes",
-        f"{state_root}/checkpoint",
-    )
     schema = T.StructType(
         [T.StructField(c, TERM_INTEREST[c].dataType) for c in KEY]
         + [T.StructField("latest", T.StructType([TERM_INTEREST[c] for c in ("loaded_at", "score", "rank", "dma_id")]))]
     )
-    current = current_state(spark, f"{state_root}/changes", KEY, schema)
+    current = _refresh(spark, source, state_root, [latest], schema, snapshot_every)
     return current.select(
         "dma_name",
         "term",
@@ -69,24 +69,19 @@ def stream_upsert(spark: SparkSession, source: str, state_root: str) -> DataFram
     )
 
 
-def stream_weekly_health(spark: SparkSession, source: str, state_root: str) -> DataFrame:
+def stream_weekly_health(
+    spark: SparkSession, source: str, state_root: str, snapshot_every: int = 20
+) -> DataFrame:
     """Bring per-week delivery health up to date with ``source``; return one row per week."""
     counts = [
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("score").isNull()).alias("missing"),
     ]
-    run_keyed_stream(
-        read_deliveries(spark, source),
-        KEY,
-        counts,
-        f"{state_root}/changes",
-        f"{state_root}/checkpoint",
-    )
     schema = T.StructType(
         [T.StructField(c, TERM_INTEREST[c].dataType) for c in KEY]
         + [T.StructField("rows", T.LongType()), T.StructField("missing", T.LongType())]
     )
-    cells = current_state(spark, f"{state_root}/changes", KEY, schema)
+    cells = _refresh(spark, source, state_root, counts, schema, snapshot_every)
     return cells.groupBy("week").agg(
         F.sum("rows").cast("bigint").alias("total_records"),
         F.count_distinct("term").alias("unique_terms"),

@@ -7,6 +7,13 @@ failure rewrites the same folder instead of duplicating it; the query's
 checkpoint records which batches are committed. Reading the current state is
 one aggregate: per key, the row of the greatest batch id.
 
+So that reads do not grow with the whole history of batches, the current
+state is written as a snapshot once enough batches have accumulated since the
+last one: ``<snapshots>/upto=<id>`` holds the state after batch ``id``, and
+an appended row in ``<snapshots>/_committed`` marks it complete. A read then
+combines the newest committed snapshot with only the later batches, whose
+folders are pruned by the ``batch_id`` filter. Nothing is ever deleted.
+
 No watermark is set: late rows update their key whenever they arrive, and no
 state is dropped for lateness.
 """
@@ -52,12 +59,91 @@ def run_keyed_stream(
     writer.start().awaitTermination()
 
 
-def current_state(spark: SparkSession, changes_path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Latest row per key across all recorded batches."""
+COMMITTED = T.StructType([T.StructField("upto", T.LongType())])
+
+
+def _latest_snapshot(spark: SparkSession, snapshots_path: str | None) -> int | None:
+    if snapshots_path is None:
+        return None
     try:
-        changes = spark.read.parquet(changes_path)
+        row = spark.read.schema(COMMITTED).parquet(f"{snapshots_path}/_committed").agg(F.max("upto")).first()
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None
+    return None if row is None else row[0]
+
+
+def _batch_ids(changes: DataFrame) -> list[int]:
+    """Committed batch ids, read from the change log's folder names."""
+    ids = set()
+    for path in changes.inputFiles():
+        for part in path.split("/"):
+            if part.startswith("batch_id="):
+                ids.add(int(part.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _state(
+    spark: SparkSession,
+    changes: DataFrame,
+    keys: Sequence[str],
+    schema: T.StructType,
+    snapshots_path: str | None,
+    upto: int | None,
+    through: int | None = None,
+) -> DataFrame:
+    """Latest row per key from snapshot ``upto`` and the batches after it, up to ``through``."""
     values = [c for c in schema.names if c not in keys]
+    rows = changes.select(*schema.names, "batch_id")
+    if through is not None:
+        rows = rows.where(F.col("batch_id") <= through)
+    if upto is not None:
+        base = spark.read.schema(schema).parquet(f"{snapshots_path}/upto={upto}")
+        rows = base.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(
+            rows.where(F.col("batch_id") > upto)
+        )
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return changes.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")
+    return rows.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")
+
+
+def current_state(
+    spark: SparkSession,
+    changes_path: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    snapshots_path: str | None = None,
+) -> DataFrame:
+    """Latest row per key: the newest committed snapshot, updated by every later batch."""
+    try:
+        changes = spark.read.parquet(changes_path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return _state(spark, changes, keys, schema, snapshots_path, _latest_snapshot(spark, snapshots_path))
+
+
+def snapshot_if_due(
+    spark: SparkSession,
+    changes_path: str,
+    snapshots_path: str,
+    keys: Sequence[str],
+    schema: T.StructType,
+    every: int = 20,
+) -> int | None:
+    """Write a snapshot once ``every`` batches have accumulated since the last one.
+
+    The snapshot holds the state through the newest batch seen, written
+    first and then marked committed, so a failed write is never read.
+    Returns the batch id it covers, or None when none was due.
+    """
+    try:
+        changes = spark.read.parquet(changes_path)
+    except AnalysisException:
+        return None
+    upto = _latest_snapshot(spark, snapshots_path)
+    newer = [b for b in _batch_ids(changes) if upto is None or b > upto]
+    if len(newer) < every:
+        return None
+    target = newer[-1]
+    state = _state(spark, changes, keys, schema, snapshots_path, upto, through=target)
+    state.write.mode("overwrite").parquet(f"{snapshots_path}/upto={target}")
+    spark.createDataFrame([(target,)], COMMITTED).write.mode("append").parquet(f"{snapshots_path}/_committed")
+    return target
