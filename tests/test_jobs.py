@@ -169,3 +169,12 @@ def test_append_aligns_rows_to_the_log_columns(spark, scratch_dir):
 
     with pytest.raises(ValueError):
         store.append("events", spark.createDataFrame([(3, 4)], "id bigint, other int"))
+
+
+def test_command_line_runs_the_simplified_job(spark, scratch_dir, capsys):
+    from trendloom.jobs.__main__ import main
+
+    main(["simplified", "--input", raw_path(), "--store", scratch_dir])
+    printed = capsys.readouterr().out
+    assert "Pipeline Complete" in printed and "COMPLETED" in printed
+    assert Store(spark, scratch_dir).model_exists(J.SIMPLE_MODEL)
