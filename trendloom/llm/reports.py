@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.llm.fingerprints import compare_with_edits
 from trendloom.llm.lines import drop_frequent_lines
 from trendloom.llm.mixing import mix_documents
+from trendloom.llm.neardup import near_duplicates
 from trendloom.llm.secrets import count_kind, find_secrets, span_list
 
 
@@ -40,3 +42,13 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
         span_list(F.array_sort(F.concat("base", "added"))).alias("spans"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of nearly equal documents that each document belongs to, by four-word shingles."""
+    return near_duplicates(_documents(spark, root, "text"), shingle_words=4)
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, with how alike they are."""
+    return compare_with_edits(_documents(spark, root, "text"))
