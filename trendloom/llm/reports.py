@@ -13,6 +13,7 @@ from trendloom.llm.fingerprints import compare_with_edits
 from trendloom.llm.lines import drop_frequent_lines
 from trendloom.llm.mixing import mix_documents
 from trendloom.llm.neardup import near_duplicates
+from trendloom.llm.repeats import cut_repeats
 from trendloom.llm.secrets import count_kind, find_secrets, span_list
 
 
@@ -52,3 +53,10 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy, with how alike they are."""
     return compare_with_edits(_documents(spark, root, "text"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document in passages of 400 bytes or more that occur again, and the hash of the rest."""
+    cut = cut_repeats(_documents(spark, root, "text"))
+    n_bytes = F.octet_length("kept") + F.col("n_removed")
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -58,3 +58,23 @@ def running_total(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequenc
     inside = before.partitionBy(*group).orderBy(*order)
     total = F.col("_offset") + F.coalesce(F.sum(value).over(inside), F.lit(0))
     return df.join(offsets, group).withColumn(name, total).drop("_offset")
+
+
+#: Slots of ``marked_likely``: its table has a 64th as many rows, whatever the data.
+SLOTS = 1 << 24
+
+
+def marked_likely(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Add ``likely``: false only for rows whose ``key`` surely is not in ``keys``.
+
+    A table of SLOTS bits, small enough to broadcast at any scale, has a bit set
+    for the hash of each key. Rows that a join cannot match are told apart
+    without moving their texts.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    one = F.lit(1).cast("long")
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    words = keys.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    placed = rows.withColumn("_slot", slot).withColumn("_word", F.floor(F.col("_slot") / 64))
+    hit = F.expr("shiftright(_bits, cast(_slot % 64 as int))").bitwiseAND(one) == 1
+    return placed.join(F.broadcast(words), "_word", "left").withColumn("likely", F.coalesce(hit, F.lit(False))).drop("_word", "_slot", "_bits")
