@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from trendloom.llm import textbytes
 from trendloom.llm.components import components
-from trendloom.llm.tables import saved
+from trendloom.llm.tables import marked_likely, saved
 from trendloom.session import ship_package
 
 BINS = 128
@@ -108,15 +108,16 @@ def _set_batches(size: int):
 def _stars(classes: DataFrame) -> DataFrame:
     """Candidate pairs (u, v) of classes that share a bucket with its hub."""
     n = F.size("bands")
-    pairs = F.transform(
-        F.sequence(F.lit(0), n - 1), lambda i: F.xxhash64(F.get("bands", i), F.get("bands", F.pmod(i + 1, n)))
+    exploded = classes.select("id", "bands", F.posexplode("bands").alias("band", "bucket")).select(
+        "id", "bucket", F.get("bands", F.pmod(F.col("band") + 1, n)).alias("next")
     )
-    exploded = classes.select("id", F.explode(F.concat("bands", pairs)).alias("bucket"))
     shared = exploded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = saved(exploded.join(shared, "bucket"), "buckets")
     standing = members.groupBy("id").agg(F.sum("members").alias("standing"))
-    hubs = members.join(standing, "id").groupBy("bucket").agg(F.max_by("id", F.struct("standing", -F.col("id"))).alias("hub"))
-    return members.join(hubs, "bucket").where("id != hub").select(F.greatest("id", "hub").alias("u"), F.least("id", "hub").alias("v")).distinct()
+    buckets = F.array("bucket", F.xxhash64("bucket", "next"))
+    ranked = members.join(standing, "id").select("id", "standing", F.explode(buckets).alias("bucket"))
+    hubs = ranked.groupBy("bucket").agg(F.max_by("id", F.struct("standing", -F.col("id"))).alias("hub"))
+    return ranked.join(hubs, "bucket").where("id != hub").select(F.greatest("id", "hub").alias("u"), F.least("id", "hub").alias("v")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -143,7 +144,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     pairs = saved(pairs, "near-candidates")
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    sets = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(*_set_batches(shingle_words))
+    likely = marked_likely(texts, wanted, "doc_id").where("likely")
+    sets = likely.join(wanted, "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"]).mapInArrow(*_set_batches(shingle_words))
     sets = saved(sets, "shingle-sets")
     common = F.size(F.array_intersect("u_set", "v_set"))
     links = (
