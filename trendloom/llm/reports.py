@@ -6,9 +6,11 @@ Each function takes the Spark session and the folder that holds the tables as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.llm import quality, toxicity
+from trendloom.llm.decontamination import find_passages
 from trendloom.llm.fingerprints import compare_with_edits
 from trendloom.llm.lines import drop_frequent_lines
 from trendloom.llm.mixing import mix_documents
@@ -60,3 +62,41 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     cut = cut_repeats(_documents(spark, root, "text"))
     n_bytes = F.octet_length("kept") + F.col("n_removed")
     return cut.select("doc_id", n_bytes.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Documents are dealt into this many parts by a hash of their id; one part is never learned from.
+PARTS, HELD_OUT = 4, 2
+GOOD_SCORE = 0.7
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept for judging the model."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(PARTS)) == HELD_OUT
+
+
+def quality_model(spark: SparkSession, root: str, docs: DataFrame) -> quality.AdditiveModel:
+    """The quality model learned from the labels that are not held out."""
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out())
+    return quality.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for each document, and whether it is good enough to keep."""
+    docs = _documents(spark, root, "text")
+    scored = docs.withColumn("score", quality.score(F.col("text"), quality_model(spark, root, docs)))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is: 0 is harmless, 1 toxic, 2 toxic and of no use besides."""
+    docs = _documents(spark, root, "text")
+    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out()).select("doc_id", grade.alias("grade"))
+    scored = toxicity.with_severity(docs, toxicity.train(docs, labels, grades=2))
+    chance = F.get("at_least", F.lit(0))
+    return scored.select("doc_id", "severity", chance.alias("toxic_chance"), (chance >= 0.5).alias("toxic"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of the benchmark in the documents, one row per occurrence."""
+    return find_passages(_documents(spark, root, "text"), spark.read.parquet(f"{root}/benchmark.parquet"))

@@ -79,10 +79,10 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, start and end of each word in a slice."""
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, start and end of each word in a slice; ``gaps`` marks the bytes between words."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~gaps[data]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     borders = offsets[(offsets > 0) & (offsets < len(data))]
@@ -92,13 +92,13 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.searchsorted(offsets, start, "right") - 1, start, end
 
 
-def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(data: np.ndarray, offsets: np.ndarray, size: int, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Distinct word shingles of each text of a slice: text number and hash, sorted.
 
     Words are compared with A to Z in lower case. A text with fewer words than
     ``size`` has its whole word sequence as one shingle, one without words none.
     """
-    text, start, end = words(data, offsets)
+    text, start, end = words(data, offsets, gaps)
     if not len(text):
         return text, np.zeros(0, np.uint64)
     word = range_hash(prefix_hash(LOWER[data]), start, end)
