@@ -111,9 +111,13 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int, gaps: np.ndarray
         more = k < length[first]
         at = np.minimum(first + k, len(word) - 1)
         total = np.where(more, mix(total + word[at]), total)
-    text = text[first]
-    order = np.lexsort((total, text))
-    text, total = text[order], total[order]
+    return distinct(text[first], total)
+
+
+def distinct(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of text number and hash, sorted."""
+    order = np.lexsort((hashes, text))
+    text, hashes = text[order], hashes[order]
     new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (total[1:] != total[:-1])
-    return text[new], total[new]
+    new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+    return text[new], hashes[new]

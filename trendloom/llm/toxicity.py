@@ -1,7 +1,8 @@
 """Grade how toxic texts are, by ordinal regression on the words they contain.
 
-The features of a text are which words of a vocabulary occur in it. One weight
-per word adds up to a position on a scale, and ordered thresholds cut the scale
+The features of a text are which words and word stems of a vocabulary occur in
+it; stems, the first few bytes of a word, hold for all its endings. One weight
+per feature adds up to a position on a scale, and ordered thresholds cut the scale
 into grades (a cumulative-link model): the chance of at least grade k is the
 logistic function of position minus threshold k. The expected severity is the
 sum of these chances.
@@ -32,12 +33,25 @@ SAMPLE_ROWS = 20_000
 VOCABULARY = 4096
 #: A word counts if it occurs in so many texts, this many standard deviations above chance.
 LEAST_TEXTS, LEAST_DEVIATIONS = 4, 4.0
-STEPS, PENALTY = 400, 0.1
+STEPS, PENALTY = 600, 0.3
+STEMS = (4, 5, 6, 7, 8, 10)
 
 #: Words are runs of letters here, so that punctuation does not hide one.
 NOT_LETTERS = ~np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 
 
+def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every word and stem in a slice, A to Z in lower case."""
+    text, start, end = textbytes.words(data, offsets, NOT_LETTERS)
+    prefix = textbytes.prefix_hash(textbytes.LOWER[data])
+    rows, hashes = [text], [textbytes.range_hash(prefix, start, end)]
+    for size in STEMS:
+        longer = end - start > size
+        rows.append(text[longer])
+        hashes.append(textbytes.range_hash(prefix, start[longer], start[longer] + size))
+    return np.concatenate(rows), np.concatenate(hashes)
+
+
 def _chance(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
@@ -55,7 +69,8 @@ class SeverityModel:
             return row[:0], row[:0]
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         known = self.words[at] == hashes
-        return row[known], at[known]
+        row, hashes = textbytes.distinct(row[known], hashes[known])
+        return row, np.searchsorted(self.words, hashes)
 
     def at_least(self, row: np.ndarray, word: np.ndarray, texts: int) -> np.ndarray:
         """Chance of each grade from 1 up, or a higher one, per text."""
@@ -63,11 +78,10 @@ class SeverityModel:
         return _chance(position[:, None] - self.thresholds)
 
     def fit(self, row: np.ndarray, word: np.ndarray, grade: np.ndarray) -> None:
-        """Climb the penalised likelihood; each weight moves in proportion to how often its word occurs."""
+        """Climb the penalised likelihood; no step can overshoot, however many words a text has."""
         n, top = len(grade), len(self.thresholds)
         each = np.arange(n)
-        busiest = np.bincount(row, minlength=n).max(initial=1)
-        scale = 0.25 * np.bincount(word, minlength=len(self.words)) * min(busiest, 8) + PENALTY
+        scale = 0.25 * np.bincount(word, np.bincount(row, minlength=n)[row], len(self.words)) + PENALTY
         for _ in range(STEPS):
             chance = np.column_stack([np.ones(n), self.at_least(row, word, n), np.zeros(n)])
             upper, lower = chance[each, grade], chance[each, grade + 1]
@@ -85,7 +99,7 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for first, data, offsets in textbytes.slices(batch.column("text")):
             n = len(offsets) - 1
-            text, hashes = textbytes.shingles(data, offsets, 1, NOT_LETTERS)
+            text, hashes = textbytes.distinct(*features(data, offsets))
             ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n))]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))
             yield pa.record_batch([batch.column("grade").slice(first, n), lists], names=["grade", "words"])
@@ -97,7 +111,8 @@ def train(docs: DataFrame, labels: DataFrame, grades: int, sample_rows: int = SA
     known = labels.where("grade is not null and doc_id is not null").select("doc_id", F.col("grade").cast("int").alias("grade"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(sample_rows)
     texts = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id").select("grade", "text")
-    rows = saved(texts.mapInArrow(_word_batches, "grade int, words array<long>"), "labelled-words")
+    # Copies would make chance words of one text look telling.
+    rows = saved(texts.dropDuplicates(["text"]).mapInArrow(_word_batches, "grade int, words array<long>"), "labelled-words")
     total, toxic = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum((F.col("grade") > 0).cast("long")), F.lit(0))).first()
     share = toxic / total if total else 0.0
     spread = F.sqrt(F.col("texts") * F.lit(max(share * (1 - share), 1e-9)))
@@ -129,7 +144,7 @@ def with_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
         for texts in batches:
             parts = []
             for _, data, offsets in textbytes.slices(texts):
-                found = model.hits(*textbytes.shingles(data, offsets, 1, NOT_LETTERS))
+                found = model.hits(*features(data, offsets))
                 parts += list(model.at_least(*found, len(offsets) - 1))
             yield pa.array(parts, pa.list_(pa.float64()))
 
