@@ -33,7 +33,7 @@ SAMPLE_ROWS = 20_000
 VOCABULARY = 4096
 #: A word counts if it occurs in so many texts, this many standard deviations above chance.
 LEAST_TEXTS, LEAST_DEVIATIONS = 4, 4.0
-STEPS, PENALTY = 600, 0.3
+STEPS, PENALTY = 600, 0.1
 STEMS = (4, 5, 6, 7, 8, 10)
 
 #: Words are runs of letters here, so that punctuation does not hide one.
