@@ -80,7 +80,7 @@ def in_sequence(docs: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))).alias("place")
     )
     cuts = ordered.where("doc_id is not null").approxQuantile("place", [i / parts for i in range(1, parts)], 0.1 / parts)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="place", outputCol="range").transform(ordered)
     # At most one row per partition.
     heads = sorted(ranged.groupBy("range").agg(F.max("place")).collect(), reverse=True)

@@ -128,8 +128,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_rep
     """
     added = ("size", "source_size", "target", "taken", "first_slot")
     keep = [c for c in docs.columns if c.lower() not in added]
-    stored = saved(
-        docs.select(*keep, count_words(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("_row")), "mix-documents"
-    )
-    mix = mix_rows(stored.select(F.col("_row").alias("row"), "source", "size"), weights, max_repeat, block_words)
-    return stored.join(mix, stored["_row"] == mix["row"]).select(*keep, *added)
+    # The other columns travel in a struct, where their names cannot clash.
+    carried = F.struct(*keep).alias("_carried")
+    size = count_words(F.col("text")).alias("size")
+    stored = saved(docs.select(carried, size, F.monotonically_increasing_id().alias("_row")), "mix-documents")
+    mix = mix_rows(stored.select(F.col("_row").alias("row"), "_carried.source", "size"), weights, max_repeat, block_words)
+    return stored.join(mix, stored["_row"] == mix["row"]).select("_carried.*", *added)
