@@ -209,3 +209,11 @@ def test_forecast_dates_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert last % 86400 == 0
     assert sorted(r.s for r in fc) == [last + 7 * 86400 * h for h in range(1, 13)]
+
+
+def test_the_order_search_tries_every_order_in_bounds():
+    noise, tried = np.random.default_rng(9).normal(size=90), {}
+    best = fit_series(noise[1:] + 0.6 * noise[:-1], max_order=6, cache=tried)
+    fits = {key[1:3]: fit for key, fit in tried.items() if len(key) == 5}
+    assert set(fits) == {(p, q) for p in range(7) for q in range(7 - p)}
+    assert best.aic <= min(fit.aic for fit in fits.values() if fit is not None) + 1e-6

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 from datetime import date, datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from trendloom.jobs import pipelines as J
-from trendloom.sources.schemas import ANOMALIES, TERM_INTEREST
+from trendloom.sources.schemas import ANOMALIES, RETRAINING_LOG, TERM_INTEREST
 from trendloom.sources.store import Store
 from tests.conftest import sample
 
@@ -165,7 +166,6 @@ def test_append_aligns_rows_to_the_log_columns(spark, scratch_dir):
     store.append("events", spark.createDataFrame([(2,)], "id bigint"))
     rows = sorted(spark.read.parquet(scratch_dir + "/logs/events").collect())
     assert [tuple(r) for r in rows] == [(1, "a", 2.0), (2, None, None)]
-    import pytest
 
     with pytest.raises(ValueError):
         store.append("events", spark.createDataFrame([(3, 4)], "id bigint, other int"))
@@ -178,3 +178,25 @@ def test_command_line_runs_the_simplified_job(spark, scratch_dir, capsys):
     printed = capsys.readouterr().out
     assert "Pipeline Complete" in printed and "COMPLETED" in printed
     assert Store(spark, scratch_dir).model_exists(J.SIMPLE_MODEL)
+
+
+def test_a_model_without_any_fit_is_refused_and_the_earlier_one_stays(spark, scratch_dir):
+    store = Store(spark, scratch_dir)
+    schema = "term string, status string, message string"
+    J.save_fitted(store, "m", spark.createDataFrame([("a", "SUCCESS", None), ("b", "FAILED", "too short")], schema))
+    for rows, said in (([("a", "FAILED", "too short")], "too short"), ([], "no series")):
+        with pytest.raises(RuntimeError, match=said):
+            J.save_fitted(store, "m", spark.createDataFrame(rows, schema))
+    assert {r.status for r in store.load_model("m").collect()} == {"SUCCESS", "FAILED"}
+
+
+def test_closing_a_run_changes_the_log_that_later_runs_append_to(spark, scratch_dir):
+    store = Store(spark, scratch_dir)
+    started = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    row = ("r1", "simple_retrain_models", started, None, "STARTED", None, 1)
+    log = spark.createDataFrame([row], RETRAINING_LOG)
+    store.append(J.RETRAIN_LOG_NAME, log)
+    closed = J.close_retraining(store, "simple_retrain_models", started + timedelta(hours=1), "COMPLETED", "done")
+    assert [r.status for r in closed.collect()] == ["COMPLETED"]
+    store.append(J.RETRAIN_LOG_NAME, log)
+    assert store.read_log(J.RETRAIN_LOG_NAME, RETRAINING_LOG).count() == 2

@@ -28,8 +28,6 @@ import numpy as np
 KPSS_CRITICAL_5PCT = 0.463
 VARIANCE_FLOOR = 1e-10
 MAX_DIFFERENCES = 2
-MAX_P = 5
-MAX_Q = 5
 # Two-sided 95% normal quantile.
 Z_95 = 1.959963984540054
 
@@ -136,11 +134,11 @@ def _ma_filter(u: list[float], theta: list[float]) -> list[float]:
             e1, e2, e3, e4 = ut - t1 * e1 - t2 * e2 - t3 * e3 - t4 * e4, e1, e2, e3
             out[i] = e1
     else:
-        t1, t2, t3, t4, t5 = theta
-        e1 = e2 = e3 = e4 = e5 = 0.0
+        earlier = [0.0] * q
         for i, ut in enumerate(u):
-            e1, e2, e3, e4, e5 = ut - t1 * e1 - t2 * e2 - t3 * e3 - t4 * e4 - t5 * e5, e1, e2, e3, e4
-            out[i] = e1
+            e = ut - sum(t * x for t, x in zip(theta, earlier))
+            earlier = [e, *earlier[:-1]]
+            out[i] = e
     return out
 
 
@@ -259,20 +257,8 @@ def _fit_arma_css(w: np.ndarray, p: int, q: int, with_constant: bool, start: int
 
 def _orders(min_order: int, max_order: int):
     for total in range(min_order, max_order + 1):
-        for p in range(min(total, MAX_P), -1, -1):
-            q = total - p
-            if q <= MAX_Q:
-                yield p, q
-
-
-# Largest order bound searched exhaustively; wider bounds use the stepwise search.
-EXHAUSTIVE_MAX_ORDER = 3
-STEPWISE_START = [(2, 2), (0, 0), (1, 0), (0, 1)]
-STEPWISE_MOVES = [(-1, 0), (1, 0), (0, -1), (0, 1), (-1, -1), (1, 1), (-1, 1), (1, -1)]
-
-
-def _in_bounds(p: int, q: int, min_order: int, max_order: int) -> bool:
-    return 0 <= p <= MAX_P and 0 <= q <= MAX_Q and min_order <= p + q <= max_order
+        for p in range(total, -1, -1):
+            yield p, total - p
 
 
 def fit_series(
@@ -313,6 +299,7 @@ def fit_series(
         constants = [drift] if drift is not None else [True, False]
     else:
         constants = [bool(drift)] if drift is not None else [False]
+
     def attempt(p: int, q: int, with_constant: bool) -> Fit | None:
         key = (d, p, q, with_constant, start)
         if key not in cache:
@@ -320,40 +307,11 @@ def fit_series(
         return cache[key]
 
     best: Fit | None = None
-
-    def consider(fit: Fit | None) -> bool:
-        nonlocal best
-        if fit is not None and (best is None or fit.aic < best.aic - 1e-9):
-            best = fit
-            return True
-        return False
-
-    if order is not None or max_order <= EXHAUSTIVE_MAX_ORDER:
-        for p, q in candidates:
-            for with_constant in constants:
-                consider(attempt(p, q, with_constant))
-    else:
-        # Stepwise search (Hyndman and Khandakar, 2008): start from a few
-        # orders, then move p and q by one while the AIC improves.
-        for p, q in STEPWISE_START:
-            if _in_bounds(p, q, min_order, max_order):
-                for with_constant in constants:
-                    consider(attempt(p, q, with_constant))
-        if best is None:
-            for p, q in candidates:
-                for with_constant in constants:
-                    consider(attempt(p, q, with_constant))
-        improved = best is not None
-        while improved:
-            improved = False
-            centre = best
-            for dp, dq in STEPWISE_MOVES:
-                p, q = centre.p + dp, centre.q + dq
-                if _in_bounds(p, q, min_order, max_order):
-                    for with_constant in constants:
-                        improved = consider(attempt(p, q, with_constant)) or improved
-            if len(constants) > 1:
-                improved = consider(attempt(centre.p, centre.q, not centre.has_drift)) or improved
+    for p, q in candidates:
+        for with_constant in constants:
+            fit = attempt(p, q, with_constant)
+            if fit is not None and (best is None or fit.aic < best.aic - 1e-9):
+                best = fit
     if best is None:
         raise ValueError("no candidate order could be fitted")
     return best

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from trendloom.operators import anomalies as A
 from trendloom.operators import explore as E
 from trendloom.operators import forecast as FC
+from trendloom.operators import monitoring as M
 from trendloom.operators.prepare import prepare_panel, select_terms
 from trendloom.sources.schemas import PANEL, PIPELINE_LOG, RETRAINING_LOG
 from trendloom.sources.store import Store
@@ -84,6 +85,22 @@ def train_simple(panel: DataFrame, horizon: int = 12) -> DataFrame:
     return FC.fit_models(series, [cfg], id_cols=())
 
 
+def save_fitted(store: Store, name: str, model: DataFrame) -> None:
+    """Store a model, unless none of its series could be fitted.
+
+    A failed fit is a row with its error text. If there are only such rows,
+    their messages are raised and an earlier model of that name stays.
+    """
+    model = model.persist()
+    try:
+        if model.where("status = 'SUCCESS'").isEmpty():
+            messages = [m for (m,) in model.select("message").distinct().orderBy("message").limit(5).collect()]
+            raise RuntimeError(f"no series of {name} could be fitted: {'; '.join(map(str, messages)) or 'no series'}")
+        store.save_model(name, model)
+    finally:
+        model.unpersist()
+
+
 def run_complete_pipeline(
     spark: SparkSession,
     raw_path: str,
@@ -109,7 +126,7 @@ def run_complete_pipeline(
 
     if not log.step("Data Preparation", prepare):
         return log.entries()
-    log.step("Model Training", lambda: store.save_model(PRODUCTION_MODEL, train(store.read(PANEL_TABLE, PANEL))))
+    log.step("Model Training", lambda: save_fitted(store, PRODUCTION_MODEL, train(store.read(PANEL_TABLE, PANEL))))
     log.step(
         "Anomaly Detection", lambda: store.replace(ANOMALY_TABLE, A.anomaly_table(store.read(PANEL_TABLE, PANEL)))
     )
@@ -132,7 +149,7 @@ def run_simplified_pipeline(
         "Data Preparation",
         lambda: store.write_panel(prepare_panel(read_raw(spark, raw_path), since), PANEL_TABLE),
     )
-    log.step("Model Training", lambda: store.save_model(SIMPLE_MODEL, train(store.read(PANEL_TABLE, PANEL))))
+    log.step("Model Training", lambda: save_fitted(store, SIMPLE_MODEL, train(store.read(PANEL_TABLE, PANEL))))
     log.record("Pipeline Complete", "COMPLETED", clock())
     return log.entries()
 
@@ -161,7 +178,7 @@ def retrain(
 
     append(None, "STARTED", None, 1)
     try:
-        store.save_model(SIMPLE_MODEL, fit(panel))
+        save_fitted(store, SIMPLE_MODEL, fit(panel))
         append(max(clock(), start), "COMPLETED", "Models retrained successfully", 2)
     except Exception as exc:
         append(max(clock(), start), "FAILED", f"{type(exc).__name__}: {exc}", 2)
@@ -173,13 +190,22 @@ def retrain(
     )
 
 
+def close_retraining(
+    store: Store, procedure: str, end_time: datetime, status: str, message: str | None, schema=RETRAINING_LOG
+) -> DataFrame:
+    """Close the latest run of ``procedure`` in the log that ``retrain`` writes; returns the log."""
+    log = store.read_log(RETRAIN_LOG_NAME, schema)
+    store.rewrite_log(RETRAIN_LOG_NAME, M.close_run(log, procedure, end_time, status, message))
+    return store.read_log(RETRAIN_LOG_NAME, schema)
+
+
 def ensure_forecaster(
     spark: SparkSession, panel: DataFrame, store_root: str, name: str = PRODUCTION_MODEL
 ) -> DataFrame:
     """Train the production forecaster only if the store has none; list its terms."""
     store = Store(spark, store_root)
     if not store.model_exists(name):
-        store.save_model(name, train_production(panel))
+        save_fitted(store, name, train_production(panel))
     return store.load_model(name).select("model_name", "term")
 
 

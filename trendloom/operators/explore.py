@@ -89,12 +89,18 @@ def most_frequent_terms(panel: DataFrame, k: int = 3) -> DataFrame:
 def select_model_terms(panel: DataFrame, preferred, fallback_k: int = 3) -> DataFrame:
     """The preferred terms present in the panel, else the ``fallback_k`` most frequent.
 
-    Both candidate sets are unioned with a priority, and only rows of the best
+    Both candidate sets come from one count of rows per term, whose shuffle
+    Spark reuses. They are unioned with a priority, and only rows of the best
     priority present survive, so the choice is made inside the plan rather
     than by a round trip to the Spark driver.
     """
-    present = select_terms(panel.select("term"), preferred).distinct().withColumn("choice", F.lit(0))
-    fallback = most_frequent_terms(panel, fallback_k).select("term").withColumn("choice", F.lit(1))
+    counts = panel.groupBy("term").agg(F.count(F.lit(1)).alias("row_count"))
+    if not isinstance(preferred, DataFrame):
+        preferred = panel.sparkSession.createDataFrame([(term,) for term in preferred], "term string")
+    # An inner join, since Spark would push a semi join below the count and then count twice.
+    present = counts.join(preferred.select("term").distinct(), "term").select("term", F.lit(0).alias("choice"))
+    most = counts.orderBy(F.col("row_count").desc(), F.col("term").asc()).limit(fallback_k)
+    fallback = most.select("term", F.lit(1).alias("choice"))
     both = present.unionByName(fallback)
     best = both.agg(F.min("choice").alias("choice"))
     return both.join(best, "choice").select("term")

@@ -112,14 +112,12 @@ class ModelConfig:
     drift: bool | None = None
 
 
-def configs_from_table(table: DataFrame, max_rows: int = 1000) -> list[ModelConfig]:
+def configs_from_table(table: DataFrame) -> list[ModelConfig]:
     """Read a configuration table (one row per configuration) into options.
 
-    Configurations are a handful of options, not data; the table is checked
-    to be small before it is read on the Spark driver.
+    Every task that fits series needs all configurations, so they travel with
+    the fitting function, a few dozen bytes each.
     """
-    if table.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"more than {max_rows} model configurations")
     out = []
     for row in table.orderBy("model_name").collect():
         out.append(

@@ -23,6 +23,7 @@ RECOMMENDATION_DEFAULT = "This term has limited interest; monitor for potential
 # Direction of a growth correlation.
 DIRECTION_CUTOFF = 0.3
 
+# Columns of the standard pivot.
 WATCH_PRIORITIES = (1, 2, 3, 4, 5)
 
 
@@ -107,6 +108,12 @@ def strong_series_insights(panel: DataFrame) -> DataFrame:
     )
 
 
+def watch_priorities(watchlist: DataFrame) -> tuple[int, ...]:
+    """Every priority on the watchlist, with those of the standard pivot."""
+    listed = watchlist.where("priority is not null").select("priority").distinct().collect()
+    return tuple(sorted({*WATCH_PRIORITIES, *(priority for (priority,) in listed)}))
+
+
 def _watch_terms(watchlist: DataFrame, priorities: Sequence[int]) -> DataFrame:
     return watchlist.where(F.col("priority").isin(list(priorities))).select("term", "priority")
 

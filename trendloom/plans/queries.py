@@ -3,8 +3,8 @@
 ``root`` is a folder holding the input tables as ``<name>.parquet``
 (``term_interest``, ``watchlist``, ``model_configs``, ``step_log``,
 ``retrain_log``). Each function reads what it needs, builds the panel with the
-standard cutoff, and returns a lazy DataFrame; nothing is collected. Jobs that
-write tables or models put them in a new store under the session's shared
+standard cutoff, and returns a DataFrame that is computed when it is used; small
+aggregates, such as term counts, may run before. Jobs that write tables or models put them in a new store under the session's shared
 checkpoint folder.
 """
 
@@ -23,6 +23,8 @@ from trendloom.operators import monitoring as M
 from trendloom.operators import prepare as P
 from trendloom.operators import trends as W
 from trendloom.plans.defaults import AS_OF, SINCE
+from trendloom.session import fresh_store_root
+from trendloom.sources.store import Store
 from trendloom.sources.tables import read_table, read_term_interest
 
 
@@ -114,7 +116,10 @@ def top_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_anomaly_table(spark: SparkSession, root: str) -> DataFrame:
-    return A.anomaly_table(panel(spark, root))
+    """Replace the stored anomaly table and return its rows."""
+    store = Store(spark, fresh_store_root(spark, "anomalies"))
+    store.replace("anomaly_detection_results", A.anomaly_table(panel(spark, root)))
+    return store.read("anomaly_detection_results")
 
 
 def severity_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -162,13 +167,13 @@ def pivot_watchlist(spark: SparkSession, root: str) -> DataFrame:
 
 def term_correlations(spark: SparkSession, root: str) -> DataFrame:
     wl = watchlist(spark, root)
-    return I.term_correlations(I.pivot_watchlist(panel(spark, root), wl), wl)
+    priorities = I.watch_priorities(wl)
+    return I.term_correlations(I.pivot_watchlist(panel(spark, root), wl, priorities), wl, priorities)
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     wl = watchlist(spark, root)
-    pairs = I.term_correlations(I.pivot_watchlist(panel(spark, root), wl), wl)
-    return I.correlation_matrix(pairs, wl)
+    return I.correlation_matrix(term_correlations(spark, root), wl, I.watch_priorities(wl))
 
 
 # dashboards --------------------------------------------------------------------
@@ -223,16 +228,11 @@ CLOSE_END_TIME = datetime(2027, 2, 1, tzinfo=timezone.utc)
 
 def close_retrain_run(spark: SparkSession, root: str) -> DataFrame:
     """Close the latest ``simple_retrain_models`` run and persist the updated log."""
-    from trendloom.session import fresh_store_root
-    from trendloom.sources.store import Store
+    from trendloom.jobs.pipelines import RETRAIN_LOG_NAME, close_retraining
 
-    closed = M.close_run(
-        read_table(spark, root, "retrain_log"),
-        "simple_retrain_models",
-        CLOSE_END_TIME,
-        "COMPLETED",
-        "Models retrained successfully",
-    )
+    log = read_table(spark, root, "retrain_log")
     store = Store(spark, fresh_store_root(spark, "retrain-log"))
-    store.replace("model_retraining_log", closed)
-    return store.read("model_retraining_log").select(*[F.col(c) for c in closed.columns])
+    store.append(RETRAIN_LOG_NAME, log)
+    return close_retraining(
+        store, "simple_retrain_models", CLOSE_END_TIME, "COMPLETED", "Models retrained successfully", log.schema
+    )

@@ -144,13 +144,23 @@ class Store:
         )
 
     # logs ---------------------------------------------------------------------
+    def _log_path(self, name: str) -> str:
+        return self._latest_path("log", name) or f"{self.root}/logs/{name}"
+
+    def rewrite_log(self, name: str, log: DataFrame) -> None:
+        """Replace the content of log ``name``; later reads and appends use the new content.
+
+        Not for use while another job appends to the log.
+        """
+        self._write_version("log", name, log)
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows to log ``name``, aligned to the log's existing columns.
 
         Columns of the log that ``rows`` does not list are written as nulls;
         columns the log does not have are refused.
         """
-        path = f"{self.root}/logs/{name}"
+        path = self._log_path(name)
         try:
             existing = self.spark.read.parquet(path).schema
         except AnalysisException:
@@ -169,6 +179,6 @@ class Store:
 
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/logs/{name}")
+            return self.spark.read.schema(schema).parquet(self._log_path(name))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
