@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendloom.functions.arima import fit_series, forecast_path, kpss_statistic
+from trendloom.functions.arima import fit_series, forecast_paths, kpss_statistic
 from trendloom.operators import forecast as FC
 from trendloom.sources.store import Store
 
@@ -109,9 +109,9 @@ def test_interval_coverage_of_random_walk():
     for _ in range(trials):
         y = np.cumsum(rng.normal(size=121))
         fit = fit_series(y[:120], order=(0, 1, 0), drift=False)
-        values, half = forecast_path(fit.p, fit.d, fit.q, fit.constant, fit.ar, fit.ma, fit.variance,
-                                     fit.tail_y, fit.tail_w, fit.resid_tail, 1)
-        hits += abs(y[120] - values[0]) <= half[0]
+        values, half = forecast_paths([fit.d], [fit.constant], [fit.ar], [fit.ma], [fit.variance],
+                                      [fit.tail_y], [fit.tail_w], [fit.resid_tail], 1)
+        hits += abs(y[120] - values[0, 0]) <= half[0, 0]
     assert 0.9 <= hits / trials <= 0.99
 
 
@@ -217,3 +217,46 @@ def test_the_order_search_tries_every_order_in_bounds():
     fits = {key[1:3]: fit for key, fit in tried.items() if len(key) == 5}
     assert set(fits) == {(p, q) for p in range(7) for q in range(7 - p)}
     assert best.aic <= min(fit.aic for fit in fits.values() if fit is not None) + 1e-6
+
+
+def test_models_of_different_orders_forecast_together_as_worked_out_by_hand():
+    d, constant = [0, 1, 2, 1], [1.0, 0.5, 0.0, 0.0]
+    ar, ma = [[0.5], [], None, [0.2, 0.1]], [[], [0.4], [], []]
+    tail_y, tail_w = [[], [10.0], [3.0, 5.0], [7.0]], [[4.0], [], [], [1.0, 2.0]]
+    values, half = forecast_paths(d, constant, ar, ma, [1.0] * 4, tail_y, tail_w, [[], [2.0], [], []], 3, 0.95)
+    assert values == pytest.approx(np.array([
+        [3.0, 2.5, 2.25],
+        [11.3, 11.8, 12.3],
+        [7.0, 9.0, 11.0],
+        [7.5, 7.8, 7.91],
+    ]))
+    spread = np.sqrt([[1, 1.25, 1.3125], [1, 1 + 1.4**2, 1 + 2 * 1.4**2], [1, 5, 14], [1, 1 + 1.2**2, 1 + 1.2**2 + 1.34**2]])
+    assert half == pytest.approx(1.959963984540054 * spread)
+
+
+def test_a_grid_gives_one_model_per_configuration_and_term_and_ranks_them_by_mean_aic(spark):
+    rng = np.random.default_rng(4)
+    series = series_of(spark, "noise", 50 + rng.normal(size=70)).union(series_of(spark, "walk", 50 + np.cumsum(rng.normal(size=70))))
+    configs = [
+        FC.ModelConfig(model_name="wide", horizon=12, decompose=False, max_order=2),
+        FC.ModelConfig(model_name="narrow", horizon=12, decompose=False, max_order=0),
+    ]
+    columns = FC.prepare_series(
+        series.select("term", F.to_date("timestamp").alias("week"), "timestamp", F.round("score").cast("long").alias("score")),
+    )
+    models = FC.fit_models(columns, configs).cache()
+    rows = FC.evaluate(models).collect()
+    assert sorted((r.model_name, r.term, r.status) for r in rows) == [
+        (m, t, "SUCCESS") for m in ("narrow", "wide") for t in ("noise", "walk")
+    ]
+    bound = {c.model_name: c.max_order for c in configs}
+    assert all(r.non_seasonal_p + r.non_seasonal_q <= bound[r.model_name] for r in rows)
+    means = {m: np.mean([r.AIC for r in rows if r.model_name == m]) for m in bound}
+    ranked = FC.compare_models(FC.diagnostics(models)).collect()
+    assert [r.model_name for r in ranked] == sorted(means, key=lambda m: (means[m], m))
+    assert [r.is_best for r in ranked] == [True, False]
+    forecasts = FC.forecast(models).collect()
+    assert sorted((r.model_name, r.term, r.h) for r in forecasts) == [
+        (m, t, h) for m in ("narrow", "wide") for t in ("noise", "walk") for h in range(1, 13)
+    ]
+    assert all(r.confidence_interval_lower_bound < r.forecast_value < r.confidence_interval_upper_bound for r in forecasts)

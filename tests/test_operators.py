@@ -277,9 +277,11 @@ def test_salted_statistics_join_matches_the_broadcast_join(spark):
     assert salted == broadcast
 
 
-def test_baseline_rows_match_the_row_window_with_heavy_copies(spark):
+@pytest.mark.parametrize("chunk", [3, 10_000])
+def test_baseline_rows_match_the_row_window_with_heavy_copies(spark, monkeypatch, chunk):
     import random
 
+    monkeypatch.setattr(W, "COPIES_PER_CHUNK", chunk)
     rng = random.Random(8)
     rows = []
     for term in ("p", "q"):

@@ -76,3 +76,14 @@ def test_snapshots_give_the_same_state_as_the_full_change_log(spark, scratch_dir
         assert snap == full
     assert os.path.isdir(os.path.join(with_snapshots, "snapshots", "_committed"))
     assert not os.path.isdir(os.path.join(without, "snapshots"))
+
+
+def test_a_batch_replayed_after_a_failure_counts_once(spark, scratch_dir):
+    source, state = os.path.join(scratch_dir, "incoming"), os.path.join(scratch_dir, "state")
+    deliver(spark, scratch_dir, "d1", [("X", "t", W1, 1, 40, 7, datetime(2026, 1, 12))] * 3)
+    first = stream_weekly_health(spark, source, state).collect()
+    # The test makes the stream forget that the batch was committed, as if it had died just before.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(state, "checkpoint", "commits", name))
+    again = stream_weekly_health(spark, source, state).collect()
+    assert first == again and again[0].total_records == 3

@@ -342,69 +342,59 @@ def _candidate(w, y, d, p, q, with_constant, start) -> Fit | None:
     )
 
 
-def psi_weights(ar, ma, d: int, steps: int) -> np.ndarray:
-    """psi-weights of ARIMA(p, d, q) for lags 0 .. steps - 1."""
-    poly = np.r_[1.0, -np.asarray(ar, dtype=float)]
-    for _ in range(d):
-        poly = np.convolve(poly, [1.0, -1.0])
-    phi_star = -poly[1:]
-    psi = np.zeros(steps)
-    psi[0] = 1.0
+def _table(lists, right: bool = False) -> np.ndarray:
+    """Lists of numbers as rows of one array, padded with zeros behind, or in front if ``right``; None is empty."""
+    lists = [() if values is None else values for values in lists]
+    width = max(map(len, lists), default=0)
+    out = np.zeros((len(lists), width))
+    for row, values in zip(out, lists):
+        if len(values):
+            row[width - len(values) if right else 0 :][: len(values)] = values
+    return out
+
+
+def psi_weights(ar: np.ndarray, ma: np.ndarray, d: np.ndarray, steps: int) -> np.ndarray:
+    """psi-weights for lags 0 to ``steps - 1``, one row per model."""
+    poly = np.hstack([np.ones((len(d), 1)), -ar, np.zeros((len(d), 2))])
+    for times in (1, 2):
+        lagged = np.hstack([np.zeros((len(d), 1)), poly[:, :-1]])
+        poly = np.where((d >= times)[:, None], poly - lagged, poly)
+    psi = np.zeros((len(d), steps))
+    psi[:, 0] = 1.0
     for j in range(1, steps):
-        acc = ma[j - 1] if j - 1 < len(ma) else 0.0
-        for i in range(1, min(j, len(phi_star)) + 1):
-            acc += phi_star[i - 1] * psi[j - i]
-        psi[j] = acc
+        reach = min(j, poly.shape[1] - 1)
+        psi[:, j] = -np.sum(poly[:, 1 : reach + 1] * psi[:, j - reach : j][:, ::-1], axis=1)
+        if j <= ma.shape[1]:
+            psi[:, j] += ma[:, j - 1]
     return psi
 
 
-def _floats(values) -> list[float]:
-    return [] if values is None else [float(v) for v in values]
-
-
-def forecast_path(
-    p: int,
-    d: int,
-    q: int,
-    constant: float,
-    ar,
-    ma,
-    variance: float,
-    tail_y,
-    tail_w,
-    resid_tail,
-    steps: int,
-    confidence: float = 0.95,
-):
-    """Point forecasts and interval half-widths for ``steps`` steps ahead."""
-    ar = _floats(ar)
-    ma = _floats(ma)
-    w_hist = _floats(tail_w)
-    e_hist = _floats(resid_tail)
-    w_fc = []
-    for _ in range(steps):
-        value = constant
-        for i in range(1, p + 1):
-            value += ar[i - 1] * w_hist[-i]
-        for j in range(1, q + 1):
-            value += ma[j - 1] * e_hist[-j]
-        w_hist.append(value)
-        e_hist.append(0.0)
-        w_fc.append(value)
-    levels = _floats(tail_y)
-    if d == 0:
-        y_fc = w_fc
-    else:
-        y_fc = []
-        for value in w_fc:
-            if d == 1:
-                nxt = levels[-1] + value
-            else:
-                nxt = 2.0 * levels[-1] - levels[-2] + value
-            levels.append(nxt)
-            y_fc.append(nxt)
-    psi = psi_weights(ar, ma, d, steps)
+def forecast_paths(
+    d, constant, ar, ma, variance, tail_y, tail_w, resid_tail, steps: int, confidence: float = 0.95
+) -> tuple[np.ndarray, np.ndarray]:
+    """Point forecasts and interval half-widths of many models, ``steps`` steps ahead.
+
+    Every argument before ``steps`` has one entry per model; both results have
+    one row per model and one column per step.
+    """
+    d, constant, variance = np.asarray(d, int), np.asarray(constant, float), np.asarray(variance, float)
+    ar, ma = _table(ar), _table(ma)
+    p, q = ar.shape[1], ma.shape[1]
+    ahead = np.zeros((len(d), steps))
+    # Values and residuals before the forecast, as many as the longest model looks back.
+    past = _table(tail_w, right=True)
+    w = np.hstack([np.zeros((len(d), p)), past, ahead])
+    noise = np.hstack([np.zeros((len(d), q)), _table(resid_tail, right=True), ahead])
+    for h in range(steps, 0, -1):
+        at_w, at_e = w.shape[1] - h, noise.shape[1] - h
+        recent_w, recent_e = w[:, at_w - p : at_w][:, ::-1], noise[:, at_e - q : at_e][:, ::-1]
+        w[:, at_w] = constant + np.sum(ar * recent_w, axis=1) + np.sum(ma * recent_e, axis=1)
+    changes = w[:, w.shape[1] - steps :]
+    levels = np.hstack([np.zeros((len(d), 2)), _table(tail_y, right=True)])[:, -2:]
+    slope = (levels[:, 1] - levels[:, 0])[:, None] + np.cumsum(changes, axis=1)
+    once = levels[:, 1:] + np.cumsum(changes, axis=1)
+    twice = levels[:, 1:] + np.cumsum(slope, axis=1)
+    values = np.choose(d[:, None], [changes, once, twice])
     z = Z_95 if confidence == 0.95 else NormalDist().inv_cdf(0.5 + confidence / 2.0)
-    spread = np.cumsum(psi * psi)
-    half = [z * math.sqrt(variance * s) for s in spread.tolist()]
-    return y_fc, half
+    spread = np.cumsum(psi_weights(ar, ma, d, steps) ** 2, axis=1)
+    return values, z * np.sqrt(variance[:, None] * spread)

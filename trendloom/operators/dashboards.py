@@ -6,6 +6,7 @@ SQL users and BI tools can query them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
@@ -16,6 +17,8 @@ from trendloom.functions.columns import as_date, days_before, ladder
 from trendloom.operators.explore import PAIR, pair_stats
 from trendloom.operators.prepare import select_terms
 
+log = logging.getLogger(__name__)
+
 # Predicted interest level of a forecast value (not the panel's score ladder).
 FORECAST_LEVELS = [(70, "VERY_HIGH"), (50, "HIGH"), (30, "MEDIUM")]
 FORECAST_LEVEL_DEFAULT = "LOW"
@@ -131,7 +134,7 @@ def publish_views(
 ) -> DataFrame:
     """Register each view under its name; one failure does not stop the rest.
 
-    Returns one row per view that was created, with its name.
+    Returns one row per view that was created, with its name; errors are logged.
     """
     created = []
     for name, build in views.items():
@@ -139,5 +142,5 @@ def publish_views(
             build().createOrReplaceTempView(name)
             created.append((name,))
         except Exception:
-            continue
+            log.exception("view %s was not created", name)
     return spark.createDataFrame(created, "view_name string")

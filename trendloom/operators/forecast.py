@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendloom.functions.arima import VARIANCE_FLOOR, Z_95, fit_series, forecast_path
+from trendloom.functions.arima import VARIANCE_FLOOR, Z_95, fit_series, forecast_paths
 from trendloom.functions.columns import ladder, ratio, week_timestamp
 from trendloom.functions.joins import join_lookup
 from trendloom.session import ship_package
@@ -505,40 +505,27 @@ def forecast(model: DataFrame, horizon: int | None = None, confidence: float = 0
 
     def run(batches):
         for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                steps = int(horizon or rec["horizon"] or 12)
-                values, half = forecast_path(
-                    int(rec["non_seasonal_p"]),
-                    int(rec["non_seasonal_d"]),
-                    int(rec["non_seasonal_q"]),
-                    float(rec["constant"]),
-                    rec["ar"],
-                    rec["ma"],
-                    float(rec["variance"]),
-                    rec["tail_y"],
-                    rec["tail_w"],
-                    rec["resid_tail"],
-                    steps,
-                    confidence,
-                )
-                seasonal = rec["seasonal"]
-                phase = int(rec["next_phase"] or 0)
-                for h in range(1, steps + 1):
-                    value = values[h - 1]
-                    if seasonal is not None and len(seasonal) == PERIOD:
-                        value += float(seasonal[(phase + h - 1) % PERIOD])
-                    row = {c: rec[c] for c in ids}
-                    row.update(
-                        model_name=rec["model_name"],
-                        h=h,
-                        last_epoch_seconds=int(rec["last_epoch_seconds"]),
-                        forecast_value=value,
-                        confidence_interval_lower_bound=value - half[h - 1],
-                        confidence_interval_upper_bound=value + half[h - 1],
-                    )
-                    out.append(row)
-            yield pd.DataFrame(out, columns=out_schema.names)
+            if pdf.empty:
+                continue
+            steps = np.full(len(pdf), horizon) if horizon else pdf["horizon"].fillna(12).to_numpy(int)
+            names = ("non_seasonal_d", "constant", "ar", "ma", "variance", "tail_y", "tail_w", "resid_tail")
+            values, half = forecast_paths(*[pdf[c].to_numpy() for c in names], int(steps.max()), confidence)
+            step = np.arange(values.shape[1])
+            season = np.zeros((len(pdf), PERIOD))
+            for row, indices in zip(season, pdf["seasonal"]):
+                if indices is not None and len(indices) == PERIOD:
+                    row[:] = indices
+            phase = pdf["next_phase"].fillna(0).to_numpy(int)
+            values = values + np.take_along_axis(season, (phase[:, None] + step) % PERIOD, axis=1)
+            model, at = np.nonzero(step < steps[:, None])
+            out = pdf[[*ids, "model_name", "last_epoch_seconds"]].iloc[model].reset_index(drop=True)
+            value, width = values[model, at], half[model, at]
+            yield out.assign(
+                h=at + 1,
+                forecast_value=value,
+                confidence_interval_lower_bound=value - width,
+                confidence_interval_upper_bound=value + width,
+            )[out_schema.names]
 
     # Step dates are computed natively on instants, independent of the session time zone.
     paths = fitted.mapInPandas(run, out_schema)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendloom.functions.columns import ladder, pearson, top_k
+from trendloom.functions.columns import ladder, pearson, ratio, top_k
 from trendloom.operators.explore import PAIR, pair_stats
 
 # Interest label of a series' mean score and the advice that goes with it.
@@ -55,6 +55,27 @@ def trend_direction(correlation: Column, cutoff: float = DIRECTION_CUTOFF) -> Co
     )
 
 
+def _monthly(panel: DataFrame) -> DataFrame:
+    """Sum, counts and maximum of the scores per series and month, from which all series figures follow."""
+    return panel.groupBy(*PAIR, F.year("week").alias("year"), F.month("week").alias("month")).agg(
+        F.sum("score").alias("total"),
+        F.count("score").alias("scores"),
+        F.count(F.lit(1)).alias("rows"),
+        F.max("score").alias("highest"),
+    )
+
+
+def _growth(time_index: str) -> Column:
+    """Correlation of a series' monthly means with time; months without a score take no part."""
+    if time_index == "month":
+        x = F.col("month").cast("double")
+    elif time_index == "elapsed":
+        x = (F.col("year") * 12 + F.col("month")).cast("double")
+    else:
+        raise ValueError(f"time_index must be 'month' or 'elapsed', not {time_index!r}")
+    return pearson(x, ratio(F.col("total"), F.col("scores")))
+
+
 def growth_correlation(
     panel: DataFrame,
     pairs: DataFrame | None = None,
@@ -65,24 +86,15 @@ def growth_correlation(
 
     ``time_index='month'`` correlates with the month of year (1 to 12), which
     mixes seasonality with growth; ``'elapsed'`` uses ``12 * year + month``.
-    Both steps are grouped aggregates with map-side combining.
+    Both steps are grouped aggregates with map-side combining. Series without
+    any score are left out.
     """
-    monthly = (
-        panel.groupBy(*PAIR, F.year("week").alias("year"), F.month("week").alias("month"))
-        .agg(F.avg("score").alias("monthly_mean"))
-        .where(F.col("monthly_mean").isNotNull())
-    )
-    # Monthly means first (combined map-side), then the pair filter: the join
+    monthly = _monthly(panel).where("scores > 0")
+    # Monthly sums first (combined map-side), then the pair filter: the join
     # shuffles one row per series and month, never a hot series' raw rows.
     if pairs is not None:
         monthly = monthly.join(pairs.select(*PAIR), list(PAIR), "left_semi")
-    if time_index == "month":
-        x = F.col("month").cast("double")
-    elif time_index == "elapsed":
-        x = (F.col("year") * 12 + F.col("month")).cast("double")
-    else:
-        raise ValueError(f"time_index must be 'month' or 'elapsed', not {time_index!r}")
-    corr = monthly.groupBy(*PAIR).agg(pearson(x, F.col("monthly_mean")).alias("correlation"))
+    corr = monthly.groupBy(*PAIR).agg(_growth(time_index).alias("correlation"))
     return corr.withColumn("trend_direction", trend_direction(F.col("correlation"), cutoff))
 
 
@@ -91,11 +103,20 @@ def growth_for_strong_series(panel: DataFrame, time_index: str = "month") -> Dat
     return growth_correlation(panel, strong_pairs(panel), time_index)
 
 
-def strong_series_insights(panel: DataFrame) -> DataFrame:
-    """Strong series with averages, advice and growth direction in one row each."""
-    strong = recommend(strong_pairs(panel))
-    growth = growth_correlation(panel, strong)
-    return strong.join(growth, list(PAIR), "left").select(
+def strong_series_insights(panel: DataFrame, min_avg: float = 30, min_rows: int = 20) -> DataFrame:
+    """Strong series with averages, advice and growth direction in one row each.
+
+    The panel is aggregated once, to months; averages and growth both follow
+    from the months.
+    """
+    series = _monthly(panel).groupBy(*PAIR).agg(
+        ratio(F.sum("total"), F.sum("scores")).alias("avg_score"),
+        F.max("highest").alias("max_score"),
+        F.sum("rows").alias("weeks_in_data"),
+        _growth("month").alias("correlation"),
+    )
+    strong = series.where((F.col("avg_score") > min_avg) & (F.col("weeks_in_data") > min_rows))
+    return recommend(strong).select(
         "term",
         "dma_name",
         "avg_score",
@@ -104,7 +125,7 @@ def strong_series_insights(panel: DataFrame) -> DataFrame:
         "trend",
         "recommendation",
         "correlation",
-        F.coalesce(F.col("trend_direction"), F.lit("Stable")).alias("trend_direction"),
+        trend_direction(F.col("correlation")).alias("trend_direction"),
     )
 
 

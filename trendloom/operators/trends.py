@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +18,9 @@ from trendloom.functions.columns import days_before, ladder, ratio
 GROWTH_CATEGORIES = [(0.5, "RAPID_GROWTH"), (0.2, "MODERATE_GROWTH"), (0, "SLOW_GROWTH")]
 GROWTH_DEFAULT = "DECLINING"
 
+# Copies of one row that are generated together.
+COPIES_PER_CHUNK = 10_000
+
 TREND_COLUMNS = [
     "term",
     "dma_name",
@@ -43,31 +45,27 @@ def rolling_baseline(panel: DataFrame, as_of: str | date, days: int = 56, rows:
     nulls first; the baseline is the mean of the non-null scores of the
     ``rows`` rows before, null on a series' first row. Copies of one
     (term, region, week, score) are interchangeable in that order, so the
-    work never gathers a run of copies into one task:
-
-    * the first ``rows`` copies of each run take their baselines from
-      ``run_baselines``, computed over collapsed runs;
-    * every later copy sees only copies of its own run, so its baseline is
-      its own score. Those rows are the input rows minus ``rows`` per run,
-      chosen by a ``row_number`` filter that is planned as a per-partition
-      group limit before its shuffle, and removed with an anti join on a
-      unique row id.
+    rows are generated from the collapsed runs of ``run_baselines``: the first
+    ``rows`` copies of a run have baselines of their own, and every later copy
+    sees only copies of its run. Those are generated in chunks of
+    ``COPIES_PER_CHUNK`` that are spread over the tasks, however many copies
+    one run has.
     """
     key = ["term", "dma_name", "week", "score"]
-    recent = panel.where(F.col("week") >= days_before(as_of, days)).select(*key)
-    heads = run_baselines(panel, as_of, days, rows).select(
-        *key, F.explode(F.slice("heads", 1, F.least(F.col("c"), F.lit(rows)).cast("int"))).alias("prev_avg_score")
-    )
-    ided = recent.withColumn("row_id", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
-    first = (
-        ided.withColumn("n", F.row_number().over(Window.partitionBy(*key).orderBy("row_id")))
-        .where(F.col("n") <= rows)
-        .select("row_id")
-    )
-    later = ided.join(first, "row_id", "left_anti").select(
-        *key, F.col("score").cast("double").alias("prev_avg_score")
+    runs = run_baselines(panel, as_of, days, rows)
+    first = F.slice("heads", 1, F.least(F.col("c"), F.lit(rows)).cast("int"))
+    heads = runs.select(*key, F.explode(first).alias("prev_avg_score"))
+    later = F.col("c") - rows
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((later - 1) / COPIES_PER_CHUNK))
+    tasks = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = (
+        runs.where(later > 0)
+        .select(*key, "bulk", later.alias("later"), F.explode(chunks).alias("chunk"))
+        .repartition(tasks, *key, "chunk")
     )
-    return heads.unionByName(later).select("term", "dma_name", "week", "score", "prev_avg_score")
+    size = F.least(F.col("later") - F.col("chunk") * COPIES_PER_CHUNK, F.lit(COPIES_PER_CHUNK)).cast("int")
+    copies = spread.select(*key, F.explode(F.array_repeat("bulk", size)).alias("prev_avg_score"))
+    return heads.unionByName(copies)
 
 
 def growth_category(rate) -> "F.Column":

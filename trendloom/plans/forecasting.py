@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trendloom.operators import explore as E
 from trendloom.operators import forecast as FC
 from trendloom.operators import monitoring as M
-from trendloom.operators.prepare import select_terms, term_history
+from trendloom.operators.prepare import select_terms
 from trendloom.plans.defaults import AS_OF, DRIFT_MODEL, FORECAST_HORIZON, PRODUCTION_MODEL
 from trendloom.plans.queries import panel, watch_terms
 from trendloom.session import fresh_store_root
@@ -76,8 +76,8 @@ def holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def history_with_forecast(spark: SparkSession, root: str) -> DataFrame:
     p = panel(spark, root)
     terms = E.select_model_terms(p, watch_terms(spark, root))
-    fc = select_terms(drift_forecast_of(p), terms)
-    return FC.history_with_forecast(term_history(p, terms), fc)
+    rows = select_terms(p, terms)
+    return FC.history_with_forecast(rows, drift_forecast_of(rows))
 
 
 def dashboard_forecasts(spark: SparkSession, root: str) -> DataFrame:

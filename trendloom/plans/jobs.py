@@ -20,6 +20,7 @@ from trendloom.plans.defaults import AS_OF, SINCE
 from trendloom.plans.forecasting import drift_forecast_of
 from trendloom.plans.queries import panel
 from trendloom.session import fresh_store_root
+from trendloom.sources.schemas import PANEL
 from trendloom.sources.store import Store
 from trendloom.sources.tables import table_path
 
@@ -73,9 +74,12 @@ def dashboard_views(p: DataFrame, anomalies: DataFrame, forecasts: DataFrame) ->
 
 
 def publish_dashboard_views(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
+    """Store the panel, its anomalies and forecasts, and publish views that read only those."""
     store = Store(spark, fresh_store_root(spark, "views"))
+    store.write_panel(panel(spark, root), J.PANEL_TABLE)
+    p = store.read(J.PANEL_TABLE, PANEL)
     store.replace(J.ANOMALY_TABLE, A.anomaly_table(p))
     anomalies = store.read(J.ANOMALY_TABLE)
-    forecasts = drift_forecast_of(p).drop("h", "model_name")
+    store.replace("forecasts", drift_forecast_of(p).drop("h", "model_name"))
+    forecasts = store.read("forecasts")
     return D.publish_views(spark, dashboard_views(p, anomalies, forecasts)).orderBy(F.col("view_name"))

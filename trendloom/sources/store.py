@@ -110,12 +110,13 @@ class Store:
         """Replace the panel, partitioned by week and sorted by term and region.
 
         Partitioning by week lets the recent-window operators prune whole
-        folders. Range-partitioning on (week, term) spreads a large week over
-        many writer tasks while each task still writes few files, and sorting
+        folders. The rows are hashed by week, and adaptive execution splits
+        large weeks over many tasks and joins small ones, without the extra
+        pass over the panel that sampling for ranges would take. Sorting
         within each task clusters a term's rows so row-group statistics skip
         the rest when filtering by term.
         """
-        laid_out = panel.repartitionByRange("week", "term").sortWithinPartitions("week", "term", "dma_name")
+        laid_out = panel.hint("rebalance", F.col("week")).sortWithinPartitions("week", "term", "dma_name")
         return self.replace(name, laid_out, partition_by=["week"])
 
     # models -------------------------------------------------------------------

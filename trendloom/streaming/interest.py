@@ -8,7 +8,7 @@ Both read raw interest deliveries as a file stream with the declared schema.
   key whenever they arrive; exact repeats collapse.
 * ``stream_weekly_health`` keeps per (week, term, region) row and null-score
   counts; per-week volume, distinct terms, distinct regions and missing
-  scores are derived from that state, so late rows update their own week.
+  scores are derived from them, so late rows update their own week.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendloom.sources.schemas import TERM_INTEREST
-from trendloom.streaming.keyed import current_state, run_keyed_stream, snapshot_if_due
+from trendloom.streaming.keyed import KeyedTable
 
 KEY = ["term", "dma_name", "week"]
 
@@ -42,11 +42,11 @@ def read_deliveries(spark: SparkSession, source: str, max_files_per_trigger: int
     )
 
 
-def _refresh(spark, source, state_root, aggs, schema, snapshot_every) -> DataFrame:
-    changes, snapshots = f"{state_root}/changes", f"{state_root}/snapshots"
-    run_keyed_stream(read_deliveries(spark, source), KEY, aggs, changes, f"{state_root}/checkpoint")
-    snapshot_if_due(spark, changes, snapshots, KEY, schema, every=snapshot_every)
-    return current_state(spark, changes, KEY, schema, snapshots)
+def _refresh(spark, source, state_root, aggregates, merges, schema, snapshot_every) -> DataFrame:
+    table = KeyedTable(spark, state_root, KEY, aggregates, merges, schema)
+    table.update(read_deliveries(spark, source))
+    table.snapshot_if_due(snapshot_every)
+    return table.current()
 
 
 def stream_upsert(spark: SparkSession, source: str, state_root: str, snapshot_every: int = 20) -> DataFrame:
@@ -57,7 +57,7 @@ def stream_upsert(spark: SparkSession, source: str, state_root: str, snapshot_ev
         [T.StructField(c, TERM_INTEREST[c].dataType) for c in KEY]
         + [T.StructField("latest", T.StructType([TERM_INTEREST[c] for c in ("loaded_at", "score", "rank", "dma_id")]))]
     )
-    current = _refresh(spark, source, state_root, [latest], schema, snapshot_every)
+    current = _refresh(spark, source, state_root, [latest], {"latest": F.max}, schema, snapshot_every)
     return current.select(
         "dma_name",
         "term",
@@ -81,7 +81,7 @@ def stream_weekly_health(
         [T.StructField(c, TERM_INTEREST[c].dataType) for c in KEY]
         + [T.StructField("rows", T.LongType()), T.StructField("missing", T.LongType())]
     )
-    cells = _refresh(spark, source, state_root, counts, schema, snapshot_every)
+    cells = _refresh(spark, source, state_root, counts, {"rows": F.sum, "missing": F.sum}, schema, snapshot_every)
     return cells.groupBy("week").agg(
         F.sum("rows").cast("bigint").alias("total_records"),
         F.count_distinct("term").alias("unique_terms"),

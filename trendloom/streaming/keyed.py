@@ -1,149 +1,109 @@
-"""Keyed streaming state with an idempotent, replayable change log.
-
-A streaming aggregation keeps one state row per key and, in ``update`` mode,
-emits the keys each micro-batch changed. ``foreachBatch`` writes those rows to
-``<changes>/batch_id=<id>`` with overwrite, so a batch replayed after a
-failure rewrites the same folder instead of duplicating it; the query's
-checkpoint records which batches are committed. Reading the current state is
-one aggregate: per key, the row of the greatest batch id.
-
-So that reads do not grow with the whole history of batches, the current
-state is written as a snapshot once enough batches have accumulated since the
-last one: ``<snapshots>/upto=<id>`` holds the state after batch ``id``, and
-an appended row in ``<snapshots>/_committed`` marks it complete. A read then
-combines the newest committed snapshot with only the later batches, whose
-folders are pruned by the ``batch_id`` filter. Nothing is ever deleted.
-
-No watermark is set: late rows update their key whenever they arrive, and no
-state is dropped for lateness.
+"""Keyed aggregates kept current from a stream, without streaming state.
+
+The aggregates are ones that can be merged, such as counts and maxima. Each
+micro-batch is aggregated per key inside ``foreachBatch`` and written to a
+folder named by its batch id, with overwrite, so a batch replayed after a
+failure rewrites its folder instead of counting twice; the query's checkpoint
+records which batches are committed. Nothing is held in executor memory
+between batches, and late rows count whenever they arrive. Reading merges the
+folders per key.
+
+So that reads do not grow with the history, the merged table is written as a
+snapshot once enough batches have accumulated, and a row in
+``<snapshots>/_committed`` marks it complete. Batches are filed under the
+snapshot they follow, ``<changes>/after=<snapshot>/batch_id=<id>``, so only
+the folders of batches since the newest snapshot are ever listed or read.
+Nothing is deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def run_keyed_stream(
-    stream: DataFrame,
-    keys: Sequence[str],
-    aggs: Sequence[Column],
-    changes_path: str,
-    checkpoint_path: str,
-    query_name: str | None = None,
-) -> None:
-    """Aggregate ``stream`` per key and record every changed key per micro-batch.
-
-    Processes everything available now and returns when done; calling it
-    again later resumes from the checkpoint with no loss or double counting.
-    """
-    state = stream.groupBy(*keys).agg(*aggs)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{changes_path}/batch_id={batch_id}"
-        )
-
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer.start().awaitTermination()
-
-
 COMMITTED = T.StructType([T.StructField("upto", T.LongType())])
+NO_SNAPSHOT = -1
 
 
-def _latest_snapshot(spark: SparkSession, snapshots_path: str | None) -> int | None:
-    if snapshots_path is None:
-        return None
-    try:
-        row = spark.read.schema(COMMITTED).parquet(f"{snapshots_path}/_committed").agg(F.max("upto")).first()
-    except AnalysisException:
-        return None
-    return None if row is None else row[0]
-
-
-def _batch_ids(changes: DataFrame) -> list[int]:
-    """Committed batch ids, read from the change log's folder names."""
-    ids = set()
-    for path in changes.inputFiles():
-        for part in path.split("/"):
-            if part.startswith("batch_id="):
-                ids.add(int(part.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def _state(
-    spark: SparkSession,
-    changes: DataFrame,
-    keys: Sequence[str],
-    schema: T.StructType,
-    snapshots_path: str | None,
-    upto: int | None,
-    through: int | None = None,
-) -> DataFrame:
-    """Latest row per key from snapshot ``upto`` and the batches after it, up to ``through``."""
-    values = [c for c in schema.names if c not in keys]
-    rows = changes.select(*schema.names, "batch_id")
-    if through is not None:
-        rows = rows.where(F.col("batch_id") <= through)
-    if upto is not None:
-        base = spark.read.schema(schema).parquet(f"{snapshots_path}/upto={upto}")
-        rows = base.withColumn("batch_id", F.lit(upto).cast("bigint")).unionByName(
-            rows.where(F.col("batch_id") > upto)
-        )
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return rows.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*")
-
-
-def current_state(
-    spark: SparkSession,
-    changes_path: str,
-    keys: Sequence[str],
-    schema: T.StructType,
-    snapshots_path: str | None = None,
-) -> DataFrame:
-    """Latest row per key: the newest committed snapshot, updated by every later batch."""
-    try:
-        changes = spark.read.parquet(changes_path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return _state(spark, changes, keys, schema, snapshots_path, _latest_snapshot(spark, snapshots_path))
-
-
-def snapshot_if_due(
-    spark: SparkSession,
-    changes_path: str,
-    snapshots_path: str,
-    keys: Sequence[str],
-    schema: T.StructType,
-    every: int = 20,
-) -> int | None:
-    """Write a snapshot once ``every`` batches have accumulated since the last one.
-
-    The snapshot holds the state through the newest batch seen, written
-    first and then marked committed, so a failed write is never read.
-    Returns the batch id it covers, or None when none was due.
+@dataclass(frozen=True)
+class KeyedTable:
+    """Where and how the aggregates of one stream are kept.
+
+    ``aggregates`` summarise raw rows per key; ``merges`` names, for each of
+    them, the function that combines two partial results (``F.sum`` for a
+    count, ``F.max`` for a maximum). ``schema`` holds the keys and aggregates.
     """
-    try:
-        changes = spark.read.parquet(changes_path)
-    except AnalysisException:
-        return None
-    upto = _latest_snapshot(spark, snapshots_path)
-    newer = [b for b in _batch_ids(changes) if upto is None or b > upto]
-    if len(newer) < every:
-        return None
-    target = newer[-1]
-    state = _state(spark, changes, keys, schema, snapshots_path, upto, through=target)
-    state.write.mode("overwrite").parquet(f"{snapshots_path}/upto={target}")
-    spark.createDataFrame([(target,)], COMMITTED).write.mode("append").parquet(f"{snapshots_path}/_committed")
-    return target
+
+    spark: SparkSession
+    root: str
+    keys: Sequence[str]
+    aggregates: Sequence[Column]
+    merges: Mapping[str, Callable[[str], Column]]
+    schema: T.StructType
+
+    def _snapshot(self) -> int:
+        """The last batch id that the newest committed snapshot covers."""
+        try:
+            committed = self.spark.read.schema(COMMITTED).parquet(f"{self.root}/snapshots/_committed")
+        except AnalysisException:
+            return NO_SNAPSHOT
+        return committed.agg(F.coalesce(F.max("upto"), F.lit(NO_SNAPSHOT))).first()[0]
+
+    def _changes(self, snapshot: int) -> DataFrame | None:
+        """Aggregates of the batches since ``snapshot``, None if there was no batch."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/changes/after={snapshot}")
+        except AnalysisException:
+            return None
+
+    def _merged(self, snapshot: int) -> DataFrame:
+        parts = self.spark.createDataFrame([], self.schema)
+        if snapshot != NO_SNAPSHOT:
+            parts = self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/upto={snapshot}")
+        changes = self._changes(snapshot)
+        if changes is not None:
+            parts = parts.unionByName(changes.select(*self.schema.names))
+        return parts.groupBy(*self.keys).agg(*[merge(name).alias(name) for name, merge in self.merges.items()])
+
+    def current(self) -> DataFrame:
+        """One row per key: the newest snapshot merged with every later batch."""
+        return self._merged(self._snapshot())
+
+    def update(self, stream: DataFrame) -> None:
+        """Add everything that ``stream`` has available now, then return.
+
+        Calling it again resumes from the checkpoint with no loss or double
+        counting.
+        """
+        changes = f"{self.root}/changes/after={self._snapshot()}"
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            summary = batch.groupBy(*self.keys).agg(*self.aggregates)
+            summary.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+
+        writer = stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
+        writer.foreachBatch(sink).trigger(availableNow=True).start().awaitTermination()
+
+    def snapshot_if_due(self, every: int) -> int | None:
+        """Write a snapshot once ``every`` batches have followed the last one.
+
+        To be called after ``update`` has returned, when all written batches
+        are committed. Returns the last batch id covered, None if none was due.
+        """
+        snapshot = self._snapshot()
+        changes = self._changes(snapshot)
+        if changes is None:
+            return None
+        # Batch ids are successive, and those of the folders are known without reading rows.
+        last = max(int(path.split("batch_id=")[1].split("/")[0]) for path in changes.inputFiles())
+        if last - snapshot < every:
+            return None
+        self._merged(snapshot).write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={last}")
+        done = self.spark.createDataFrame([(last,)], COMMITTED)
+        done.write.mode("append").parquet(f"{self.root}/snapshots/_committed")
+        return last
