@@ -2,10 +2,10 @@
 
 Operators never depend on session settings for their results. The only
 setting read here is where shared, cluster-visible scratch data may live:
-``spark.checkpoint.dir``. When a session has none (a local test session, for
-example), a folder under the session's warehouse directory is used and set as
-the checkpoint directory, so checkpoints and job outputs never land in a
-machine-local temporary folder of one executor.
+``spark.checkpoint.dir``. When a local session has none, a folder under its
+warehouse directory is used and set as the checkpoint directory. On a cluster
+the setting is required, so that checkpoints and job outputs never land in a
+folder that only one machine sees.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     fallback = f"{warehouse.rstrip('/')}/_trendloom_checkpoints"
     sc.setCheckpointDir(fallback)
