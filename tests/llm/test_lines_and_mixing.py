@@ -36,6 +36,14 @@ def test_lines_of_many_documents_go(spark):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_very_common_and_merely_frequent_lines_both_go(spark):
+    """One line is in every document, another in ten of them, among enough lines that the two are matched apart."""
+    texts = ["\n".join(["Everywhere", *[f"own {i} {k}" for k in range(10)], f"shared by ten {i // 10}"]) for i in range(1100)]
+    got = drop_frequent_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r.n_lines, r.n_dropped) for r in got.collect()} == {(12, 2)}
+    assert {r.kept_text for r in got.collect()} == {"\n".join(t.split("\n")[1:-1]) for t in texts}
+
+
 def test_lines_of_an_empty_table(spark):
     assert drop_frequent_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

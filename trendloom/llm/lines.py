@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from trendloom.llm.tables import ASCII_SPACE, ascii_lower, digest, saved
 
+#: A key with this share of all lines is matched by broadcast, so that its lines never
+#: meet in one task. At most 1 / HOT_SHARE keys can have it.
+HOT_SHARE = 0.001
+
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
@@ -37,10 +41,17 @@ def drop_frequent_lines(docs: DataFrame, min_documents: int = 10, min_chars: int
         docs.select(document.alias("_document"), F.posexplode(hashed).alias("_position", "_key")).where("_key is not null"),
         "line-keys",
     )
-    frequent = (
-        lines.select("_key", "_document").distinct().groupBy("_key").count().where(F.col("count") >= min_documents).select("_key")
+    heavy = lines.count() * HOT_SHARE
+    counted = (
+        lines.groupBy("_key", "_document")
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .groupBy("_key")
+        .agg((F.count(F.lit(1)) >= min_documents).alias("frequent"), (F.sum("lines") >= heavy).alias("hot"))
     )
-    dropped = lines.join(frequent, "_key", "left_semi").groupBy("_document").agg(F.collect_set("_position").alias("_dropped"))
+    keys = saved(counted.where("frequent or hot"), "frequent-keys")
+    hot = lines.join(F.broadcast(keys.where("hot and frequent")), "_key", "left_semi")
+    others = lines.join(F.broadcast(keys.where("hot")), "_key", "left_anti").join(keys.where("not hot"), "_key", "left_semi")
+    dropped = hot.union(others).groupBy("_document").agg(F.collect_set("_position").alias("_dropped"))
     split = docs.withColumns({"_document": document, "_lines": _lines(F.col("text"))}).drop("text")
     joined = split.join(dropped, "_document", "left")
     all_positions = F.sequence(F.lit(0), F.size("_lines") - 1)
