@@ -133,6 +133,34 @@ def test_ensure_forecaster_trains_once(spark, scratch_dir):
     assert store._manifest().where(F.col("kind") == "model").count() == versions
 
 
+def test_ensure_forecaster_falls_back_to_the_watchlist(spark, scratch_dir):
+    rows = [("X", term, date(2021, 1, 3) + timedelta(weeks=i), 1, 20 + (i * 7) % 13, 1, None) for term in "ab" for i in range(60)]
+    from trendloom.operators.prepare import prepare_panel
+
+    raw = spark.createDataFrame(rows, TERM_INTEREST).select("dma_name", "term", "week", "rank", "score")
+    panel = prepare_panel(raw, since="2000-01-01")
+    watchlist = spark.createDataFrame([("b",), ("never searched",)], "term string")
+
+    def broken(_):
+        raise ValueError("made-up failure for the test")
+
+    got = J.ensure_forecaster(spark, panel, scratch_dir, watchlist=watchlist, train=broken).collect()
+    assert [tuple(r) for r in got] == [("forecast_model", "b")]
+    assert not Store(spark, scratch_dir).model_exists(J.PRODUCTION_MODEL)
+    with pytest.raises(ValueError):
+        J.ensure_forecaster(spark, panel, scratch_dir, train=broken)
+    # The next call that can train builds the production model.
+    assert {r.term for r in J.ensure_forecaster(spark, panel, scratch_dir, watchlist=watchlist).collect()} == {"a", "b"}
+
+
+def test_ensure_forecaster_of_an_empty_panel_is_an_empty_model(spark, scratch_dir):
+    from trendloom.operators.prepare import prepare_panel
+
+    raw = spark.createDataFrame([], TERM_INTEREST).select("dma_name", "term", "week", "rank", "score")
+    assert J.ensure_forecaster(spark, prepare_panel(raw), scratch_dir).count() == 0
+    assert Store(spark, scratch_dir).model_exists(J.PRODUCTION_MODEL)
+
+
 def test_failed_panel_build_leaves_the_previous_panel_readable(spark, scratch_dir):
     from trendloom.operators.prepare import prepare_panel
     from trendloom.sources.tables import read_raw

@@ -9,6 +9,7 @@ versions in the store, so a rerun after a stop never duplicates rows.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -26,12 +27,16 @@ from trendloom.sources.schemas import PANEL, PIPELINE_LOG, RETRAINING_LOG
 from trendloom.sources.store import Store
 from trendloom.sources.tables import read_raw
 
+logger = logging.getLogger(__name__)
+
 PANEL_TABLE = "preprocessed_terms"
 ANOMALY_TABLE = "anomaly_detection_results"
 PIPELINE_LOG_NAME = "pipeline_execution_log"
 RETRAIN_LOG_NAME = "model_retraining_log"
 PRODUCTION_MODEL = "production_forecast_model"
 SIMPLE_MODEL = "simple_forecast_model"
+FALLBACK_MODEL = "forecast_model"
+FALLBACK_HORIZON = 8
 ENTRY_COLUMNS = ["pipeline_name", "step_name", "start_time", "end_time", "status", "message", "seq"]
 
 
@@ -85,15 +90,17 @@ def train_simple(panel: DataFrame, horizon: int = 12) -> DataFrame:
     return FC.fit_models(series, [cfg], id_cols=())
 
 
-def save_fitted(store: Store, name: str, model: DataFrame) -> None:
+def save_fitted(store: Store, name: str, model: DataFrame, allow_empty: bool = False) -> None:
     """Store a model, unless none of its series could be fitted.
 
     A failed fit is a row with its error text. If there are only such rows,
-    their messages are raised and an earlier model of that name stays.
+    their messages are raised and an earlier model of that name stays. A model
+    without any series counts as failed too, unless ``allow_empty``.
     """
     model = model.persist()
     try:
-        if model.where("status = 'SUCCESS'").isEmpty():
+        empty = allow_empty and model.isEmpty()
+        if not empty and model.where("status = 'SUCCESS'").isEmpty():
             messages = [m for (m,) in model.select("message").distinct().orderBy("message").limit(5).collect()]
             raise RuntimeError(f"no series of {name} could be fitted: {'; '.join(map(str, messages)) or 'no series'}")
         store.save_model(name, model)
@@ -200,12 +207,30 @@ def close_retraining(
 
 
 def ensure_forecaster(
-    spark: SparkSession, panel: DataFrame, store_root: str, name: str = PRODUCTION_MODEL
+    spark: SparkSession,
+    panel: DataFrame,
+    store_root: str,
+    name: str = PRODUCTION_MODEL,
+    watchlist: DataFrame | None = None,
+    train: Callable[[DataFrame], DataFrame] = train_production,
 ) -> DataFrame:
-    """Train the production forecaster only if the store has none; list its terms."""
+    """Train the production forecaster only if the store has none; list its terms.
+
+    An empty panel gives an empty model. If training fails, a model of the
+    terms in ``watchlist`` with a shorter horizon is stored under a name of its
+    own and listed instead, so the next call tries the production model again.
+    Without a watchlist the error is raised.
+    """
     store = Store(spark, store_root)
     if not store.model_exists(name):
-        save_fitted(store, name, train_production(panel))
+        try:
+            save_fitted(store, name, train(panel), allow_empty=True)
+        except Exception:
+            if watchlist is None:
+                raise
+            logger.exception("could not train %s; training %s on the watchlist", name, FALLBACK_MODEL)
+            name = FALLBACK_MODEL
+            save_fitted(store, name, FC.fit_forecaster(panel, name, terms=watchlist, horizon=FALLBACK_HORIZON))
     return store.load_model(name).select("model_name", "term")
 
 

@@ -18,7 +18,7 @@ from trendloom.operators import monitoring as M
 from trendloom.operators import trends as W
 from trendloom.plans.defaults import AS_OF, SINCE
 from trendloom.plans.forecasting import drift_forecast_of
-from trendloom.plans.queries import panel
+from trendloom.plans.queries import panel, watchlist
 from trendloom.session import fresh_store_root
 from trendloom.sources.schemas import PANEL
 from trendloom.sources.store import Store
@@ -40,7 +40,8 @@ def retrain_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ensure_production_forecaster(spark: SparkSession, root: str) -> DataFrame:
-    return J.ensure_forecaster(spark, panel(spark, root), fresh_store_root(spark, "production"))
+    store = fresh_store_root(spark, "production")
+    return J.ensure_forecaster(spark, panel(spark, root), store, watchlist=watchlist(spark, root))
 
 
 def ensure_anomaly_table(spark: SparkSession, root: str) -> DataFrame:
