@@ -11,7 +11,9 @@ member is a candidate for the bucket's hub, the member that shares the most
 buckets with others, as an original does among its edited copies. A second star
 per pair of neighbouring bands reaches members that are closer to each other
 than to the hub. So a bucket of n members gives at most 2n candidates.
-Candidates are confirmed on the full shingle sets.
+Candidates are confirmed on the full shingle sets. In a very large group of edited
+copies, one that is barely similar enough to a single other copy, and to no hub,
+can stay apart; finding it for certain would take all pairs of a bucket.
 
 Defined results for odd rows: null texts and texts without words have an empty
 set, are linked with nothing and are kept; rows that repeat an id count as one
