@@ -7,7 +7,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from trendloom.llm.fingerprints import GRAM, WINDOW, compare_with_edits, winnow
+from trendloom.llm.fingerprints import GRAM, WINDOW, compare_with_edits, likeness, winnow
 from trendloom.llm.neardup import near_duplicates
 from trendloom.llm.repeats import cut_repeats
 
@@ -108,3 +108,17 @@ def test_texts_that_share_a_long_run_share_a_fingerprint():
         shared = noise(GRAM + WINDOW - 1)
         a, b = (winnow(noise(draw.randrange(1500, 3000)) + shared + noise(500)) for _ in range(2))
         assert set(a[0].tolist()) & set(b[0].tolist())
+
+
+def test_short_texts_of_unequal_length_are_comparable(spark):
+    draw = random.Random(9)
+    noise = lambda n: "".join(draw.choice("abcdefghijklmnop") for _ in range(n))
+    for n in range(5, 400):
+        text = noise(n)
+        start = text[: n - n // 3]
+        assert likeness(winnow(text)[0], winnow(start)[0]) > 0
+        assert likeness(winnow(text)[0], winnow(start + noise(n // 6))[0]) > 0
+    long, short = noise(229), noise(12)
+    rows = compare_with_edits(spark.createDataFrame([(2, long), (1, short), (0, long[:150])], DOCS)).collect()
+    near = {r.doc_id: (r.near_edited, r.near_next) for r in rows}
+    assert near[2][0] > 0.5 and near[0][1] > 0.5

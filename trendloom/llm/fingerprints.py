@@ -1,9 +1,12 @@
 """Winnowing fingerprints of texts, and how alike neighbouring texts are.
 
-All runs of GRAM characters of a text are hashed (of fewer in short texts). Of every window of successive
+All runs of GRAM characters of a text are hashed. Of every window of successive
 hashes the least one is chosen, the rightmost on ties, and the chosen hashes
 are kept with their positions. Two texts that share a run of at least
-GRAM + WINDOW - 1 characters are sure to share a fingerprint there.
+GRAM + WINDOW - 1 characters are sure to share a fingerprint there. Shorter texts
+have a narrower window, whose choices include those of a wider one. Texts too
+short to keep a run of GRAM characters through an edit have all their runs of
+SHORT_GRAM characters as well, after the others.
 
 Defined results for odd rows: null and empty texts have an empty fingerprint;
 two empty fingerprints are alike (1), an empty one and another are not (0).
@@ -25,17 +28,27 @@ from trendloom.session import ship_package
 
 GRAM = 12
 WINDOW = 64
-#: A short text gets shorter runs and a narrower window, so that it has about this many hashes too.
+#: A short text gets a narrower window, so that it has about this many hashes too.
 HASHES = 16
+#: Texts of fewer than 2 * GRAM characters have runs of this length too.
+SHORT_GRAM = 4
 BLOCK = 1 << 18
 
 
 def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Chosen 32-bit hashes and their positions in code points."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    gram = min(GRAM, max(4, len(codes) // HASHES), len(codes))
-    grams = len(codes) - gram + 1 if gram else 0
-    window = min(grams, max(4, min(WINDOW, grams // HASHES)))
+    grams = max(0, len(codes) - GRAM + 1)
+    hashes, positions = _chosen(codes, GRAM, min(grams, max(4, min(WINDOW, grams // HASHES))))
+    if 0 < len(codes) < 2 * GRAM:
+        more, at = _chosen(codes, min(SHORT_GRAM, len(codes)), 1)
+        hashes, positions = np.concatenate([hashes, more]), np.concatenate([positions, at])
+    return hashes, positions
+
+
+def _chosen(codes: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least hash of each window of runs of ``gram`` characters, and its position."""
+    grams = max(0, len(codes) - gram + 1)
     hashes, positions = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
     for begin in range(0, grams - window + 1 if grams else 0, BLOCK):
         part = codes[begin : begin + BLOCK + window + gram - 2]
