@@ -34,6 +34,19 @@ def test_benchmark_passages_with_small_edits(spark):
     assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == want
 
 
+def test_close_repeats_of_a_short_passage_beside_a_long_one(spark):
+    draw = random.Random(11)
+    short, long = _words(draw, 8), _words(draw, 1500)
+    edited = short[:20] + "#" + short[21:]
+    text = "| ".join([short, short, edited, short, "=" * 40, short])
+    items = spark.createDataFrame([(1, short), (2, long), (3, "=" * 30)], "item_id long, text string")
+    found = find_passages(spark.createDataFrame([(1, text), (2, long)], DOCS), items).collect()
+    want = {(1, 1, m.start(), m.end(), int(m[0] == edited)) for m in re.finditer(f"{re.escape(short)}|{re.escape(edited)}", text)}
+    want |= {(1, 3, text.index("=") + i, text.index("=") + i + 30, 0) for i in range(11)}
+    exact = {tuple(r) for r in found if r.item_id != 3 or r.edits == 0}
+    assert exact == want | {(2, 2, 0, len(long), 0)}
+
+
 def test_passages_of_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, "some text of a document")], DOCS), spark.createDataFrame([], "item_id long, text string")
     assert find_passages(docs, none).count() == 0

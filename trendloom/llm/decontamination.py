@@ -54,7 +54,7 @@ class Items:
         self.length = np.array([len(b) for b in self.bytes], np.int64)
         self.budget = np.minimum((self.length * EDIT_RATE).astype(np.int64), (self.length - GRAM) // GRAM)
         self.needed = self.length - GRAM + 1 - GRAM * self.budget
-        self.band = int(self.budget.max(initial=0)) + 1
+        self.band = self.budget + 1
         grams = [_grams(b) for b in self.bytes]
         sizes = [len(g) for g in grams]
         every = np.concatenate([np.zeros(0, np.uint64), *grams])
@@ -78,9 +78,10 @@ class Items:
         count = self.count[index]
         entry = np.arange(count.sum()) + np.repeat(self.first[index] - np.cumsum(count) + count, count)
         diagonal = np.repeat(place, count) - self.at[entry]
-        band = diagonal // self.band
-        # Bands are twice as wide as the budget and start at every width, so that each hit lies in two.
-        hits = np.stack([np.tile(np.repeat(text, count), 2), np.tile(self.item[entry], 2), np.concatenate([band, band - 1])])
+        item = self.item[entry]
+        band = diagonal // self.band[item]
+        # Bands are twice as wide as the item's budget and start at every width, so that each hit lies in two.
+        hits = np.stack([np.tile(np.repeat(text, count), 2), np.tile(item, 2), np.concatenate([band, band - 1])])
         order = np.lexsort(hits[::-1])
         hits = hits[:, order]
         new = np.ones(hits.shape[1], bool)
@@ -88,18 +89,23 @@ class Items:
         start = np.flatnonzero(new)
         shared = np.diff(np.append(start, hits.shape[1]))
         found = hits[:, start[shared >= self.needed[hits[1, start]]]]
-        found[2] *= self.band
+        found[2] *= self.band[found[1]]
         return found.T
 
 
-def align(item: np.ndarray, region: np.ndarray) -> tuple[int, int, int]:
-    """Fewest edits between ``item`` and any part of ``region``, with that part's start and end."""
-    exact = region.tobytes().find(item.tobytes())
-    if exact >= 0:
-        return 0, exact, exact + len(item)
+def align(item: np.ndarray, region: np.ndarray) -> list[tuple[int, int, int]]:
+    """Fewest edits between ``item`` and any part of ``region``, with that part's start and end.
+
+    All parts that equal the item are returned, also where they overlap.
+    """
+    text, wanted, exact, at = region.tobytes(), item.tobytes(), [], -1
+    while (at := text.find(wanted, at + 1)) >= 0:
+        exact.append((0, at, at + len(item)))
+    if exact:
+        return exact
     end, edits = _best_end(item, region)
     back, _ = _best_end(item[::-1], region[:end][::-1], anchored=True)
-    return edits, end - back, end
+    return [(edits, end - back, end)]
 
 
 def _best_end(item: np.ndarray, region: np.ndarray, anchored: bool = False) -> tuple[int, int]:
@@ -122,12 +128,13 @@ def _search(items: Items):
             for first, data, offsets in textbytes.slices(batch.column("text")):
                 data = textbytes.LOWER[data]
                 for text, item, diagonal in items.candidates(data, offsets):
-                    begin = max(offsets[text], diagonal - items.band)
-                    region = data[begin : min(offsets[text + 1], diagonal + items.length[item] + 3 * items.band)]
-                    edits, start, end = align(items.bytes[item], region)
-                    if edits <= items.budget[item]:
-                        at = int(begin - offsets[text])
-                        rows.add((first + int(text), items.ids[item], at + start, at + end, edits))
+                    band = items.band[item]
+                    begin = max(offsets[text], diagonal - band)
+                    region = data[begin : min(offsets[text + 1], diagonal + items.length[item] + 3 * band)]
+                    at = int(begin - offsets[text])
+                    for edits, start, end in align(items.bytes[item], region):
+                        if edits <= items.budget[item]:
+                            rows.add((first + int(text), items.ids[item], at + start, at + end, edits))
             rows = sorted(rows)
             columns = [[ids[r[0]].as_py() for r in rows], *([r[k] for r in rows] for k in range(1, 5))]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
