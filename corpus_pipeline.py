@@ -17,7 +17,7 @@ from trendloom.llm import quality
 from trendloom.llm.decontamination import find_passages
 from trendloom.llm.lines import drop_frequent_lines
 from trendloom.llm.mixing import mix_documents
-from trendloom.llm.neardup import near_duplicates
+from trendloom.llm.neardup import without_near_duplicates
 from trendloom.llm.reports import GOOD_SCORE, quality_model
 from trendloom.llm.tables import saved
 
@@ -42,9 +42,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of nearly equal documents, keep the one with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=5, percent=80)
-    extra = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return without_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

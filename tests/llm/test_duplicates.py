@@ -8,7 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 from trendloom.llm.fingerprints import GRAM, WINDOW, compare_with_edits, likeness, winnow
-from trendloom.llm.neardup import near_duplicates
+from trendloom.llm.neardup import near_duplicates, without_near_duplicates
 from trendloom.llm.repeats import cut_repeats
 
 DOCS = "doc_id long, text string"
@@ -50,6 +50,20 @@ def test_groups_of_odd_rows(spark):
     assert len(got) == 4 and all(r.kept for r in got)
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    draw = random.Random(10)
+    a, b, c, d = (" ".join(f"w{draw.randrange(5000)}" for _ in range(100)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (2, b + " end"), (3, a + " end"), (None, c), (None, c), (None, c + " end"), (None, d), (4, d), (5, None), (5, "")]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], DOCS + ", row string")
+    left = without_near_duplicates(docs)
+    assert left.columns == docs.columns
+    got = left.collect()
+    assert Counter((r.text or "").removesuffix(" end") for r in got) == {a: 1, b: 1, c: 1, d: 1, "": 2}
+    assert {r.doc_id for r in got if r.text in (a, b, d)} == {1, 4}
+    groups = {(r.doc_id, r.component_id) for r in near_duplicates(docs).collect()}
+    assert groups == {(1, 1), (2, 1), (3, 1), (None, None), (None, 4), (4, 4), (5, 5)}
+
+
 def _without_repeats(texts: list[bytes], length: int) -> list[tuple[int, int, bytes]]:
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     out = []

@@ -16,8 +16,9 @@ copies, one that is barely similar enough to a single other copy, and to no hub,
 can stay apart; finding it for certain would take all pairs of a bucket.
 
 Defined results for odd rows: null texts and texts without words have an empty
-set, are linked with nothing and are kept; rows that repeat an id count as one
-document; rows without an id are linked with nothing.
+set, are linked with nothing and are kept. A row is known by its id and text, so
+different texts under one id, or without an id, are documents of their own; rows
+that repeat both count as one document. Rows without an id come after all others.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendloom.llm import textbytes
@@ -66,7 +67,7 @@ def sketches(text: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _sketch_batches(size: int):
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("copy", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,9 +88,10 @@ def _sketch_batches(size: int):
                 lists = pa.ListArray.from_arrays(
                     np.concatenate([[0], np.cumsum(some)]).astype(np.int32), pa.array(keys[counts > 0].ravel().view(np.int64))
                 )
-                yield pa.record_batch([batch.column("doc_id").slice(first, n), pa.array(counts), *map(pa.array, sums), lists], schema=schema)
+                known = [batch.column(name).slice(first, n) for name in ("doc_id", "copy")]
+                yield pa.record_batch([*known, pa.array(counts), *map(pa.array, sums), lists], schema=schema)
 
-    return run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+    return run, "doc_id long, copy long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
 def _set_batches(size: int):
@@ -100,7 +102,7 @@ def _set_batches(size: int):
                 text, hashes = textbytes.shingles(data, offsets, size)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n))]).astype(np.int32)
                 yield pa.record_batch(
-                    [batch.column("doc_id").slice(first, n), pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))],
+                    [batch.column("id").slice(first, n), pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))],
                     names=["id", "shingles"],
                 )
 
@@ -122,45 +124,79 @@ def _stars(classes: DataFrame) -> DataFrame:
     return ranked.join(hubs, "bucket").where("id != hub").select(F.greatest("id", "hub").alias("u"), F.least("id", "hub").alias("v")).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
+def _row() -> Column:
+    """What a row is known by, in the order in which rows are preferred."""
+    doc_id = F.coalesce("doc_id", F.lit(0).cast("long"))
+    return F.struct(F.isnull("doc_id").alias("no_id"), doc_id.alias("doc_id"), F.col("copy").alias("copy"))
 
-    Documents are linked if their shingle sets have at least ``percent`` per
-    cent of their union in common. component_id is the smallest doc_id that can
-    be reached over links, and ``kept`` marks the document that bears it.
-    """
+
+def _texts(docs: DataFrame, *others: Column) -> DataFrame:
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), text, F.xxhash64(text).alias("copy"), *others)
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """One row per document: row, n_shingles and the first row of its group (null without words)."""
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sketched = saved(texts.mapInArrow(*_sketch_batches(shingle_words)), "sketches")
+    texts = _texts(docs)
+    sketched = saved(texts.mapInArrow(*_sketch_batches(shingle_words)).withColumn("row", _row()).drop("doc_id", "copy"), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
+    # Numbered in the order of their first rows.
     classes = saved(
-        sketched.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")),
+        sketched.where("n_shingles > 0")
+        .groupBy(*same)
+        .agg(F.min("row").alias("row"), F.first("bands").alias("bands"))
+        .orderBy("row")
+        .withColumn("id", F.monotonically_increasing_id()),
         "shingle-classes",
     )
-    sizes = classes.select("id", "n_shingles")
+    sizes = classes.select("id", "n_shingles", "row")
     pairs = (
         _stars(classes)
-        .join(sizes.toDF("u", "u_size"), "u")
-        .join(sizes.toDF("v", "v_size"), "v")
+        .join(sizes.toDF("u", "u_size", "u_row"), "u")
+        .join(sizes.toDF("v", "v_size", "v_row"), "v")
         .where(F.least("u_size", "v_size") * 100 >= F.greatest("u_size", "v_size") * percent)
     )
     pairs = saved(pairs, "near-candidates")
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    likely = marked_likely(texts, wanted, "doc_id").where("likely")
-    sets = likely.join(wanted, "doc_id", "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"]).mapInArrow(*_set_batches(shingle_words))
+    ends = F.array(F.struct(F.col("u").alias("id"), F.col("u_row").alias("row")), F.struct(F.col("v").alias("id"), F.col("v_row").alias("row")))
+    wanted = pairs.select(F.inline(ends)).distinct()
+    likely = marked_likely(texts.select(_row().alias("row"), "text"), wanted, "row").where("likely")
+    sets = likely.select("row", "text").dropDuplicates(["row"]).join(wanted, "row").select("id", "text").mapInArrow(*_set_batches(shingle_words))
     sets = saved(sets, "shingle-sets")
     common = F.size(F.array_intersect("u_set", "v_set"))
     links = (
         pairs.join(sets.toDF("u", "u_set"), "u")
         .join(sets.toDF("v", "v_set"), "v")
         .where(common * 100 >= (F.col("u_size") + F.col("v_size") - common) * percent)
-        .select("u", "v")
+        .select(F.col("u_row").alias("u"), F.col("v_row").alias("v"))
     )
-    reached = components(links).toDF("id", "component_id")
-    labelled = classes.join(reached, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id"))
+    reached = components(links).toDF("row", "first")
+    labelled = classes.join(reached, "row", "left").select(*same, F.coalesce("first", "row").alias("first"))
+    return sketched.drop("bands").join(labelled, same, "left").select("row", "n_shingles", "first")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id and kept.
+
+    Documents are linked if their shingle sets have at least ``percent`` per
+    cent of their union in common. component_id is the smallest doc_id that can
+    be reached over links, and ``kept`` marks the document that bears it. Groups
+    whose smallest doc_id stands for different texts have the same component_id.
+    """
+    doc_id = lambda row: F.when(~F.col(f"{row}.no_id"), F.col(f"{row}.doc_id"))
     return (
-        sketched.drop("bands")
-        .join(labelled, same, "left")
-        .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
-        .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+        _grouped(docs, shingle_words, percent)
+        .withColumn("first", F.coalesce("first", "row"))
+        .select(doc_id("row").alias("doc_id"), "n_shingles", doc_id("first").alias("component_id"), (F.col("row") == F.col("first")).alias("kept"))
     )
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with a single row of each group of ``near_duplicates``, and all rows without words."""
+    rows = _grouped(docs, shingle_words, percent).where("n_shingles > 0").groupBy("row")
+    counted = rows.agg(F.count(F.lit(1)).alias("times"), F.max(F.col("row") == F.col("first")).alias("kept"))
+    special = saved(counted.where("times > 1 or not kept"), "near-copies")
+    keyed = _texts(docs, F.struct("*").alias("document")).select(_row().alias("row"), "document")
+    repeated = special.where("kept").select("row")
+    one = marked_likely(keyed, repeated, "row").where("likely").select("row", "document").dropDuplicates(["row"])
+    return keyed.join(special, "row", "left_anti").union(one.join(repeated, "row", "left_semi")).select("document.*")
