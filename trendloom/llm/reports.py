@@ -15,8 +15,11 @@ from trendloom.llm.fingerprints import compare_with_edits
 from trendloom.llm.lines import drop_frequent_lines
 from trendloom.llm.mixing import mix_documents
 from trendloom.llm.neardup import near_duplicates
+from trendloom.llm.ranking import rank_documents
 from trendloom.llm.repeats import cut_repeats
 from trendloom.llm.secrets import count_kind, find_secrets, span_list
+from trendloom.llm.warc import read_archives, with_revisits, write_archives
+from trendloom.session import fresh_store_root
 
 
 def _documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -100,3 +103,22 @@ def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of the benchmark in the documents, one row per occurrence."""
     return find_passages(_documents(spark, root, "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, one row per item and rank."""
+    return rank_documents(_documents(spark, root, "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Store all pages as WARC archives and report what the archives hold, one row per page."""
+    path = fresh_store_root(spark, "archives")
+    write_archives(with_revisits(spark.read.parquet(f"{root}/pages.parquet")), path)
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, "^urn:page:(.+)$", 1).try_cast("long")
+
+    read = read_archives(spark, path)
+    return read.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem"
+    )
