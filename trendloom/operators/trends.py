@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendloom.functions.columns import days_before, ladder, ratio
+from trendloom.functions.joins import join_lookup
 
 # Growth category of a growth rate (strict comparisons, tested in order).
 GROWTH_CATEGORIES = [(0.5, "RAPID_GROWTH"), (0.2, "MODERATE_GROWTH"), (0, "SLOW_GROWTH")]
@@ -104,7 +105,12 @@ def run_baselines(panel: DataFrame, as_of: str | date, days: int = 56, rows: int
     recent = panel.where(F.col("week") >= days_before(as_of, days))
     runs = recent.groupBy("term", "dma_name", "week", "score").agg(F.count(F.lit(1)).alias("c"))
     before = F.collect_list(F.struct("score", "c")).over(_series_order().rowsBetween(-rows, -1))
-    runs = runs.withColumn("before", before)
+    runs = with_copy_baselines(runs.withColumn("before", before), rows)
+    return runs.select("term", "dma_name", "week", "score", "c", "heads", "bulk")
+
+
+def with_copy_baselines(runs: DataFrame, rows: int = 4) -> DataFrame:
+    """Add ``heads`` and ``bulk`` to runs that hold the runs ``before`` them, oldest first."""
     tail = f"flatten(transform(before, x -> array_repeat(x.score, CAST(least(x.c, {rows}) AS INT))))"
     runs = runs.withColumn("tail", F.expr(f"slice({tail}, greatest(size({tail}) - {rows - 1}, 1), {rows})"))
     heads = []
@@ -112,15 +118,13 @@ def run_baselines(panel: DataFrame, as_of: str | date, days: int = 56, rows: int
         keep = rows - j
         window = f"concat(slice(tail, greatest(size(tail) - {keep - 1}, 1), {keep}), array_repeat(score, {j}))"
         heads.append(F.when(F.col("c") > j, F.expr(_mean_of(window))))
-    return runs.select(
-        "term",
-        "dma_name",
-        "week",
-        "score",
-        "c",
-        F.array(*heads).alias("heads"),
-        F.when(F.col("c") > rows, F.col("score").cast("double")).alias("bulk"),
-    )
+    bulk = F.when(F.col("c") > rows, F.col("score").cast("double"))
+    return runs.withColumns({"heads": F.array(*heads), "bulk": bulk}).drop("tail")
+
+
+def best_baseline(rows: int = 4) -> Column:
+    """The greatest baseline among the copies of a run."""
+    return F.greatest(*[F.col("heads")[j] for j in range(rows)], F.col("bulk"))
 
 
 def trending_terms(
@@ -137,11 +141,10 @@ def trending_terms(
     maxima over the recent rows, so a past spike counts as growth.
     """
     runs = run_baselines(panel, as_of, days)
-    best_of_run = F.greatest(*[F.col("heads")[j] for j in range(4)], F.col("bulk"))
     per_pair = runs.groupBy("term", "dma_name").agg(
         F.max("week").alias("latest_week"),
         F.max("score").alias("latest_score"),
-        F.max(best_of_run).alias("previous_avg_score"),
+        F.max(best_baseline()).alias("previous_avg_score"),
     )
     rated = per_pair.withColumn(
         "growth_rate",
@@ -183,3 +186,49 @@ def trending_terms_last(
         ratio(F.col("latest_score") - F.col("previous_avg_score"), F.col("previous_avg_score")),
     )
     return _keep_growing(rated, min_previous, min_latest, min_growth)
+
+
+def trend_alert_history(
+    panel: DataFrame,
+    days: int = 56,
+    judged_days: int = 28,
+    rows: int = 4,
+    min_previous: float = 10,
+    min_latest: float = 20,
+    min_growth: float = 0.2,
+) -> DataFrame:
+    """``trending_terms`` for every past week, and how often the growth it flagged lasted.
+
+    One row per week with alerts: ``alerts``; ``judged``, those whose series has
+    a score in the ``judged_days`` after; ``lasted``, those whose mean score
+    there stays above the baseline they beat; and ``lasting_share``.
+
+    All weeks are replayed in one pass. A row counts for the weeks up to
+    ``days`` after it and judges the alerts of up to ``judged_days`` before it.
+    Rows before the window of a week are left out of the baselines of that week.
+    Everything about a series follows from one shuffle by series, and copies of
+    a row are counted, not repeated. Weeks are seven days apart.
+    """
+    runs = panel.groupBy("term", "dma_name", "week", "score").agg(F.count(F.lit(1)).alias("c"))
+    before = F.collect_list(F.struct("week", "score", "c")).over(_series_order().rowsBetween(-rows, -1))
+    steps = F.sequence(F.lit(-(judged_days // 7)), F.lit(days // 7))
+    seen = runs.withColumn("before", before).withColumn("step", F.explode(steps))
+    seen = seen.withColumn("as_of", F.date_add("week", F.col("step") * 7))
+    inside = F.filter("before", lambda run: run["week"] >= F.date_sub(F.col("as_of"), days))
+    seen = with_copy_baselines(seen.withColumn("before", inside), rows)
+    now, later = F.col("step") >= 0, (F.col("step") < 0) & F.col("score").isNotNull()
+    per_pair = seen.groupBy("term", "dma_name", "as_of").agg(
+        F.max(F.when(now, F.col("score"))).alias("latest_score"),
+        F.max(F.when(now, best_baseline(rows))).alias("previous"),
+        F.sum(F.when(later, F.col("score") * F.col("c"))).alias("later_sum"),
+        F.sum(F.when(later, F.col("c"))).alias("later_rows"),
+    )
+    growth = ratio(F.col("latest_score") - F.col("previous"), F.col("previous"))
+    alerts = per_pair.where((F.col("previous") > min_previous) & (F.col("latest_score") > min_latest) & (growth > min_growth))
+    weeks = panel.select(F.col("week").alias("as_of")).distinct()
+    counted = join_lookup(alerts, weeks, "as_of", "left_semi").groupBy("as_of").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        F.count("later_rows").alias("judged"),
+        F.count_if(F.col("later_sum") / F.col("later_rows") > F.col("previous")).alias("lasted"),
+    )
+    return counted.withColumn("lasting_share", ratio(F.col("lasted"), F.col("judged")))

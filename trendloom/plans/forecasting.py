@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trendloom.operators import explore as E
 from trendloom.operators import forecast as FC
 from trendloom.operators import monitoring as M
+from trendloom.operators.backtest import drift_backtest
 from trendloom.operators.prepare import select_terms
 from trendloom.plans.defaults import AS_OF, DRIFT_MODEL, FORECAST_HORIZON, PRODUCTION_MODEL
 from trendloom.plans.queries import panel, watch_terms
@@ -73,6 +74,11 @@ def holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return FC.holdout_accuracy(p, FC.regularize(p), DRIFT_MODEL)
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Errors and interval coverage of the drift forecast replayed from every past week, by horizon."""
+    return drift_backtest(FC.regularize(panel(spark, root)), horizon=FORECAST_HORIZON)
+
+
 def history_with_forecast(spark: SparkSession, root: str) -> DataFrame:
     p = panel(spark, root)
     terms = E.select_model_terms(p, watch_terms(spark, root))

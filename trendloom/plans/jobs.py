@@ -10,19 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.jobs import dashboard as DJ
 from trendloom.jobs import pipelines as J
 from trendloom.operators import anomalies as A
 from trendloom.operators import dashboards as D
-from trendloom.operators import explore as E
+from trendloom.operators import deliveries as I
 from trendloom.operators import monitoring as M
-from trendloom.operators import trends as W
 from trendloom.plans.defaults import AS_OF, SINCE
 from trendloom.plans.forecasting import drift_forecast_of
 from trendloom.plans.queries import panel, watchlist
 from trendloom.session import fresh_store_root
 from trendloom.sources.schemas import PANEL
 from trendloom.sources.store import Store
-from trendloom.sources.tables import table_path
+from trendloom.sources.tables import read_table, read_term_interest, table_path
 
 
 def complete_run(spark: SparkSession, root: str) -> DataFrame:
@@ -60,20 +60,6 @@ def generate_weekly_report(spark: SparkSession, root: str) -> DataFrame:
     return store.read("weekly_reports")
 
 
-def dashboard_views(p: DataFrame, anomalies: DataFrame, forecasts: DataFrame) -> dict:
-    """The eight named dashboard views over a panel, its anomaly table and forecasts."""
-    return {
-        "view_top_terms": lambda: D.view_top_terms(p),
-        "view_recent_trends": lambda: D.view_recent_trends(p, AS_OF),
-        "dashboard_top_terms": lambda: D.dashboard_top_terms(p),
-        "dashboard_forecasts": lambda: D.dashboard_forecasts(forecasts, E.most_frequent_terms(p)),
-        "dashboard_anomalies": lambda: D.dashboard_anomalies(anomalies),
-        "dashboard_dma_analysis": lambda: D.dashboard_dma_analysis(p),
-        "dashboard_summary": lambda: D.dashboard_summary(p, anomalies, AS_OF),
-        "dashboard_trending_terms": lambda: W.trending_terms(p, AS_OF),
-    }
-
-
 def publish_dashboard_views(spark: SparkSession, root: str) -> DataFrame:
     """Store the panel, its anomalies and forecasts, and publish views that read only those."""
     store = Store(spark, fresh_store_root(spark, "views"))
@@ -83,4 +69,19 @@ def publish_dashboard_views(spark: SparkSession, root: str) -> DataFrame:
     anomalies = store.read(J.ANOMALY_TABLE)
     store.replace("forecasts", drift_forecast_of(p).drop("h", "model_name"))
     forecasts = store.read("forecasts")
-    return D.publish_views(spark, dashboard_views(p, anomalies, forecasts)).orderBy(F.col("view_name"))
+    return D.publish_views(spark, DJ.dashboard_views(p, anomalies, forecasts, AS_OF)).orderBy(F.col("view_name"))
+
+
+def refresh_dashboard_store(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh all tables, the model and the views of the dashboard; what each object holds."""
+    store = fresh_store_root(spark, "dashboard")
+    return DJ.refresh_dashboard_store(spark, read_term_interest(spark, root), store, AS_OF, SINCE)
+
+
+def ingest_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Store current and invalid deliveries apart, and report per day what became of every row."""
+    store = Store(spark, fresh_store_root(spark, "intake"))
+    raw = read_table(spark, root, "term_interest")
+    store.replace("quarantined_deliveries", I.invalid_deliveries(raw))
+    store.replace("current_deliveries", I.current_deliveries(raw))
+    return I.delivery_report(raw, store.read("current_deliveries"))

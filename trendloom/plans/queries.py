@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendloom.operators import anomalies as A
+from trendloom.operators import comparisons as C
 from trendloom.operators import dashboards as D
 from trendloom.operators import explore as E
+from trendloom.operators import forecast as FC
 from trendloom.operators import insights as I
 from trendloom.operators import monitoring as M
 from trendloom.operators import prepare as P
@@ -236,3 +238,19 @@ def close_retrain_run(spark: SparkSession, root: str) -> DataFrame:
     return close_retraining(
         store, "simple_retrain_models", CLOSE_END_TIME, "COMPLETED", "Models retrained successfully", log.schema
     )
+
+
+# comparisons across series ------------------------------------------------------
+def trend_alert_history(spark: SparkSession, root: str) -> DataFrame:
+    """Trend alerts of every past week, and how often the growth lasted."""
+    return W.trend_alert_history(panel(spark, root))
+
+
+def leading_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The ten terms that best announce each watchlist term two to four weeks ahead."""
+    return C.leading_terms(FC.regularize(panel(spark, root)), watch_terms(spark, root))
+
+
+def region_similarity(spark: SparkSession, root: str) -> DataFrame:
+    """How alike each two regions are in what they search for."""
+    return C.region_similarity(panel(spark, root))

@@ -574,7 +574,127 @@ SELECT dma_name, rows, terms, rows / all_rows AS row_share, terms / all_terms AS
 FROM per_region CROSS JOIN totals ORDER BY row_share DESC, dma_name"""
 )
 
+_CURRENT = """current AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY term, dma_name, week
+                                 ORDER BY loaded_at DESC, score DESC NULLS LAST, rank DESC) AS place
+    FROM term_interest) WHERE place = 1)"""
+
+INCREMENTAL_PANEL_REFRESH_SQL = f"""
+WITH {_CURRENT},
+stats AS (
+  SELECT term, AVG(score) AS avg_score, STDDEV_SAMP(score) AS score_stddev,
+         MAX(loaded_at) > TIMESTAMP '2026-12-01' AS rebuilt
+  FROM current GROUP BY term HAVING COUNT(*) > 52 AND AVG(score) > 10)
+SELECT dma_name, term, week, rank, score, CAST(week AS TIMESTAMP) AS timestamp, avg_score, score_stddev,
+       CASE WHEN score > 80 THEN 'VERY_HIGH' WHEN score > 60 THEN 'HIGH' WHEN score > 40 THEN 'MEDIUM'
+            WHEN score > 20 THEN 'LOW' ELSE 'VERY_LOW' END AS interest_level,
+       COALESCE(ABS(score - avg_score) > 2 * score_stddev, FALSE) AS is_statistical_outlier, rebuilt
+FROM current JOIN stats USING (term) WHERE week >= DATE '2022-01-01'"""
+
+STREAM_INTEREST_ALERTS_SQL = f"""
+WITH {_CURRENT},
+based AS (
+  SELECT *, AVG(score) OVER (PARTITION BY term, dma_name ORDER BY week ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS baseline
+  FROM current)
+SELECT term, dma_name, week, score, baseline, (score - baseline) / baseline AS growth_rate,
+       CASE WHEN (score - baseline) / baseline > 0.5 THEN 'RAPID_GROWTH' ELSE 'MODERATE_GROWTH' END AS growth_category
+FROM based WHERE baseline > 10 AND score > 20 AND (score - baseline) / baseline > 0.2"""
+
+INGEST_DELIVERIES_SQL = """
+WITH checked AS (
+  SELECT *, NOT COALESCE(
+      regexp_matches(term, '[^\\s\\x0B\\x85\\p{Z}]') AND regexp_matches(dma_name, '[^\\s\\x0B\\x85\\p{Z}]')
+      AND dayofweek(week) = 0 AND rank BETWEEN 1 AND 25 AND COALESCE(score BETWEEN 0 AND 100, TRUE), FALSE) AS invalid
+  FROM term_interest),
+placed AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY invalid, term, dma_name, week, rank, score, dma_id, loaded_at) AS copy,
+         ROW_NUMBER() OVER (PARTITION BY invalid, term, dma_name, week
+                            ORDER BY loaded_at DESC, score DESC NULLS LAST, rank DESC, dma_id DESC) AS place
+  FROM checked)
+SELECT CAST(loaded_at AS DATE) AS delivery_date, COUNT(*) AS deliveries, COUNT(*) FILTER (invalid) AS invalid,
+       COUNT(*) FILTER (NOT invalid AND copy > 1) AS repeated,
+       COUNT(*) FILTER (NOT invalid AND copy = 1) - COUNT(*) FILTER (NOT invalid AND place = 1) AS superseded,
+       COUNT(*) FILTER (NOT invalid AND place = 1) AS current
+FROM placed GROUP BY 1"""
+
+FORECAST_BACKTEST_SQL = _over_series(
+    f""", numbered AS MATERIALIZED (
+  SELECT term, score AS y, interpolated, ROW_NUMBER() OVER (PARTITION BY term ORDER BY timestamp) AS i,
+         score - LAG(score) OVER (PARTITION BY term ORDER BY timestamp) AS d
+  FROM series),
+origins AS MATERIALIZED (
+  SELECT *, FIRST_VALUE(y) OVER so_far AS y_1, VAR_POP(d) OVER so_far AS v FROM numbered
+  WINDOW so_far AS (PARTITION BY term ORDER BY i ROWS UNBOUNDED PRECEDING)),
+judged AS (
+  SELECT h AS horizon, t.y AS actual, o.y + h * (o.y - o.y_1) / (o.i - 1) AS drift, r.y AS repeat,
+         1.959963984540054 * SQRT(h * o.v) + 1e-9 AS margin
+  FROM origins o CROSS JOIN range(1, 13) hs(h)
+  JOIN numbered t ON t.term = o.term AND t.i = o.i + h AND NOT t.interpolated
+  JOIN numbered r ON r.term = o.term AND r.i = o.i + h - 52
+  WHERE o.i >= 52 AND NOT o.interpolated),
+pairs AS (
+  SELECT 'drift_walk' AS model_name, horizon, actual, drift AS f,
+         CASE WHEN ABS(actual - drift) <= margin THEN 1 ELSE 0 END AS inside FROM judged
+  UNION ALL SELECT 'seasonal_repeat', horizon, actual, repeat, NULL FROM judged)
+SELECT model_name, horizon, COUNT(*) AS pairs, {_ERRORS}, AVG(inside) AS interval_coverage
+FROM pairs GROUP BY 1, 2"""
+)
+
+LEADING_TERMS_SQL = _over_series(
+    """, changes AS (
+  SELECT term, timestamp, score - LAG(score) OVER (PARTITION BY term ORDER BY timestamp) AS c FROM series),
+rated AS (
+  SELECT a.term, b.term AS leading_term, k AS lead_weeks, COUNT(*) AS weeks,
+         REGR_SXY(a.c, b.c) / SQRT(REGR_SXX(a.c, b.c) * REGR_SYY(a.c, b.c)) AS correlation
+  FROM changes a CROSS JOIN range(2, 5) ks(k)
+  JOIN changes b ON b.timestamp = a.timestamp - k * INTERVAL 7 DAY AND b.term <> a.term
+  WHERE a.term IN (SELECT term FROM watchlist) AND a.c IS NOT NULL AND b.c IS NOT NULL
+  GROUP BY 1, 2, 3 HAVING COUNT(*) >= 52 AND REGR_SXX(a.c, b.c) > 1e-12 AND REGR_SYY(a.c, b.c) > 1e-12),
+best AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY term, leading_term ORDER BY correlation DESC, lead_weeks) AS r FROM rated)
+SELECT term, leading_term, lead_weeks, correlation, weeks FROM best WHERE r = 1
+QUALIFY ROW_NUMBER() OVER (PARTITION BY term ORDER BY correlation DESC, leading_term) <= 10"""
+)
+
+TREND_ALERT_HISTORY_SQL = _over_panel(
+    """, weeks AS (SELECT DISTINCT week AS as_of FROM panel),
+based AS (
+  SELECT as_of, term, dma_name, score, AVG(score) OVER (
+           PARTITION BY as_of, term, dma_name ORDER BY week, score NULLS FIRST ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS prev
+  FROM weeks JOIN panel ON week BETWEEN as_of - 56 AND as_of),
+alerts AS (
+  SELECT as_of, term, dma_name, MAX(prev) AS previous FROM based GROUP BY ALL
+  HAVING MAX(prev) > 10 AND MAX(score) > 20 AND (MAX(score) - MAX(prev)) / MAX(prev) > 0.2),
+later AS (
+  SELECT a.as_of, a.previous, AVG(p.score) AS mean_score
+  FROM alerts a LEFT JOIN panel p
+    ON p.term = a.term AND p.dma_name = a.dma_name AND p.week BETWEEN a.as_of + 7 AND a.as_of + 28
+  GROUP BY a.as_of, a.term, a.dma_name, a.previous)
+SELECT as_of, COUNT(*) AS alerts, COUNT(mean_score) AS judged, COUNT(*) FILTER (mean_score > previous) AS lasted,
+       COUNT(*) FILTER (mean_score > previous) / NULLIF(COUNT(mean_score), 0) AS lasting_share
+FROM later GROUP BY as_of"""
+)
+
+REGION_SIMILARITY_SQL = _over_panel(
+    """, profile AS (
+  SELECT dma_name, term, AVG(score) AS m FROM panel GROUP BY 1, 2 HAVING AVG(score) IS NOT NULL),
+wide AS (SELECT dma_name, SQRT(SUM(m * m)) AS length FROM profile GROUP BY 1 HAVING COUNT(*) > 5)
+SELECT a.dma_name AS dma_a, b.dma_name AS dma_b, COUNT(*) AS common_terms,
+       SUM(a.m * b.m) / NULLIF(ANY_VALUE(wa.length) * ANY_VALUE(wb.length), 0) AS similarity
+FROM profile a JOIN wide wa ON wa.dma_name = a.dma_name
+JOIN profile b ON b.term = a.term AND b.dma_name > a.dma_name JOIN wide wb ON wb.dma_name = b.dma_name
+GROUP BY 1, 2"""
+)
+
 REFERENCE_SQL = {
+    "incremental_panel_refresh": INCREMENTAL_PANEL_REFRESH_SQL,
+    "stream_interest_alerts": STREAM_INTEREST_ALERTS_SQL,
+    "ingest_deliveries": INGEST_DELIVERIES_SQL,
+    "forecast_backtest": FORECAST_BACKTEST_SQL,
+    "leading_terms": LEADING_TERMS_SQL,
+    "trend_alert_history": TREND_ALERT_HISTORY_SQL,
+    "region_similarity": REGION_SIMILARITY_SQL,
     "prepare_panel": PREPARE_PANEL_SQL,
     "term_stats": TERM_STATS_SQL,
     "term_history": TERM_HISTORY_SQL,

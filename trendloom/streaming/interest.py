@@ -42,31 +42,32 @@ def read_deliveries(spark: SparkSession, source: str, max_files_per_trigger: int
     )
 
 
-def _refresh(spark, source, state_root, aggregates, merges, schema, snapshot_every) -> DataFrame:
-    table = KeyedTable(spark, state_root, KEY, aggregates, merges, schema)
-    table.update(read_deliveries(spark, source))
+def _refresh(table: KeyedTable, source: str, snapshot_every: int) -> DataFrame:
+    table.update(read_deliveries(table.spark, source))
     table.snapshot_if_due(snapshot_every)
     return table.current()
 
 
-def stream_upsert(spark: SparkSession, source: str, state_root: str, snapshot_every: int = 20) -> DataFrame:
-    """Bring the current interest table up to date with ``source``; return it."""
+def interest_table(spark: SparkSession, state_root: str) -> KeyedTable:
+    """The latest delivery of each (term, region, week), kept under ``state_root``."""
     # Struct order is the precedence: newest delivery, then score (null lowest), then rank.
     latest = F.max(F.struct("loaded_at", "score", "rank", "dma_id")).alias("latest")
     schema = T.StructType(
         [T.StructField(c, TERM_INTEREST[c].dataType) for c in KEY]
         + [T.StructField("latest", T.StructType([TERM_INTEREST[c] for c in ("loaded_at", "score", "rank", "dma_id")]))]
     )
-    current = _refresh(spark, source, state_root, [latest], {"latest": F.max}, schema, snapshot_every)
-    return current.select(
-        "dma_name",
-        "term",
-        "week",
-        F.col("latest.rank").alias("rank"),
-        F.col("latest.score").alias("score"),
-        F.col("latest.dma_id").alias("dma_id"),
-        F.col("latest.loaded_at").alias("loaded_at"),
-    )
+    return KeyedTable(spark, state_root, KEY, [latest], {"latest": F.max}, schema)
+
+
+def current_rows(latest: DataFrame) -> DataFrame:
+    """Rows of ``interest_table`` in the form of the raw deliveries."""
+    fields = [F.col(f"latest.{c}").alias(c) for c in ("rank", "score", "dma_id", "loaded_at")]
+    return latest.select("dma_name", "term", "week", *fields)
+
+
+def stream_upsert(spark: SparkSession, source: str, state_root: str, snapshot_every: int = 20) -> DataFrame:
+    """Bring the current interest table up to date with ``source``; return it."""
+    return current_rows(_refresh(interest_table(spark, state_root), source, snapshot_every))
 
 
 def stream_weekly_health(
@@ -81,7 +82,8 @@ def stream_weekly_health(
         [T.StructField(c, TERM_INTEREST[c].dataType) for c in KEY]
         + [T.StructField("rows", T.LongType()), T.StructField("missing", T.LongType())]
     )
-    cells = _refresh(spark, source, state_root, counts, {"rows": F.sum, "missing": F.sum}, schema, snapshot_every)
+    table = KeyedTable(spark, state_root, KEY, counts, {"rows": F.sum, "missing": F.sum}, schema)
+    cells = _refresh(table, source, snapshot_every)
     return cells.groupBy("week").agg(
         F.sum("rows").cast("bigint").alias("total_records"),
         F.count_distinct("term").alias("unique_terms"),

@@ -74,6 +74,16 @@ class KeyedTable:
         """One row per key: the newest snapshot merged with every later batch."""
         return self._merged(self._snapshot())
 
+    def changes_since(self, batch: int) -> DataFrame | None:
+        """What the batches after ``batch`` brought, with their ``batch_id``; None if there were none.
+
+        Covers the batches since the newest snapshot, so it is to be read
+        before ``snapshot_if_due``.
+        """
+        changes = self._changes(self._snapshot())
+        changes = None if changes is None else changes.where(F.col("batch_id") > batch)
+        return None if changes is None or changes.isEmpty() else changes
+
     def update(self, stream: DataFrame) -> None:
         """Add everything that ``stream`` has available now, then return.
 
