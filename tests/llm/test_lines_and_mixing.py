@@ -92,3 +92,15 @@ def test_mix_without_words(spark):
     assert mix_documents(spark.createDataFrame([], schema)).count() == 0
     (row,) = mix_documents(spark.createDataFrame([(1, None, None)], schema)).collect()
     assert (row.size, row.target, row.taken) == (0, 0.0, 0)
+
+
+def test_the_mix_does_not_depend_on_how_rows_are_dealt_to_files(spark, scratch_dir):
+    rows = [(n % 900, "x" if n % 3 else "y", "word " * (n % 40)) for n in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = []
+    for files, split in ((1, "128m"), (8, "4k")):
+        docs.repartition(files, "text").write.parquet(f"{scratch_dir}/{files}")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        taken.append(sorted((r.doc_id, r.size, r.taken) for r in mix_documents(spark.read.parquet(f"{scratch_dir}/{files}")).collect()))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert taken[0] == taken[1]

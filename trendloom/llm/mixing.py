@@ -10,7 +10,9 @@ smaller than its target is passed over again, shuffled anew.
 Defined results for odd rows: a null source is a source of its own and comes
 last; texts that are null or have no words have size 0 and are never taken;
 repeated rows are documents of their own; with no words at all every target is
-0. Ties in the shuffle are broken by row number in the stored input.
+0. The shuffle goes by a hash of a document's id, source and text, so that the mix
+does not depend on how files are dealt to tasks; rows equal in all three are
+interchangeable.
 """
 
 from __future__ import annotations
@@ -20,13 +22,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendloom.llm.tables import count_words, running_total, saved
+from trendloom.llm.tables import count_words, named, running_total, saved
 
 #: Documents, or slots, that are ordered together in one task.
 CHUNK = 4096
 #: The unit interval is cut into so many cells to find a point's source by an equality join.
 CELLS = 1024
 POINT_BITS = 52
+#: Columns that ``mix_documents`` adds.
+ADDED = ("size", "source_size", "target", "taken", "first_slot")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeat: int) -> DataFrame:
@@ -79,7 +83,9 @@ def source_schedule(sources: DataFrame, slots: int) -> DataFrame:
 
 
 def mix_rows(rows: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat: int = 3, block_words: int = 1024) -> DataFrame:
-    """What the mix takes of each row of ``rows`` (row, source, size; a stored table).
+    """What the mix takes of each row of ``rows`` (row, key, source, size; a stored table).
+
+    ``row`` tells rows apart and ``key`` decides their place in the shuffle.
 
     Returns row, source_size, target, taken and first_slot, the place in the
     schedule where the document first occurs (null if it is never taken).
@@ -94,7 +100,7 @@ def mix_rows(rows: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeat:
     shuffled = (
         known.where("size > 0 and amount > 0")
         .withColumn("pass", F.explode(passes))
-        .withColumn("order", F.xxhash64("row", "pass"))
+        .withColumn("order", F.xxhash64("key", "pass"))
         .withColumn("chunk", F.pmod(F.xxhash64("order"), F.ceil(F.col("documents") / CHUNK)))
         .select("row", "source_no", "source_size", "amount", "size", "pass", "order", "chunk")
     )
@@ -126,11 +132,12 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_rep
     Adds size (words of the text), source_size, target, taken and first_slot
     in place of columns of these names.
     """
-    added = ("size", "source_size", "target", "taken", "first_slot")
-    keep = [c for c in docs.columns if c.lower() not in added]
+    keep = [named(c) for c in docs.columns if c.lower() not in ADDED]
     # The other columns travel in a struct, where their names cannot clash.
     carried = F.struct(*keep).alias("_carried")
     size = count_words(F.col("text")).alias("size")
-    stored = saved(docs.select(carried, size, F.monotonically_increasing_id().alias("_row")), "mix-documents")
-    mix = mix_rows(stored.select(F.col("_row").alias("row"), "_carried.source", "size"), weights, max_repeat, block_words)
-    return stored.join(mix, stored["_row"] == mix["row"]).select("_carried.*", *added)
+    key = F.xxhash64("doc_id", "source", "text").alias("_key")
+    stored = saved(docs.select(carried, size, key, F.monotonically_increasing_id().alias("_row")), "mix-documents")
+    rows = stored.select(F.col("_row").alias("row"), F.col("_key").alias("key"), "_carried.source", "size")
+    mix = mix_rows(rows, weights, max_repeat, block_words)
+    return stored.join(mix, stored["_row"] == mix["row"]).select("_carried.*", *ADDED)
