@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from trendloom.llm import quality, toxicity
-from trendloom.llm.decontamination import find_passages
+from trendloom.llm.decontamination import Items, _search, find_passages
 from trendloom.llm.preferences import format_preferences
 from trendloom.llm.secrets import find_secrets, span_list
 
@@ -47,6 +51,42 @@ def test_close_repeats_of_a_short_passage_beside_a_long_one(spark):
     assert exact == want | {(2, 2, 0, len(long), 0)}
 
 
+def _fewest_edits(item: bytes, text: bytes) -> int:
+    """Edits between the item and the part of the text nearest to it, by the full table."""
+    row = [0] * (len(text) + 1)
+    for n, symbol in enumerate(item, 1):
+        above, row = row, [n] + [0] * len(text)
+        for at in range(1, len(row)):
+            row[at] = min(above[at] + 1, row[at - 1] + 1, above[at - 1] + (text[at - 1] != symbol))
+    return min(row)
+
+
+def test_found_texts_are_those_of_a_full_edit_search():
+    draw = random.Random(12)
+    for trial in range(40):
+        alphabet = "ab" if trial % 2 else "abcdefgh "
+        texts = ["".join(draw.choices(alphabet, k=draw.randrange(40, 130))) for _ in range(3)]
+        items = Items([0, 1, 2], texts)
+        for n, item in enumerate(texts):
+            edited = list(item)
+            for _ in range(draw.randrange(items.budget[n] + 3)):
+                at = draw.randrange(len(edited))
+                edited[at : at + 1] = draw.choice([[], ["#"], [edited[at], "b"]])
+            text = "".join(draw.choices(alphabet, k=draw.randrange(60))) * (trial % 3) + "".join(edited) + "ab" * draw.randrange(9)
+            edits = _fewest_edits(item.encode(), text.encode())
+            batch = pa.record_batch([pa.array([7]), pa.array([text])], names=["doc_id", "text"])
+            found = [row for part in _search(items)[0]([batch]) for row in part.to_pylist() if row["item_id"] == n]
+            assert min((row["edits"] for row in found), default=None) == (edits if edits <= items.budget[n] else None)
+
+
+def test_a_text_of_one_repeated_symbol_takes_little_memory():
+    items, text = Items([1], ["-" * 400]), np.full(200_000, ord("-"), np.uint8)
+    tracemalloc.start()
+    found = items.candidates(text, np.array([0, len(text)]))
+    assert tracemalloc.get_traced_memory()[1] < 500 << 20 and len(found) > 9000
+    tracemalloc.stop()
+
+
 def test_passages_of_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, "some text of a document")], DOCS), spark.createDataFrame([], "item_id long, text string")
     assert find_passages(docs, none).count() == 0

@@ -30,6 +30,8 @@ EDIT_RATE = 0.05
 #: Benchmark bytes that are searched for in one pass over the corpus.
 BLOCK_BYTES = 8 << 20
 FILTER_BITS = 22
+#: Shared grams that are counted at once; more are counted in parts.
+SHARED = 1 << 20
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -58,10 +60,17 @@ class Items:
         grams = [_grams(b) for b in self.bytes]
         sizes = [len(g) for g in grams]
         every = np.concatenate([np.zeros(0, np.uint64), *grams])
-        order = np.argsort(every, kind="stable")
-        self.item = np.repeat(np.arange(len(ids)), sizes)[order]
-        self.at = np.concatenate([np.zeros(0, np.int64), *[np.arange(n) for n in sizes]])[order]
-        self.grams, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
+        item = np.repeat(np.arange(len(ids)), sizes)
+        at = np.concatenate([np.zeros(0, np.int64), *[np.arange(n) for n in sizes]])
+        # A gram that repeats in an item counts once for each stretch of positions as long as the band is wide.
+        stretch = at // self.band[item] if len(item) else at
+        order = np.lexsort((at, stretch, item, every))
+        every, item, at, stretch = every[order], item[order], at[order], stretch[order]
+        new = np.ones(len(every) + 1, bool)
+        new[1:-1] = (every[1:] != every[:-1]) | (item[1:] != item[:-1]) | (stretch[1:] != stretch[:-1])
+        first = np.flatnonzero(new)
+        self.item, self.first_at, self.last_at = item[first[:-1]], at[first[:-1]], at[first[1:] - 1]
+        self.grams, self.first, self.count = np.unique(every[first[:-1]], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << FILTER_BITS, bool)
         self.filter[_slot(self.grams)] = True
 
@@ -75,47 +84,75 @@ class Items:
         text = np.searchsorted(offsets, place, "right") - 1
         real = place + GRAM <= offsets[text + 1]
         place, index, text = place[real], index[real], text[real]
+        shared = np.cumsum(self.count[index])
+        cuts = np.searchsorted(shared, np.arange(SHARED, shared[-1] if len(shared) else 0, SHARED))
+        sums = np.zeros((4, 0), np.int64)
+        for part in np.split(np.arange(len(place)), cuts):
+            sums = _added(np.concatenate([sums, self._bands(place[part], index[part], text[part])], axis=1))
+        found = sums[:3, sums[3] >= self.needed[sums[1]]]
+        found[2] *= self.band[found[1]]
+        return found.T
+
+    def _bands(self, place: np.ndarray, index: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Columns (text, item, band, 1) for each band in which a gram of the text meets one of an item."""
         count = self.count[index]
         entry = np.arange(count.sum()) + np.repeat(self.first[index] - np.cumsum(count) + count, count)
-        diagonal = np.repeat(place, count) - self.at[entry]
-        item = self.item[entry]
-        band = diagonal // self.band[item]
+        item, place = self.item[entry], np.repeat(place, count)
+        high, low = ((place - at[entry]) // self.band[item] for at in (self.first_at, self.last_at))
         # Bands are twice as wide as the item's budget and start at every width, so that each hit lies in two.
-        hits = np.stack([np.tile(np.repeat(text, count), 2), np.tile(item, 2), np.concatenate([band, band - 1])])
-        order = np.lexsort(hits[::-1])
-        hits = hits[:, order]
-        new = np.ones(hits.shape[1], bool)
-        new[1:] = (hits[:, 1:] != hits[:, :-1]).any(axis=0)
-        start = np.flatnonzero(new)
-        shared = np.diff(np.append(start, hits.shape[1]))
-        found = hits[:, start[shared >= self.needed[hits[1, start]]]]
-        found[2] *= self.band[found[1]]
-        return found.T
+        hits = np.stack([np.repeat(text, count), item, high, np.ones(len(item), np.int64)])
+        below, lower = hits.copy(), hits[:, low < high].copy()
+        below[2] -= 1
+        lower[2] -= 2
+        return _added(np.concatenate([hits, below, lower], axis=1))
 
 
-def align(item: np.ndarray, region: np.ndarray) -> list[tuple[int, int, int]]:
+def _added(hits: np.ndarray) -> np.ndarray:
+    """Columns equal in all rows but the last become one, with the sum of the last."""
+    hits = hits[:, np.lexsort(hits[2::-1])]
+    new = np.ones(hits.shape[1], bool)
+    new[1:] = (hits[:3, 1:] != hits[:3, :-1]).any(axis=0)
+    start = np.flatnonzero(new)
+    return np.concatenate([hits[:3, start], np.add.reduceat(hits[3:], start, axis=1)]) if len(start) else hits
+
+
+def align(item: np.ndarray, region: np.ndarray, band: int) -> list[tuple[int, int, int]]:
     """Fewest edits between ``item`` and any part of ``region``, with that part's start and end.
 
-    All parts that equal the item are returned, also where they overlap.
+    The item starts within the first 4 * ``band`` bytes and is at most ``band``
+    edits away; only diagonals that this leaves open are computed. All parts
+    that equal the item are returned, also where they overlap.
     """
     text, wanted, exact, at = region.tobytes(), item.tobytes(), [], -1
     while (at := text.find(wanted, at + 1)) >= 0:
         exact.append((0, at, at + len(item)))
     if exact:
         return exact
-    end, edits = _best_end(item, region)
-    back, _ = _best_end(item[::-1], region[:end][::-1], anchored=True)
+    end, edits = _best_end(item, region, 4 * band, band)
+    back, _ = _best_end(item[::-1], region[:end][::-1], band, band, anchored=True)
     return [(edits, end - back, end)]
 
 
-def _best_end(item: np.ndarray, region: np.ndarray, anchored: bool = False) -> tuple[int, int]:
-    columns = np.arange(len(region) + 1)
-    row = columns.copy() if anchored else np.zeros(len(columns), np.int64)
-    for n, symbol in enumerate(item, 1):
-        below = np.minimum(row[1:] + 1, row[:-1] + (region != symbol))
-        row = np.minimum.accumulate(np.concatenate([[n], below]) - columns) + columns
-    end = int(np.argmin(row))
-    return end, int(row[end])
+#: More edits than any item allows; also what no text byte equals.
+NEVER = 1 << 30
+
+
+def _best_end(item: np.ndarray, region: np.ndarray, ahead: int, behind: int, anchored: bool = False) -> tuple[int, int]:
+    """Where the best match of ``item`` ends, and its edits, on the diagonals from -``behind`` to ``ahead``."""
+    diagonal = np.arange(-behind, ahead + 1)
+    padded = np.full(behind + len(region) + len(item) + ahead, NEVER)
+    padded[behind : behind + len(region)] = region
+    row = np.where(diagonal < 0, NEVER, diagonal if anchored else 0)
+    for n, symbol in enumerate(item):
+        kept = row + (padded[n : n + len(row)] != symbol)
+        kept[:-1] = np.minimum(kept[:-1], row[1:] + 1)
+        row = np.minimum.accumulate(kept - diagonal) + diagonal
+        if n + 1 < behind:
+            row[: behind - n - 1] = NEVER
+    ends = len(item) + diagonal
+    row = np.where((ends >= 0) & (ends <= len(region)), row, NEVER)
+    best = int(np.argmin(row))
+    return int(ends[best]), int(row[best])
 
 
 def _search(items: Items):
@@ -132,7 +169,7 @@ def _search(items: Items):
                     begin = max(offsets[text], diagonal - band)
                     region = data[begin : min(offsets[text + 1], diagonal + items.length[item] + 3 * band)]
                     at = int(begin - offsets[text])
-                    for edits, start, end in align(items.bytes[item], region):
+                    for edits, start, end in align(items.bytes[item], region, band):
                         if edits <= items.budget[item]:
                             rows.add((first + int(text), items.ids[item], at + start, at + end, edits))
             rows = sorted(rows)
