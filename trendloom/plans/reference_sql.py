@@ -619,20 +619,21 @@ SELECT CAST(loaded_at AS DATE) AS delivery_date, COUNT(*) AS deliveries, COUNT(*
 FROM placed GROUP BY 1"""
 
 FORECAST_BACKTEST_SQL = _over_series(
-    f""", numbered AS MATERIALIZED (
+    f""", numbered AS (
   SELECT term, score AS y, interpolated, ROW_NUMBER() OVER (PARTITION BY term ORDER BY timestamp) AS i,
          score - LAG(score) OVER (PARTITION BY term ORDER BY timestamp) AS d
   FROM series),
-origins AS MATERIALIZED (
+origins AS (
   SELECT *, FIRST_VALUE(y) OVER so_far AS y_1, VAR_POP(d) OVER so_far AS v FROM numbered
   WINDOW so_far AS (PARTITION BY term ORDER BY i ROWS UNBOUNDED PRECEDING)),
+targets AS (
+  SELECT term, i - h AS i, h, y, interpolated, LAG(y, 52) OVER (PARTITION BY term, h ORDER BY i) AS repeat
+  FROM numbered CROSS JOIN range(1, 13) hs(h)),
 judged AS (
-  SELECT h AS horizon, t.y AS actual, o.y + h * (o.y - o.y_1) / (o.i - 1) AS drift, r.y AS repeat,
+  SELECT h AS horizon, t.y AS actual, o.y + h * (o.y - o.y_1) / (o.i - 1) AS drift, t.repeat,
          1.959963984540054 * SQRT(h * o.v) + 1e-9 AS margin
-  FROM origins o CROSS JOIN range(1, 13) hs(h)
-  JOIN numbered t ON t.term = o.term AND t.i = o.i + h AND NOT t.interpolated
-  JOIN numbered r ON r.term = o.term AND r.i = o.i + h - 52
-  WHERE o.i >= 52 AND NOT o.interpolated),
+  FROM origins o JOIN targets t ON t.term = o.term AND t.i = o.i
+  WHERE o.i >= 52 AND NOT o.interpolated AND NOT t.interpolated),
 pairs AS (
   SELECT 'drift_walk' AS model_name, horizon, actual, drift AS f,
          CASE WHEN ABS(actual - drift) <= margin THEN 1 ELSE 0 END AS inside FROM judged
