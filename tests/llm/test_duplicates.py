@@ -7,6 +7,8 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+
 from trendloom.llm.fingerprints import GRAM, WINDOW, compare_with_edits, likeness, winnow
 from trendloom.llm.neardup import near_duplicates, without_near_duplicates
 from trendloom.llm.repeats import cut_repeats
@@ -44,6 +46,29 @@ def test_groups_of_nearly_equal_texts(spark):
     assert len(got) == len(texts)
 
 
+def test_a_large_group_of_edited_copies_loses_no_link(spark):
+    draw, size = np.random.default_rng(8), 1500
+    words = np.tile(np.arange(300), (size, 1))
+    for row in words:
+        at = draw.choice(300, draw.integers(1, 17), replace=False)
+        row[at] = draw.integers(1000, 1_000_000, len(at))
+    shingles = words[:, :-3] + 1_000_003 * words[:, 1:-2] + 1_000_003**2 * words[:, 2:-1] + 7 * words[:, 3:]
+    _, number = np.unique(shingles, return_inverse=True)
+    number = number.reshape(shingles.shape)
+    often = np.flatnonzero(np.bincount(number.ravel()) > 1)
+    held = np.zeros((size, number.max() + 1), np.float32)
+    held[np.arange(size)[:, None], number] = 1
+    common = held[:, often] @ held[:, often].T
+    near = (100 * common >= 80 * (2 * shingles.shape[1] - common)) | np.eye(size, dtype=bool)
+    label = np.arange(size)
+    while (new := np.where(near, label, size).min(axis=1)).tolist() != label.tolist():
+        label = new
+    assert 1 < len(set(label.tolist())) < size / 2
+    rows = [(n, " ".join(map(str, row))) for n, row in enumerate(words)]
+    got = near_duplicates(spark.createDataFrame(rows, DOCS).repartition(8), shingle_words=4).collect()
+    assert sum(r.component_id != label[r.doc_id] for r in got) == 0
+
+
 def test_groups_of_odd_rows(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
     got = near_duplicates(spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c"), (2, None)], DOCS)).collect()

@@ -11,9 +11,13 @@ member is a candidate for the bucket's hub, the member that shares the most
 buckets with others, as an original does among its edited copies. A second star
 per pair of neighbouring bands reaches members that are closer to each other
 than to the hub. So a bucket of n members gives at most 2n candidates.
-Candidates are confirmed on the full shingle sets. In a very large group of edited
-copies, one that is barely similar enough to a single other copy, and to no hub,
-can stay apart; finding it for certain would take all pairs of a bucket.
+Candidates are confirmed on the full shingle sets.
+
+An edited copy can be near enough to a few other copies only, and to no hub. So
+stars are drawn again, each time around up to ``CENTRES`` members per bucket that are
+not yet in the hub's group, towards the members of other groups, until a round links
+nothing more. Pairs that agree in fewer than ``MIN_BANDS`` bands are left out there: of
+pairs with a similarity of 0.8, one in 10,000 does.
 
 Defined results for odd rows: null texts and texts without words have an empty
 set, are linked with nothing and are kept. A row is known by its id and text, so
@@ -38,6 +42,8 @@ from trendloom.session import ship_package
 BINS = 128
 ROWS = 4
 BANDS = BINS // ROWS
+MIN_BANDS = 4
+CENTRES = 8
 
 
 def _probes() -> np.ndarray:
@@ -109,8 +115,8 @@ def _set_batches(size: int):
     return run, "id long, shingles array<long>"
 
 
-def _stars(classes: DataFrame) -> DataFrame:
-    """Candidate pairs (u, v) of classes that share a bucket with its hub."""
+def _buckets(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buckets that classes share, as (id, bucket), and each bucket's hub."""
     n = F.size("bands")
     exploded = classes.select("id", "bands", F.posexplode("bands").alias("band", "bucket")).select(
         "id", "bucket", F.get("bands", F.pmod(F.col("band") + 1, n)).alias("next")
@@ -120,8 +126,27 @@ def _stars(classes: DataFrame) -> DataFrame:
     standing = members.groupBy("id").agg(F.sum("members").alias("standing"))
     buckets = F.array("bucket", F.xxhash64("bucket", "next"))
     ranked = members.join(standing, "id").select("id", "standing", F.explode(buckets).alias("bucket"))
-    hubs = ranked.groupBy("bucket").agg(F.max_by("id", F.struct("standing", -F.col("id"))).alias("hub"))
-    return ranked.join(hubs, "bucket").where("id != hub").select(F.greatest("id", "hub").alias("u"), F.least("id", "hub").alias("v")).distinct()
+    hubs = ranked.groupBy("bucket").agg(F.max_by("id", F.struct("standing", -F.col("id"))).alias("hub"), F.count(F.lit(1)).alias("members"))
+    return ranked.select("id", "bucket"), saved(hubs.where("members > 1"), "hubs")
+
+
+def _pairs(spokes: DataFrame, centre: str) -> DataFrame:
+    return spokes.select(F.greatest("id", centre).alias("u"), F.least("id", centre).alias("v")).distinct()
+
+
+def _later_stars(members: DataFrame, hubs: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Candidate pairs (u, v) around some members of each bucket that the hub's group lacks."""
+
+    def grouped(rows: DataFrame, name: str, group: str) -> DataFrame:
+        return rows.join(groups.toDF(name, group), name, "left").withColumn(group, F.coalesce(group, name))
+
+    large = grouped(hubs.where("members > 2"), "hub", "hub_group").drop("members")
+    placed = saved(grouped(members.join(large, "bucket"), "id", "group"), "bucket-groups")
+    chance = F.xxhash64("id", "bucket", F.lit(turn))
+    apart = placed.where("group != hub_group").groupBy("bucket", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(CENTRES)))
+    centres = apart.agg(F.max_by(F.struct(F.col("id").alias("centre"), F.col("group").alias("centre_group")), chance).alias("c"))
+    met = placed.join(centres.select("bucket", "c.*"), "bucket").where("id != hub and group != centre_group")
+    return _pairs(met, "centre")
 
 
 def _row() -> Column:
@@ -150,29 +175,37 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         .withColumn("id", F.monotonically_increasing_id()),
         "shingle-classes",
     )
-    sizes = classes.select("id", "n_shingles", "row")
-    pairs = (
-        _stars(classes)
-        .join(sizes.toDF("u", "u_size", "u_row"), "u")
-        .join(sizes.toDF("v", "v_size", "v_row"), "v")
-        .where(F.least("u_size", "v_size") * 100 >= F.greatest("u_size", "v_size") * percent)
-    )
-    pairs = saved(pairs, "near-candidates")
-    ends = F.array(F.struct(F.col("u").alias("id"), F.col("u_row").alias("row")), F.struct(F.col("v").alias("id"), F.col("v_row").alias("row")))
-    wanted = pairs.select(F.inline(ends)).distinct()
+    members, hubs = _buckets(classes)
+    first = members.join(hubs, "bucket").where("id != hub")
+    groups = components(_confirmed(_pairs(first, "hub"), classes, texts, shingle_words, percent, 0))
+    turn = 0
+    while not (links := _confirmed(_later_stars(members, hubs, groups, turn), classes, texts, shingle_words, percent, MIN_BANDS)).isEmpty():
+        groups, turn = components(groups.union(links)), turn + 1
+    reached = groups.toDF("id", "least").join(classes.select(F.col("id").alias("least"), F.col("row").alias("first")), "least")
+    labelled = classes.join(reached, "id", "left").select(*same, F.coalesce("first", "row").alias("first"))
+    return sketched.drop("bands").join(labelled, same, "left").select("row", "n_shingles", "first")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle_words: int, percent: int, min_bands: int) -> DataFrame:
+    """Those of the pairs (u, v) of classes whose full shingle sets are near enough."""
+    known = classes.select("id", "n_shingles", "bands")
+    near = F.least("u_size", "v_size") * 100 >= F.greatest("u_size", "v_size") * percent
+    if min_bands:
+        near &= F.size(F.array_intersect("u_bands", "v_bands")) >= min_bands
+    sized = pairs.join(known.toDF("u", "u_size", "u_bands"), "u").join(known.toDF("v", "v_size", "v_bands"), "v")
+    pairs = saved(sized.where(near).select("u", "v", "u_size", "v_size"), "near-candidates")
+    wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct().join(classes.select("id", "row"), "id")
     likely = marked_likely(texts.select(_row().alias("row"), "text"), wanted, "row").where("likely")
     sets = likely.select("row", "text").dropDuplicates(["row"]).join(wanted, "row").select("id", "text").mapInArrow(*_set_batches(shingle_words))
     sets = saved(sets, "shingle-sets")
     common = F.size(F.array_intersect("u_set", "v_set"))
-    links = (
+    return saved(
         pairs.join(sets.toDF("u", "u_set"), "u")
         .join(sets.toDF("v", "v_set"), "v")
         .where(common * 100 >= (F.col("u_size") + F.col("v_size") - common) * percent)
-        .select(F.col("u_row").alias("u"), F.col("v_row").alias("v"))
+        .select("u", "v"),
+        "near-links",
     )
-    reached = components(links).toDF("row", "first")
-    labelled = classes.join(reached, "row", "left").select(*same, F.coalesce("first", "row").alias("first"))
-    return sketched.drop("bands").join(labelled, same, "left").select("row", "n_shingles", "first")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
