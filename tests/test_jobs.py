@@ -228,3 +228,58 @@ def test_closing_a_run_changes_the_log_that_later_runs_append_to(spark, scratch_
     assert [r.status for r in closed.collect()] == ["COMPLETED"]
     store.append(J.RETRAIN_LOG_NAME, log)
     assert store.read_log(J.RETRAIN_LOG_NAME, RETRAINING_LOG).count() == 2
+
+
+def test_live_retraining_numbers_its_run_on_and_closes_only_that(spark, scratch_dir):
+    from trendloom.operators.forecast import fit_drift, regularize
+    from trendloom.plans.queries import panel
+    from trendloom.sources.schemas import RETRAIN_LOG
+
+    store, rows = Store(spark, os.path.join(scratch_dir, "store")), panel(spark, sample("sf0.001"))
+    start = datetime(2027, 2, 1, tzinfo=timezone.utc)
+    old = [(1, 5, "simple_retrain_models", start, None, "STARTED", None)]
+    store.append(J.RETRAIN_LOG_NAME, spark.createDataFrame(old, RETRAIN_LOG))
+
+    def run(train):
+        states = J.retrain_live(store, rows, iter((start, start + timedelta(minutes=1))).__next__, train)
+        return {r.run_id: r.status for r in states.collect()}
+
+    def broken(_):
+        raise RuntimeError("made up for the test")
+
+    assert run(lambda p: fit_drift(regularize(p), J.SIMPLE_MODEL)) == {5: "STARTED", 6: "COMPLETED"}
+    model = store.load_model(J.SIMPLE_MODEL).count()
+    assert run(broken) == {5: "STARTED", 6: "COMPLETED", 7: "FAILED"}
+    assert store.load_model(J.SIMPLE_MODEL).count() == model > 0
+    assert store.read_log(J.RETRAIN_LOG_NAME, RETRAIN_LOG).count() == 5
+
+
+def test_stored_models_forecast_within_reach_of_their_series(spark):
+    from trendloom.plans import jobs
+    from trendloom.plans.forecasting import regularize_series
+
+    root = sample("sf0.001")
+    series = {}
+    for row in regularize_series(spark, root).orderBy("timestamp").collect():
+        series.setdefault(row.term, []).append((row.timestamp, row.score))
+    steps = {}
+    for row in jobs.fallback_forecast(spark, root).collect():
+        scores = [score for _, score in series[row.term]]
+        assert abs(row.forecast_value - scores[-1]) <= 3 * (max(scores) - min(scores))
+        assert row.confidence_interval_lower_bound <= row.forecast_value <= row.confidence_interval_upper_bound
+        steps.setdefault(row.term, []).append((row.forecast_timestamp - series[row.term][-1][0]).days)
+    assert steps and all(sorted(days) == [7 * h for h in range(1, 9)] for days in steps.values())
+    outlook = jobs.production_forecast_outlook(spark, root).collect()
+    assert len(outlook) == 3 and all(r.min_forecast <= r.avg_forecast <= r.max_forecast for r in outlook)
+
+
+def test_correlations_of_terms_with_equal_priority(spark):
+    from trendloom.operators.insights import term_correlations
+
+    weeks = [date(2026, 1, 4) + timedelta(weeks=k) for k in range(9)]
+    scores = {"a": [1, 2, 3, 4, 5, 6, 7, 8, 9], "b": [2, 4, 6, 8, 10, 12, 14, 16, 18], "c": [5] * 9}
+    rows = [("X", term, week, value) for term, values in scores.items() for week, value in zip(weeks, values)]
+    panel = spark.createDataFrame(rows, "dma_name string, term string, week date, score long")
+    listed = spark.createDataFrame([("a", "X", 1), ("b", None, 2), ("c", None, 2), ("d", None, 2)], "term string, dma_name string, priority int")
+    got = {(r.term_a, r.term_b): r.correlation for r in term_correlations(panel, listed).collect()}
+    assert len(got) == 6 and round(got.pop(("a", "b")), 9) == 1 and set(got.values()) == {None}

@@ -173,8 +173,8 @@ def test_correlation_matrix_is_symmetric_with_unit_diagonal(spark):
     )
     rows = weekly("a", "X", [i % 7 + 20 for i in range(60)]) + weekly("b", "X", [(i * 3) % 11 + 20 for i in range(60)])
     panel = P.prepare_panel(raw(spark, rows), since="2000-01-01")
-    pairs = I.term_correlations(I.pivot_watchlist(panel, wl, (1, 2, 3)), wl, (1, 2, 3))
-    matrix = {(r.term_a, r.term_b): r.correlation for r in I.correlation_matrix(pairs, wl, (1, 2, 3)).collect()}
+    pairs = I.term_correlations(panel, wl)
+    matrix = {(r.term_a, r.term_b): r.correlation for r in I.correlation_matrix(pairs, wl).collect()}
     assert len(matrix) == 9
     for (a, b), value in matrix.items():
         if a == b:

@@ -23,7 +23,7 @@ from trendloom.operators import explore as E
 from trendloom.operators import forecast as FC
 from trendloom.operators import monitoring as M
 from trendloom.operators.prepare import prepare_panel, select_terms
-from trendloom.sources.schemas import PANEL, PIPELINE_LOG, RETRAINING_LOG
+from trendloom.sources.schemas import PANEL, PIPELINE_LOG, RETRAIN_LOG, RETRAINING_LOG
 from trendloom.sources.store import Store
 from trendloom.sources.tables import read_raw
 
@@ -197,6 +197,39 @@ def retrain(
     )
 
 
+def retrain_live(
+    store: Store,
+    panel: DataFrame,
+    clock: Callable[[], datetime] = utc_now,
+    train: Callable[[DataFrame], DataFrame] | None = None,
+    schema=RETRAIN_LOG,
+) -> DataFrame:
+    """Retrain the simple forecaster as the next run of the store's log; returns the state of every run.
+
+    Runs are numbered on from the greatest ``run_id``. The run's closing entry
+    follows its ``STARTED`` entry in the same log, and earlier entries are never
+    changed, so runs that share a start time stay apart. A failed training
+    leaves the earlier model in place.
+    """
+    log = store.read_log(RETRAIN_LOG_NAME, schema)
+    run_id, entry_id = (last + 1 for last in log.agg(*[F.coalesce(F.max(c), F.lit(0)) for c in ("run_id", "entry_id")]).first())
+    start = clock()
+
+    def append(entry: int, end: datetime | None, status: str, message: str | None) -> None:
+        row = (entry, run_id, "simple_retrain_models", start, end, status, message)
+        store.append(RETRAIN_LOG_NAME, store.spark.createDataFrame([row], schema))
+
+    append(entry_id, None, "STARTED", None)
+    fit = train or (lambda p: FC.fit_forecaster(p, SIMPLE_MODEL, terms=E.most_frequent_terms(p, 3)))
+    try:
+        save_fitted(store, SIMPLE_MODEL, fit(panel))
+        status, message = "COMPLETED", "Simple retraining completed successfully"
+    except Exception as exc:
+        status, message = "FAILED", f"{type(exc).__name__}: {exc}"
+    append(entry_id + 1, max(clock(), start), status, message)
+    return M.run_states(store.read_log(RETRAIN_LOG_NAME, schema))
+
+
 def close_retraining(
     store: Store, procedure: str, end_time: datetime, status: str, message: str | None, schema=RETRAINING_LOG
 ) -> DataFrame:

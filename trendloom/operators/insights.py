@@ -129,12 +129,6 @@ def strong_series_insights(panel: DataFrame, min_avg: float = 30, min_rows: int
     )
 
 
-def watch_priorities(watchlist: DataFrame) -> tuple[int, ...]:
-    """Every priority on the watchlist, with those of the standard pivot."""
-    listed = watchlist.where("priority is not null").select("priority").distinct().collect()
-    return tuple(sorted({*WATCH_PRIORITIES, *(priority for (priority,) in listed)}))
-
-
 def _watch_terms(watchlist: DataFrame, priorities: Sequence[int]) -> DataFrame:
     return watchlist.where(F.col("priority").isin(list(priorities))).select("term", "priority")
 
@@ -150,10 +144,7 @@ def pivot_watchlist(
     one conditional aggregate, so only the watchlist rows of one region are
     shuffled.
     """
-    region = watchlist.where(F.col("priority") == 1).select("dma_name").where(
-        F.col("dma_name").isNotNull()
-    ).distinct()
-    rows = panel.join(region, "dma_name", "left_semi").join(
+    rows = panel.join(_main_region(watchlist), "dma_name", "left_semi").join(
         _watch_terms(watchlist, priorities), "term"
     )
     cols = [
@@ -162,54 +153,35 @@ def pivot_watchlist(
     return rows.groupBy("week", "dma_name").agg(*cols)
 
 
-def term_correlations(
-    pivot: DataFrame, watchlist: DataFrame, priorities: Sequence[int] = WATCH_PRIORITIES
-) -> DataFrame:
-    """Pearson correlation of each unordered pair of watchlist terms' weekly scores.
+def _main_region(watchlist: DataFrame) -> DataFrame:
+    return watchlist.where("priority = 1 and dma_name is not null").select("dma_name").distinct()
+
+
+def _all_pairs(watchlist: DataFrame) -> DataFrame:
+    """Each unordered pair of watchlist terms once; the watchlist is a short table."""
+    terms = watchlist.where("term is not null").agg(F.collect_set("term").alias("terms"))
+    first = terms.select("terms", F.explode("terms").alias("term_a"))
+    return first.select("term_a", F.explode(F.filter("terms", lambda term: term > F.col("term_a"))).alias("term_b"))
+
+
+def term_correlations(panel: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Pearson correlation of each unordered pair of watchlist terms' weekly scores in the main region.
 
-    All pair correlations are aggregates of one pass over the pivot; each pair
-    uses the weeks where both scores exist. Term names come from the
-    watchlist, ordered so that ``term_a`` precedes ``term_b``.
+    A term's score in a week is the greatest of its rows. Each pair uses the
+    weeks where both have one and is a group of its own, so the plan is the same
+    for any length of the watchlist. Pairs without common weeks have no
+    correlation. ``term_a`` precedes ``term_b``.
     """
-    pairs = [(a, b) for i, a in enumerate(priorities) for b in priorities[i + 1 :]]
-    aggs = [
-        pearson(F.col(f"score_p{a}").cast("double"), F.col(f"score_p{b}").cast("double")).alias(
-            f"c_{a}_{b}"
-        )
-        for a, b in pairs
-    ]
-    wide = pivot.agg(*aggs)
-    stacked = wide.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(a).alias("pa"), F.lit(b).alias("pb"), F.col(f"c_{a}_{b}").alias("correlation")
-                    )
-                    for a, b in pairs
-                ]
-            )
-        )
-    )
-    terms = _watch_terms(watchlist, priorities)
-    named = stacked.join(
-        terms.select(F.col("priority").alias("pa"), F.col("term").alias("ta")), "pa"
-    ).join(terms.select(F.col("priority").alias("pb"), F.col("term").alias("tb")), "pb")
-    return named.select(
-        F.least("ta", "tb").alias("term_a"),
-        F.greatest("ta", "tb").alias("term_b"),
-        "correlation",
-    ).where(F.col("term_a") != F.col("term_b"))
+    rows = panel.join(_main_region(watchlist), "dma_name", "left_semi").join(watchlist.select("term"), "term", "left_semi")
+    scores = rows.groupBy("week", "dma_name", "term").agg(F.max("score").cast("double").alias("score")).where("score is not null")
+    a, b = (scores.toDF("week", "dma_name", f"term_{side}", side) for side in "ab")
+    met = a.join(b, ["week", "dma_name"]).where("term_a < term_b").groupBy("term_a", "term_b")
+    return _all_pairs(watchlist).join(met.agg(pearson(F.col("a"), F.col("b")).alias("correlation")), ["term_a", "term_b"], "left")
 
 
-def correlation_matrix(
-    correlations: DataFrame, watchlist: DataFrame, priorities: Sequence[int] = WATCH_PRIORITIES
-) -> DataFrame:
+def correlation_matrix(correlations: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Symmetric matrix: each pair, its mirror, and 1.0 on the diagonal of every term."""
-    mirrored = correlations.select(
-        F.col("term_b").alias("term_a"), F.col("term_a").alias("term_b"), "correlation"
-    )
-    diagonal = _watch_terms(watchlist, priorities).select(
-        F.col("term").alias("term_a"), F.col("term").alias("term_b"), F.lit(1.0).alias("correlation")
-    )
-    return correlations.unionByName(mirrored).unionByName(diagonal)
+    mirrored = correlations.select(F.col("term_b").alias("term_a"), F.col("term_a").alias("term_b"), "correlation")
+    term = F.col("term")
+    diagonal = watchlist.where("term is not null").select(term.alias("term_a"), term.alias("term_b"), F.lit(1.0).alias("correlation"))
+    return correlations.unionByName(mirrored).unionByName(diagonal.distinct())

@@ -7,6 +7,8 @@ table it wrote), read back from the store.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from trendloom.jobs import pipelines as J
 from trendloom.operators import anomalies as A
 from trendloom.operators import dashboards as D
 from trendloom.operators import deliveries as I
+from trendloom.operators import forecast as FC
 from trendloom.operators import monitoring as M
-from trendloom.plans.defaults import AS_OF, SINCE
+from trendloom.operators.prepare import select_terms
+from trendloom.plans.defaults import AS_OF, FORECAST_HORIZON, SINCE
 from trendloom.plans.forecasting import drift_forecast_of
 from trendloom.plans.queries import panel, watchlist
 from trendloom.session import fresh_store_root
@@ -85,3 +89,31 @@ def ingest_deliveries(spark: SparkSession, root: str) -> DataFrame:
     store.replace("quarantined_deliveries", I.invalid_deliveries(raw))
     store.replace("current_deliveries", I.current_deliveries(raw))
     return I.delivery_report(raw, store.read("current_deliveries"))
+
+
+def retrain_and_close_run(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain as the next run of the stored retraining log; the state of every run in it."""
+    store = Store(spark, fresh_store_root(spark, "retrain-live"))
+    store.append(J.RETRAIN_LOG_NAME, read_table(spark, root, "retrain_log"))
+    start = datetime(2027, 2, 1, tzinfo=timezone.utc)
+    return J.retrain_live(store, panel(spark, root), iter((start, start + timedelta(minutes=10))).__next__)
+
+
+def production_forecast_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Outlook of the production terms by the stored automatic forecaster."""
+    store, rows = fresh_store_root(spark, "outlook"), panel(spark, root)
+    J.ensure_forecaster(spark, rows, store)
+    forecast = FC.forecast(Store(spark, store).load_model(J.PRODUCTION_MODEL), FORECAST_HORIZON)
+    return FC.forecast_outlook(FC.forecast_range(forecast), select_terms(rows, forecast.select("term")))
+
+
+def fallback_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of the watchlist terms for when no production forecaster can be trained."""
+
+    def unavailable(_: DataFrame) -> DataFrame:
+        raise RuntimeError("the production forecaster is not available")
+
+    store = fresh_store_root(spark, "fallback")
+    J.ensure_forecaster(spark, panel(spark, root), store, watchlist=watchlist(spark, root), train=unavailable)
+    forecast = FC.forecast(Store(spark, store).load_model(J.FALLBACK_MODEL))
+    return forecast.select("model_name", "term", *FC.FORECAST_COLUMNS)

@@ -168,14 +168,11 @@ def pivot_watchlist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def term_correlations(spark: SparkSession, root: str) -> DataFrame:
-    wl = watchlist(spark, root)
-    priorities = I.watch_priorities(wl)
-    return I.term_correlations(I.pivot_watchlist(panel(spark, root), wl, priorities), wl, priorities)
+    return I.term_correlations(panel(spark, root), watchlist(spark, root))
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    wl = watchlist(spark, root)
-    return I.correlation_matrix(term_correlations(spark, root), wl, I.watch_priorities(wl))
+    return I.correlation_matrix(term_correlations(spark, root), watchlist(spark, root))
 
 
 # dashboards --------------------------------------------------------------------

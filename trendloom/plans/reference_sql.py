@@ -574,6 +574,11 @@ SELECT dma_name, rows, terms, rows / all_rows AS row_share, terms / all_terms AS
 FROM per_region CROSS JOIN totals ORDER BY row_share DESC, dma_name"""
 )
 
+RETRAIN_AND_CLOSE_RUN_SQL = f"""
+SELECT * FROM ({RETRAIN_RUN_STATES_SQL}) UNION ALL
+SELECT COALESCE(MAX(run_id), 0) + 1, 'simple_retrain_models', TIMESTAMP '2027-02-01 00:00:00',
+       TIMESTAMP '2027-02-01 00:10:00', 'COMPLETED', 'Simple retraining completed successfully' FROM retrain_log"""
+
 _CURRENT = """current AS (
   SELECT * FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY term, dma_name, week
@@ -689,6 +694,7 @@ GROUP BY 1, 2"""
 )
 
 REFERENCE_SQL = {
+    "retrain_and_close_run": RETRAIN_AND_CLOSE_RUN_SQL,
     "incremental_panel_refresh": INCREMENTAL_PANEL_REFRESH_SQL,
     "stream_interest_alerts": STREAM_INTEREST_ALERTS_SQL,
     "ingest_deliveries": INGEST_DELIVERIES_SQL,
