@@ -366,9 +366,13 @@ def fit_models(
     configs: Sequence[ModelConfig],
     id_cols: Sequence[str] = ("term",),
     partitions: int | None = None,
+    chosen: str | None = None,
 ) -> DataFrame:
     """Fit every configuration to every regular series; one model row per pair.
 
+    With ``chosen``, a column of ``series``, only the configuration that it names
+    is fitted to a series.
+
     ``series`` has ``*id_cols, timestamp, score`` and optionally ``seasonal``
     (from ``decompose``). A series that cannot be fitted gets a row with
     status ``FAILED`` and the error text instead of failing the job.
@@ -378,6 +382,7 @@ def fit_models(
     with_seasonal = "seasonal" in series.columns
     cols = [*ids, F.unix_seconds("timestamp").alias("epoch_seconds"), "score"]
     cols += ["seasonal"] if with_seasonal else []
+    cols += [chosen] if chosen else []
     key_cols = ids if ids else []
     data = series.select(*cols)
     if not key_cols:
@@ -400,7 +405,8 @@ def fit_models(
     def fit_batch(pdf: pd.DataFrame):
         rows = []
         for _, group in pdf.groupby(key_cols, sort=False):
-            rows.extend(_fit_group(group, key_cols, configs, with_seasonal))
+            wanted = [c for c in configs if not chosen or c.model_name == group[chosen].iloc[0]]
+            rows.extend(_fit_group(group, key_cols, wanted, with_seasonal))
         return rows
 
     def run(batches):

@@ -19,7 +19,8 @@ from trendloom.operators import dashboards as D
 from trendloom.operators import deliveries as I
 from trendloom.operators import forecast as FC
 from trendloom.operators import monitoring as M
-from trendloom.operators.prepare import select_terms
+from trendloom.operators import spellings as SP
+from trendloom.operators.prepare import prepare_panel, select_terms
 from trendloom.plans.defaults import AS_OF, FORECAST_HORIZON, SINCE
 from trendloom.plans.forecasting import drift_forecast_of
 from trendloom.plans.queries import panel, watchlist
@@ -117,3 +118,12 @@ def fallback_forecast(spark: SparkSession, root: str) -> DataFrame:
     J.ensure_forecaster(spark, panel(spark, root), store, watchlist=watchlist(spark, root), train=unavailable)
     forecast = FC.forecast(Store(spark, store).load_model(J.FALLBACK_MODEL))
     return forecast.select("model_name", "term", *FC.FORECAST_COLUMNS)
+
+
+def unify_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Store the panel of merged terms and the spellings behind them; what merging changes per term."""
+    store, raw = Store(spark, fresh_store_root(spark, "spellings")), read_term_interest(spark, root)
+    store.replace("term_spellings", SP.term_spellings(raw))
+    spellings = store.read("term_spellings")
+    store.write_panel(prepare_panel(SP.with_unified_terms(raw, spellings), since=SINCE), "unified_terms_panel")
+    return SP.merged_terms(spellings)

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from trendloom.operators import anomalies as A
 from trendloom.operators import comparisons as C
 from trendloom.operators import dashboards as D
+from trendloom.operators import events as V
 from trendloom.operators import explore as E
 from trendloom.operators import forecast as FC
 from trendloom.operators import insights as I
 from trendloom.operators import monitoring as M
 from trendloom.operators import prepare as P
 from trendloom.operators import trends as W
+from trendloom.operators.restatements import restated_reports as restated
 from trendloom.plans.defaults import AS_OF, SINCE
 from trendloom.session import fresh_store_root
 from trendloom.sources.store import Store
@@ -251,3 +253,20 @@ def leading_terms(spark: SparkSession, root: str) -> DataFrame:
 def region_similarity(spark: SparkSession, root: str) -> DataFrame:
     """How alike each two regions are in what they search for."""
     return C.region_similarity(panel(spark, root))
+
+
+# events and restatements ---------------------------------------------------------
+def anomaly_events(spark: SparkSession, root: str) -> DataFrame:
+    """Anomalies as events: when they began and ended, and how many regions saw them."""
+    return V.anomaly_events(panel(spark, root))
+
+
+def level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting changes of level in each term's history in each region."""
+    pair = ("term", "dma_name")
+    return V.level_shifts(FC.decompose(FC.regularize(panel(spark, root), pair), pair), pair)
+
+
+def restated_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every past weekly report as published, beside the figures known today."""
+    return restated(read_table(spark, root, "term_interest"), SINCE)

@@ -693,7 +693,60 @@ JOIN profile b ON b.term = a.term AND b.dma_name > a.dma_name JOIN wide wb ON wb
 GROUP BY 1, 2"""
 )
 
+ANOMALY_EVENTS_SQL = _over_panel(
+    """, marked AS (SELECT *, CASE WHEN z_score > 0 THEN 'UP' ELSE 'DOWN' END AS direction FROM anomalies),
+gaps AS (
+  SELECT term, direction, week, week - LAG(week) OVER (PARTITION BY term, direction ORDER BY week) AS gap
+  FROM (SELECT DISTINCT term, direction, week FROM marked)),
+runs AS (
+  SELECT *, COUNT(*) FILTER (gap IS NULL OR gap > 7) OVER (PARTITION BY term, direction ORDER BY week) AS run FROM gaps),
+events AS (
+  SELECT term, direction, MIN(week) AS first_week, MAX(week) AS last_week, COUNT(*) AS anomalies,
+         COUNT(DISTINCT dma_name) AS regions, ARG_MAX(z_score, ABS(z_score)) AS peak_z_score
+  FROM marked JOIN runs USING (term, direction, week) GROUP BY term, direction, run),
+active AS (
+  SELECT e.term, direction, first_week, COUNT(DISTINCT p.dma_name) AS active_regions
+  FROM events e JOIN panel p ON p.term = e.term AND p.score IS NOT NULL AND p.week BETWEEN first_week AND last_week
+  GROUP BY ALL)
+SELECT term, direction, first_week, last_week, anomalies, regions, active_regions,
+       regions / active_regions AS region_share, peak_z_score
+FROM events JOIN active USING (term, direction, first_week)"""
+)
+
+_REPORT_VERSION = """known_{v} AS (
+  SELECT w, term, COUNT(*) AS n, AVG(score) AS mean
+  FROM weeks JOIN versions ON week <= w AND {known} GROUP BY ALL HAVING COUNT(*) > 52 AND AVG(score) > 10),
+report_{v} AS (
+  SELECT w, COUNT(DISTINCT v.term) AS terms, COUNT(DISTINCT dma_name) AS dmas, AVG(score) AS mean
+  FROM known_{v} k JOIN versions v ON v.term = k.term AND v.week = w AND {known} GROUP BY w)"""
+
+RESTATED_REPORTS_SQL = f"""
+WITH weeks AS (SELECT DISTINCT week AS w FROM term_interest WHERE week >= DATE '2022-01-01'),
+versions AS (
+  SELECT *, COALESCE(LEAD(loaded_at) OVER (PARTITION BY term, dma_name, week ORDER BY loaded_at, score NULLS FIRST, rank),
+                     TIMESTAMP '9999-01-01') AS replaced_at
+  FROM term_interest),
+{_REPORT_VERSION.format(v="then", known="loaded_at < w + INTERVAL 10 DAY AND replaced_at >= w + INTERVAL 10 DAY")},
+{_REPORT_VERSION.format(v="now", known="replaced_at = TIMESTAMP '9999-01-01'")}
+SELECT w AS week, COALESCE(t.terms, 0) AS published_terms, COALESCE(n.terms, 0) AS restated_terms,
+       COALESCE(t.dmas, 0) AS published_dmas, COALESCE(n.dmas, 0) AS restated_dmas,
+       t.mean AS published_avg_score, n.mean AS restated_avg_score
+FROM weeks LEFT JOIN report_then t USING (w) LEFT JOIN report_now n USING (w)"""
+
+UNIFY_SPELLINGS_SQL = """
+WITH spelling AS (
+  SELECT trim(regexp_replace(nfc_normalize(lower(term)), '[\\s\\x0B\\x85\\p{Z}]+', ' ', 'g')) AS unified, term,
+         COUNT(*) AS n, COUNT(score) AS scored, SUM(score) AS total
+  FROM term_interest GROUP BY ALL)
+SELECT unified AS term, COUNT(*) AS spellings, SUM(n) AS frequency, SUM(total) / NULLIF(SUM(scored), 0) AS avg_score,
+       COALESCE(SUM(n) > 52 AND SUM(total) / NULLIF(SUM(scored), 0) > 10, FALSE) AS kept,
+       COUNT(*) FILTER (n > 52 AND total / NULLIF(scored, 0) > 10) AS kept_before
+FROM spelling GROUP BY unified"""
+
 REFERENCE_SQL = {
+    "anomaly_events": ANOMALY_EVENTS_SQL,
+    "restated_reports": RESTATED_REPORTS_SQL,
+    "unify_spellings": UNIFY_SPELLINGS_SQL,
     "retrain_and_close_run": RETRAIN_AND_CLOSE_RUN_SQL,
     "incremental_panel_refresh": INCREMENTAL_PANEL_REFRESH_SQL,
     "stream_interest_alerts": STREAM_INTEREST_ALERTS_SQL,
