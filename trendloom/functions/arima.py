@@ -142,6 +142,22 @@ def _ma_filter(u: list[float], theta: list[float]) -> list[float]:
     return out
 
 
+def _jacobian(resid: np.ndarray, lags: np.ndarray, theta: np.ndarray, with_constant: bool) -> np.ndarray:
+    """Derivatives of the residuals by constant, AR and MA coefficients, in this order.
+
+    Each is its own input passed through the MA filter. The filter is linear, so
+    its response to a single impulse is found once and convolved with the inputs;
+    inputs that are shifted copies have shifted results.
+    """
+    m = len(resid)
+    response = np.asarray(_ma_filter([1.0] + [0.0] * (m - 1), theta.tolist()))
+    columns = [np.cumsum(response)] if with_constant else []
+    columns += [np.convolve(response, lag)[:m] for lag in lags.T]
+    filtered = np.convolve(response, resid)[:m]
+    columns += [np.concatenate([np.zeros(i), filtered[: m - i]]) for i in range(1, len(theta) + 1)]
+    return -np.column_stack(columns)
+
+
 def css_residuals(w: np.ndarray, c: float, ar, ma, start: int) -> np.ndarray:
     """Conditional residuals for t >= ``start`` with earlier residuals set to zero."""
     p = len(ar)
@@ -219,14 +235,9 @@ def _fit_arma_css(w: np.ndarray, p: int, q: int, with_constant: bool, start: int
     r = resid_of(beta)
     sse = float(r @ r)
     eye = np.eye(len(beta))
-    # Gauss-Newton refinement with a numerical Jacobian and step halving.
+    # Gauss-Newton refinement with step halving.
     for _ in range(12):
-        jac = np.empty((m, len(beta)))
-        for i in range(len(beta)):
-            h = 1e-6 * max(1.0, abs(beta[i]))
-            bumped = beta.copy()
-            bumped[i] += h
-            jac[:, i] = (resid_of(bumped) - r) / h
+        jac = _jacobian(r, ar_lags, beta[split + p :], with_constant)
         normal = jac.T @ jac
         try:
             step = np.linalg.solve(normal + 1e-10 * np.trace(normal) * eye, -(jac.T @ r))

@@ -12,6 +12,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendloom.functions.columns import days_before
 from trendloom.jobs import dashboard as DJ
 from trendloom.jobs import pipelines as J
 from trendloom.operators import anomalies as A
@@ -19,7 +20,9 @@ from trendloom.operators import dashboards as D
 from trendloom.operators import deliveries as I
 from trendloom.operators import forecast as FC
 from trendloom.operators import monitoring as M
+from trendloom.operators import selection as SE
 from trendloom.operators import spellings as SP
+from trendloom.operators.campaigns import rank_campaigns, regional_forecasts
 from trendloom.operators.prepare import prepare_panel, select_terms
 from trendloom.plans.defaults import AS_OF, FORECAST_HORIZON, SINCE
 from trendloom.plans.forecasting import drift_forecast_of
@@ -127,3 +130,21 @@ def unify_spellings(spark: SparkSession, root: str) -> DataFrame:
     spellings = store.read("term_spellings")
     store.write_panel(prepare_panel(SP.with_unified_terms(raw, spellings), since=SINCE), "unified_terms_panel")
     return SP.merged_terms(spellings)
+
+
+def promote_forecasters(spark: SparkSession, root: str) -> DataFrame:
+    """Try every configuration on each term's last weeks; store the best one, trained on all weeks."""
+    store = Store(spark, fresh_store_root(spark, "promotion"))
+    store.replace("regular_series", FC.regularize(panel(spark, root)))
+    series, configs = store.read("regular_series"), FC.configs_from_table(read_table(spark, root, "model_configs"))
+    store.replace("forecaster_trials", SE.trial_errors(series, configs))
+    trials = store.read("forecaster_trials")
+    store.save_model("promoted_forecasters", SE.fit_chosen(series, trials, configs, FORECAST_HORIZON))
+    return trials
+
+
+def plan_regional_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast every current term in every region, and rank each region's terms by expected growth."""
+    store = Store(spark, fresh_store_root(spark, "campaigns"))
+    store.replace("regional_forecasts", regional_forecasts(panel(spark, root), days_before(AS_OF, 56)))
+    return rank_campaigns(store.read("regional_forecasts"))
