@@ -11,6 +11,28 @@ from pyspark.sql import functions as F
 # Largest number of rows of a per-key lookup (one string key and a few numbers)
 # that is shipped to every executor; beyond it the join shuffles both sides.
 DEFAULT_BROADCAST_ROWS = 500_000
+# Largest size of its texts, for lookups of few but long keys.
+BROADCAST_TEXT_BYTES = 256 << 20
+
+# Lookups kept for reuse, oldest first. One that is dropped is computed again when needed.
+KEPT_LOOKUPS = 32
+_kept: list[DataFrame] = []
+
+
+def _keep(lookup: DataFrame) -> DataFrame:
+    """Persist ``lookup`` and release the oldest one, so that long sessions do not fill their storage."""
+    _kept.append(lookup.persist(StorageLevel.MEMORY_AND_DISK))
+    if len(_kept) > KEPT_LOOKUPS:
+        oldest = _kept.pop(0)
+        if oldest.sparkSession.sparkContext is lookup.sparkSession.sparkContext:
+            oldest.unpersist()
+    return lookup
+
+
+def _is_small(lookup: DataFrame, max_rows: int) -> bool:
+    texts = [F.coalesce(F.sum(F.octet_length(F.col(f"`{c}`"))), F.lit(0)) for c, kind in lookup.dtypes if kind == "string"]
+    rows, size = lookup.agg(F.count(F.lit(1)), sum(texts, F.lit(0))).first()
+    return rows <= max_rows and size <= BROADCAST_TEXT_BYTES
 
 
 def join_lookup(
@@ -23,13 +45,13 @@ def join_lookup(
     """Join ``big`` with a per-key ``lookup`` that may or may not be small.
 
     The lookup is persisted (recomputable from its lineage if an executor is
-    lost) and counted. Up to ``max_broadcast_rows`` rows it is broadcast, so
+    lost) and measured. Up to ``max_broadcast_rows`` rows of bounded size it is broadcast, so
     ``big`` is never shuffled and a hot key cannot overload one task. Beyond
     that the join is a shuffled sort-merge join, where adaptive execution
     splits skewed partitions of ``big``.
     """
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    if lookup.count() <= max_broadcast_rows:
+    lookup = _keep(lookup)
+    if _is_small(lookup, max_broadcast_rows):
         return big.join(F.broadcast(lookup), on, how)
     return big.join(lookup, on, how)
 
@@ -52,8 +74,8 @@ def join_weighted_lookup(
     is spread over ``buckets`` tasks. At most ``1 / hot_share`` keys can be hot,
     so the hot-key list is broadcast safely. ``weight`` is not part of the result.
     """
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    if lookup.count() <= max_broadcast_rows:
+    lookup = _keep(lookup)
+    if _is_small(lookup, max_broadcast_rows):
         return big.join(F.broadcast(lookup.drop(weight)), key)
     total = lookup.agg(F.sum(weight).alias("total")).first()["total"] or 0
     hot = lookup.where(F.col(weight) > F.lit(hot_share * total)).select(key, F.lit(True).alias("_hot"))
