@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trendloom.functions.arima import fit_series, forecast_paths, kpss_statistic
+from trendloom.functions.arima import fit_many, fit_series, forecast_paths, kpss_statistic, ma_filter
 from trendloom.operators import forecast as FC
 from trendloom.sources.store import Store
 
@@ -219,6 +220,41 @@ def test_the_order_search_tries_every_order_in_bounds():
     assert best.aic <= min(fit.aic for fit in fits.values() if fit is not None) + 1e-6
 
 
+def test_the_filter_follows_its_recursion():
+    rng = np.random.default_rng(3)
+    theta = np.array([[0.5, 0.2, -0.1], [-1.6, 0.8, 0.0], [-0.99, 0.0, 0.0], [0.0, 0.0, 0.0]])
+    u = rng.normal(size=(4, 2, 250))
+    want = np.zeros((4, 2, 253))
+    for t in range(250):
+        want[:, :, t + 3] = u[:, :, t] - sum(theta[:, None, i] * want[:, :, t + 2 - i] for i in range(3))
+    assert ma_filter(u, theta) == pytest.approx(want[:, :, 3:], abs=1e-9)
+
+
+def test_series_fitted_together_get_the_models_they_get_alone():
+    rng = np.random.default_rng(6)
+    series = [50 + rng.normal(size=n) for n in (40, 130, 75)] + [np.cumsum(rng.normal(size=n)) for n in (60, 200)]
+    series += [np.full(50, 7.0), np.arange(90.0), np.array([1.0, 2.0]), np.array([1.0, np.nan] * 30)]
+    together = fit_many(series, max_order=3)
+    for y, fit in zip(series, together):
+        if isinstance(fit, ValueError):
+            with pytest.raises(ValueError, match=re.escape(str(fit))):
+                fit_series(y, 0, 3)
+        else:
+            alone = fit_series(y, 0, 3)
+            assert (alone.p, alone.d, alone.q, alone.n_used) == (fit.p, fit.d, fit.q, fit.n_used)
+            assert fit.aic == pytest.approx(alone.aic, abs=1e-4)
+            assert len(fit.tail_y) == fit.d and len(fit.resid_tail) == fit.q and len(fit.tail_w) == fit.p
+    assert [isinstance(fit, ValueError) for fit in together] == [False] * 7 + [True] * 2
+
+
+def test_a_search_without_any_order_in_its_bounds_is_refused(spark):
+    series = series_of(spark, "noise", np.random.default_rng(1).normal(size=60))
+    configs = [FC.ModelConfig("empty", min_order=3, max_order=1), FC.ModelConfig("open", min_order=3)]
+    models = {r.model_name: r for r in FC.fit_models(series, configs).collect()}
+    assert models["empty"].status == "FAILED" and "3 <= p + q <= 1" in models["empty"].message
+    assert models["open"].non_seasonal_p + models["open"].non_seasonal_q == 3
+
+
 def test_models_of_different_orders_forecast_together_as_worked_out_by_hand():
     d, constant = [0, 1, 2, 1], [1.0, 0.5, 0.0, 0.0]
     ar, ma = [[0.5], [], None, [0.2, 0.1]], [[], [0.4], [], []]

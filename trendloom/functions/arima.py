@@ -1,7 +1,7 @@
-"""Per-series ARIMA kernel run inside grouped pandas functions.
+"""ARIMA kernel run inside grouped pandas functions.
 
-Spark distributes the series; this module only fits one short weekly series
-(a few hundred points) at a time with NumPy:
+Spark distributes the series; this module only fits the short weekly series (a few
+hundred points each) of one batch with NumPy, each candidate order to all of them at once:
 
 * ``d`` is chosen by repeated KPSS level-stationarity tests (Kwiatkowski,
   Phillips, Schmidt and Shin, 1992), as in Hyndman and Khandakar (2008).
@@ -19,7 +19,9 @@ Spark distributes the series; this module only fits one short weekly series
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 from statistics import NormalDist
 
 import numpy as np
@@ -105,165 +107,113 @@ def _lag_matrix(w: np.ndarray, lags: int, start: int) -> np.ndarray:
     return np.column_stack([w[start - i : n - i] for i in range(1, lags + 1)]) if lags else np.empty((n - start, 0))
 
 
-def _ma_filter(u: list[float], theta: list[float]) -> list[float]:
-    """e[t] = u[t] - theta_1 e[t-1] - ... - theta_q e[t-q], with e = 0 before the start."""
-    out = [0.0] * len(u)
-    q = len(theta)
-    if q == 1:
-        t1 = theta[0]
-        e1 = 0.0
-        for i, ut in enumerate(u):
-            e1 = ut - t1 * e1
-            out[i] = e1
-    elif q == 2:
-        t1, t2 = theta
-        e1 = e2 = 0.0
-        for i, ut in enumerate(u):
-            e1, e2 = ut - t1 * e1 - t2 * e2, e1
-            out[i] = e1
-    elif q == 3:
-        t1, t2, t3 = theta
-        e1 = e2 = e3 = 0.0
-        for i, ut in enumerate(u):
-            e1, e2, e3 = ut - t1 * e1 - t2 * e2 - t3 * e3, e1, e2
-            out[i] = e1
-    elif q == 4:
-        t1, t2, t3, t4 = theta
-        e1 = e2 = e3 = e4 = 0.0
-        for i, ut in enumerate(u):
-            e1, e2, e3, e4 = ut - t1 * e1 - t2 * e2 - t3 * e3 - t4 * e4, e1, e2, e3
-            out[i] = e1
-    else:
-        earlier = [0.0] * q
-        for i, ut in enumerate(u):
-            e = ut - sum(t * x for t, x in zip(theta, earlier))
-            earlier = [e, *earlier[:-1]]
-            out[i] = e
+def _innovations(w: np.ndarray, order: int) -> np.ndarray:
+    """Residuals of a long autoregression, zero for the first ``order`` weeks."""
+    x = np.hstack([np.ones((len(w) - order, 1)), _lag_matrix(w, order, order)])
+    out = np.zeros(len(w))
+    out[order:] = w[order:] - x @ np.linalg.lstsq(x, w[order:], rcond=None)[0]
     return out
 
 
-def _jacobian(resid: np.ndarray, lags: np.ndarray, theta: np.ndarray, with_constant: bool) -> np.ndarray:
-    """Derivatives of the residuals by constant, AR and MA coefficients, in this order.
+@lru_cache
+def _even_part(q: int) -> np.ndarray:
+    """Turns the products a_i a_j of a polynomial a of degree ``q`` into the coefficients of a(B) a(-B)."""
+    out = np.zeros((q + 1, q + 1, q + 1))
+    for i in range(q + 1):
+        for j in range(i % 2, q + 1, 2):
+            out[i, j, (i + j) // 2] = (-1) ** j
+    return out.reshape(-1, q + 1)
 
-    Each is its own input passed through the MA filter. The filter is linear, so
-    its response to a single impulse is found once and convolved with the inputs;
-    inputs that are shifted copies have shifted results.
+
+def ma_filter(u: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """e[t] = u[t] - theta_1 e[t-1] - ... - theta_q e[t-q], with e = 0 before the start.
+
+    ``u`` has the axes series, column and week, ``theta`` one row per series. With
+    a(B) = 1 + theta_1 B + ..., 1 / a(B) is a(-B) over a(B) a(-B), and that has even
+    powers only. So every step doubles the lags that are left, and a few steps on
+    whole arrays replace a loop over weeks.
     """
-    m = len(resid)
-    response = np.asarray(_ma_filter([1.0] + [0.0] * (m - 1), theta.tolist()))
-    columns = [np.cumsum(response)] if with_constant else []
-    columns += [np.convolve(response, lag)[:m] for lag in lags.T]
-    filtered = np.convolve(response, resid)[:m]
-    columns += [np.concatenate([np.zeros(i), filtered[: m - i]]) for i in range(1, len(theta) + 1)]
-    return -np.column_stack(columns)
-
-
-def css_residuals(w: np.ndarray, c: float, ar, ma, start: int) -> np.ndarray:
-    """Conditional residuals for t >= ``start`` with earlier residuals set to zero."""
-    p = len(ar)
-    u = w[start:] - c
-    if p:
-        u = u - _lag_matrix(w, p, start) @ np.asarray(ar)
-    if not len(ma):
-        return u
-    return np.asarray(_ma_filter(u.tolist(), [float(x) for x in ma]))
-
-
-def _fit_arma(w: np.ndarray, p: int, q: int, with_constant: bool, start: int):
-    """Fit ARMA(p, q) to ``w`` by conditional least squares; None if it fails.
-
-    Trial steps into a non-invertible region overflow; they are rejected by
-    the decrease test, so floating-point warnings are not raised for them.
+    weeks, q = u.shape[-1], theta.shape[1]
+    a = np.hstack([np.ones((len(theta), 1)), theta])
+    lag = 1
+    while lag < weeks and not np.abs(a[:, 1:]).max() < 1e-18:
+        out = u.copy()
+        for i in range(1, min(q, (weeks - 1) // lag) + 1):
+            out[..., i * lag :] += ((-1) ** i * a[:, i])[:, None, None] * u[..., : -i * lag]
+        u, lag = out, 2 * lag
+        a = (a[:, :, None] * a[:, None, :]).reshape(len(a), -1) @ _even_part(q)
+    return u
+
+
+def _fit_together(ws: list[np.ndarray], noise: list[np.ndarray], settled: list[int], p: int, q: int, with_constant: bool, start: int):
+    """Fit ARMA(p, q) to each of ``ws`` by conditional least squares, all at once.
+
+    Starts from least squares on lagged values and, from week ``settled`` on, on
+    lagged innovations ``noise``; then Gauss-Newton, where a step that
+    gains nothing is halved up to seven times. Series end in
+    the last column, and shorter ones are padded with zeros in front, which
+    leaves their residuals as they are. Returns coefficients (constant, AR, MA),
+    residuals and their sum of squares. Trial steps into a non-invertible region
+    overflow and fail the decrease test, so they raise no floating-point warnings.
     """
-    with np.errstate(over="ignore", invalid="ignore"):
-        return _fit_arma_css(w, p, q, with_constant, start)
-
+    w = _table(ws, right=True)
+    length, weeks = np.array([len(one) for one in ws]), w.shape[1] - start
+    since = lambda week: np.arange(weeks) >= (weeks - length + week)[:, None]
+    used = since(start)
+    target = np.where(used, w[:, start:], 0.0)
+    inputs = [np.ones_like(target)] if with_constant else []
+    inputs += [w[:, start - i : w.shape[1] - i] for i in range(1, p + 1)]
+    x = np.stack(inputs, axis=1) * used[:, None] if inputs else np.zeros((len(ws), 0, weeks))
+    columns, fixed = x, x.shape[1]
+    if q:
+        e = np.hstack([np.zeros((len(ws), q)), _table(noise, right=True)])
+        lagged = np.stack([e[:, q + start - i : e.shape[1] - i] for i in range(1, q + 1)], axis=1)
+        columns = np.concatenate([x, lagged], axis=1) * since(np.array(settled))[:, None]
+    moments = columns @ target[:, :, None]
+    beta = (np.linalg.pinv(columns @ columns.transpose(0, 2, 1), rcond=1e-13, hermitian=True) @ moments)[:, :, 0]
+    for row in beta:
+        if not _invertible(row[fixed:].tolist()):
+            row[fixed:] = 0.0
+
+    def residuals(rows: np.ndarray, b: np.ndarray) -> np.ndarray:
+        u = target[rows] - (b[:, None, :fixed] @ x[rows])[:, 0]
+        return ma_filter(u[:, None], b[:, fixed:])[:, 0] if q else u
 
-def _fit_arma_css(w: np.ndarray, p: int, q: int, with_constant: bool, start: int):
-    n = len(w)
-    m = n - start
-    k = p + q + (1 if with_constant else 0)
-    if m <= k + 1:
-        return None
-    target = w[start:]
-    if q == 0:
-        cols = [_lag_matrix(w, p, start)]
-        if with_constant:
-            cols.insert(0, np.ones((m, 1)))
-        x = np.hstack(cols) if cols else np.empty((m, 0))
-        if x.shape[1]:
-            beta = np.linalg.lstsq(x, target, rcond=None)[0]
-        else:
-            beta = np.empty(0)
-        c = float(beta[0]) if with_constant else 0.0
-        ar = [float(b) for b in beta[1 if with_constant else 0 :]]
-        if not _stationary(ar):
-            return None
-        resid = css_residuals(w, c, ar, [], start)
-        return c, ar, [], float(resid @ resid), m
-    # Hannan-Rissanen: a long autoregression estimates the innovations.
-    long_order = max(p + q + 1, min(int(round(math.log(n) ** 2)), n // 4, 20))
-    if n - long_order <= long_order + 2:
-        return None
-    xl = np.hstack([np.ones((n - long_order, 1)), _lag_matrix(w, long_order, long_order)])
-    bl = np.linalg.lstsq(xl, w[long_order:], rcond=None)[0]
-    innov = np.zeros(n)
-    innov[long_order:] = w[long_order:] - xl @ bl
-    s0 = max(start, long_order + q)
-    if n - s0 <= k + 1:
-        s0 = start
-    cols = [_lag_matrix(w, p, s0), _lag_matrix(innov, q, s0)]
-    if with_constant:
-        cols.insert(0, np.ones((n - s0, 1)))
-    beta = np.asarray(np.linalg.lstsq(np.hstack(cols), w[s0:], rcond=None)[0], dtype=float)
-    split = 1 if with_constant else 0
-    ar_lags = _lag_matrix(w, p, start)
-
-    def unpack(b):
-        c = float(b[0]) if with_constant else 0.0
-        return c, b[split : split + p], b[split + p :]
-
-    def resid_of(b):
-        c, ar, ma = unpack(b)
-        u = target - c
-        if p:
-            u = u - ar_lags @ ar
-        return np.asarray(_ma_filter(u.tolist(), ma.tolist()))
-
-    if not _invertible(list(beta[split + p :])):
-        beta[split + p :] = 0.0
-    r = resid_of(beta)
-    sse = float(r @ r)
-    eye = np.eye(len(beta))
-    # Gauss-Newton refinement with step halving.
-    for _ in range(12):
-        jac = _jacobian(r, ar_lags, beta[split + p :], with_constant)
-        normal = jac.T @ jac
-        try:
-            step = np.linalg.solve(normal + 1e-10 * np.trace(normal) * eye, -(jac.T @ r))
-        except np.linalg.LinAlgError:
-            break
-        improved = False
-        done = False
-        # Steps into a non-invertible region make the conditional residuals
-        # explode and fail the decrease test; the final fit is checked below.
-        for _ in range(8):
-            cand = beta + step
-            rc = resid_of(cand)
-            sc = float(rc @ rc)
-            if np.isfinite(sc) and sc < sse:
-                beta, r, improved = cand, rc, True
-                done = (sse - sc) <= 1e-7 * max(sse, 1e-12)
-                sse = sc
+    with np.errstate(over="ignore", invalid="ignore"):
+        active = np.arange(len(ws))
+        r = residuals(active, beta)
+        sse = np.sum(r * r, axis=1)
+        for _ in range(12 if beta.shape[1] else 0):
+            # The residuals' derivatives are the inputs passed through the same filter.
+            slopes = np.concatenate([x[active], r[active, None]], axis=1)
+            slopes = ma_filter(slopes, beta[active, fixed:]) if q else slopes
+            late = [np.pad(slopes[:, fixed, : weeks - i], ((0, 0), (i, 0)))[:, None] for i in range(1, q + 1)]
+            slopes = np.concatenate([slopes[:, :fixed], *late], axis=1)
+            normal = slopes @ slopes.transpose(0, 2, 1)
+            ridge = 1e-10 * np.trace(normal, axis1=1, axis2=2) + 1e-30
+            slope = slopes @ r[active, :, None]
+            step = np.linalg.solve(normal + ridge[:, None, None] * np.eye(normal.shape[1]), slope)[:, :, 0]
+            # No trials where the step promises to gain next to nothing.
+            gain = np.sum(step * slope[:, :, 0], axis=1)
+            moving, left = np.zeros(len(active), bool), np.flatnonzero(gain > 1e-9 * sse[active])
+            for shares in (np.ones(1), 0.5 ** np.arange(1, 8)):
+                if not len(left):
+                    break
+                rows = np.repeat(active[left], len(shares))
+                trial = beta[rows] + (step[left, None] * shares[:, None]).reshape(len(rows), -1)
+                trial_r = residuals(rows, trial)
+                trial_sse = np.sum(trial_r * trial_r, axis=1)
+                better = (trial_sse < sse[rows]).reshape(len(left), -1)
+                hit = better.any(axis=1)
+                at = (np.arange(len(left)) * len(shares) + better.argmax(axis=1))[hit]
+                won = rows[at]
+                moving[left[hit]] = (sse[won] - trial_sse[at]) > 1e-7 * np.maximum(sse[won], 1e-12)
+                beta[won], r[won], sse[won] = trial[at], trial_r[at], trial_sse[at]
+                left = left[~hit]
+            active = active[moving]
+            if not len(active):
                 break
-            step = step / 2.0
-        if not improved or done:
-            break
-    c, ar, ma = unpack(beta)
-    ar, ma = [float(a) for a in ar], [float(t) for t in ma]
-    if not (_stationary(ar) and _invertible(ma)) or not np.isfinite(sse):
-        return None
-    return c, ar, ma, sse, m
+    return beta, r, sse
 
 
 def _orders(min_order: int, max_order: int):
@@ -272,85 +222,110 @@ def _orders(min_order: int, max_order: int):
             yield p, total - p
 
 
-def fit_series(
-    y: np.ndarray,
+def fit_many(
+    series: Sequence[np.ndarray],
     min_order: int = 0,
     max_order: int = 2,
     order: tuple[int, int, int] | None = None,
     drift: bool | None = None,
-    cache: dict | None = None,
-) -> Fit:
-    """Fit ARIMA to ``y``: the given ``order``, or the lowest-AIC order searched.
+    caches: Sequence[dict] | None = None,
+) -> list[Fit | ValueError]:
+    """Fit ARIMA to each series: the given ``order``, or the lowest-AIC order searched.
 
     The search bound applies to ``p + q``. With ``d = 0`` a mean is always
     fitted; with ``d = 1`` both drift and no drift are tried unless ``drift``
-    pins it; with ``d = 2`` no constant is fitted. ``cache`` may be shared by
-    several searches over the same ``y``: candidates fitted on the same
-    observations are then fitted once.
+    pins it; with ``d = 2`` no constant is fitted. ``caches``, one per series, may
+    be shared by several searches over the same series: candidates fitted on
+    the same observations are then fitted once. A series that cannot be fitted
+    has the error in its place.
     """
-    y = np.asarray(y, dtype=float)
-    cache = {} if cache is None else cache
-    if order is not None:
-        d = order[1]
-        candidates = [(order[0], order[2])]
-    else:
-        if "d" not in cache:
-            cache["d"] = choose_d(y)
-        d = cache["d"]
-        candidates = list(_orders(min_order, max_order))
-    w = np.diff(y, d) if d else y
-    if len(w) < 3:
-        raise ValueError(f"series too short to fit: {len(y)} points")
+    candidates = list(_orders(min_order, max_order)) if order is None else [(order[0], order[2])]
     if not candidates:
-        raise ValueError(f"no ARIMA order with {min_order} <= p + q <= {max_order}")
+        return [ValueError(f"no ARIMA order with {min_order} <= p + q <= {max_order}") for _ in series]
     start = max(p for p, _ in candidates)
-    if d == 0:
-        constants = [True]
-    elif d == 1:
-        constants = [drift] if drift is not None else [True, False]
-    else:
-        constants = [bool(drift)] if drift is not None else [False]
-
-    def attempt(p: int, q: int, with_constant: bool) -> Fit | None:
-        key = (d, p, q, with_constant, start)
-        if key not in cache:
-            cache[key] = _candidate(w, y, d, p, q, with_constant, start)
-        return cache[key]
-
-    best: Fit | None = None
-    for p, q in candidates:
-        for with_constant in constants:
-            fit = attempt(p, q, with_constant)
-            if fit is not None and (best is None or fit.aic < best.aic - 1e-9):
-                best = fit
-    if best is None:
-        raise ValueError("no candidate order could be fitted")
-    return best
-
-
-def _candidate(w, y, d, p, q, with_constant, start) -> Fit | None:
-    res = _fit_arma(w, p, q, with_constant, start)
-    if res is None:
-        return None
-    c, ar, ma, sse, m = res
-    variance, loglik, aic = score(sse, m, p + q + (1 if with_constant else 0))
-    resid = css_residuals(w, c, ar, ma, start)
-    return Fit(
-        p=p,
-        d=d,
-        q=q,
-        has_drift=bool(with_constant and d >= 1),
-        constant=c,
-        ar=ar,
-        ma=ma,
-        variance=variance,
-        log_likelihood=loglik,
-        aic=aic,
-        n_used=m,
-        tail_y=[float(v) for v in y[len(y) - d :]] if d else [],
-        tail_w=[float(v) for v in w[len(w) - p :]] if p else [],
-        resid_tail=[float(v) for v in resid[len(resid) - q :]] if q else [],
-    )
+    out: list[Fit | ValueError] = [ValueError("no candidate order could be fitted") for _ in series]
+    alike: dict[int, list[tuple[int, np.ndarray, np.ndarray, dict]]] = {}
+    for i, (y, cache) in enumerate(zip(series, caches or [{} for _ in series])):
+        y = np.asarray(y, dtype=float)
+        if not np.all(np.isfinite(y)):
+            out[i] = ValueError("series has values that are not finite")
+            continue
+        if order is None and "d" not in cache:
+            cache["d"] = choose_d(y)
+        d = cache["d"] if order is None else order[1]
+        if len(y) - d < 3:
+            out[i] = ValueError(f"series too short to fit: {len(y)} points")
+            continue
+        alike.setdefault(d, []).append((i, y, np.diff(y, d), cache))
+    for d, members in alike.items():
+        if d == 0:
+            constants = [True]
+        elif drift is not None:
+            constants = [bool(drift)]
+        else:
+            constants = [True, False] if d == 1 else [False]
+        for p, q in candidates:
+            for with_constant in constants:
+                key = (d, p, q, with_constant, start)
+                _fit_missing([member[1:] for member in members if key not in member[3]], key)
+                for i, _, _, cache in members:
+                    fit = cache[key]
+                    if fit is not None and (isinstance(out[i], ValueError) or fit.aic < out[i].aic - 1e-9):
+                        out[i] = fit
+    return out
+
+
+def fit_series(y: np.ndarray, *bounds: int, cache: dict | None = None, **options) -> Fit:
+    """``fit_many`` for a single series; raises its error."""
+    (fit,) = fit_many([y], *bounds, caches=None if cache is None else [cache], **options)
+    if isinstance(fit, ValueError):
+        raise fit
+    return fit
+
+
+def _fit_missing(members: list[tuple[np.ndarray, np.ndarray, dict]], key: tuple[int, int, int, bool, int]) -> None:
+    """Fit one candidate to all (y, differenced y, cache) and keep each fit, or None, in the cache."""
+    d, p, q, with_constant, start = key
+    k = p + q + with_constant
+    ready, noise, settled = [], [], []
+    for y, w, cache in members:
+        cache[key] = None
+        n = len(w)
+        # Hannan-Rissanen: a long autoregression estimates the innovations.
+        long_order = max(p + q + 1, min(int(round(math.log(n) ** 2)), n // 4, 20))
+        if n - start <= k + 1 or (q and n - long_order <= long_order + 2):
+            continue
+        ready.append((y, w, cache))
+        if q:
+            if (known := ("innovations", d, long_order)) not in cache:
+                cache[known] = _innovations(w, long_order)
+            noise.append(cache[known])
+            from_week = max(start, long_order + q)
+            settled.append(from_week if n - from_week > k + 1 else start)
+    if not ready:
+        return
+    beta, resid, sse = _fit_together([w for _, w, _ in ready], noise, settled, p, q, with_constant, start)
+    for (y, w, cache), b, r, total in zip(ready, beta.tolist(), resid, sse.tolist()):
+        ar, ma = b[with_constant : with_constant + p], b[with_constant + p :]
+        if not (math.isfinite(total) and _stationary(ar) and _invertible(ma)):
+            continue
+        variance, loglik, aic = score(total, len(w) - start, k)
+        cache[key] = Fit(
+            p=p,
+            d=d,
+            q=q,
+            has_drift=bool(with_constant and d >= 1),
+            constant=b[0] if with_constant else 0.0,
+            ar=ar,
+            ma=ma,
+            variance=variance,
+            log_likelihood=loglik,
+            aic=aic,
+            n_used=len(w) - start,
+            tail_y=y[len(y) - d :].tolist(),
+            tail_w=w[len(w) - p :].tolist(),
+            resid_tail=r[len(r) - q :].tolist(),
+        )
 
 
 def _table(lists, right: bool = False) -> np.ndarray:

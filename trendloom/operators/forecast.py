@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendloom.functions.arima import VARIANCE_FLOOR, Z_95, fit_series, forecast_paths
+from trendloom.functions.arima import VARIANCE_FLOOR, Z_95, fit_many, forecast_paths
 from trendloom.functions.columns import ladder, ratio, week_timestamp
 from trendloom.functions.joins import join_lookup
 from trendloom.session import ship_package
@@ -313,51 +313,57 @@ def drift_forecast(model: DataFrame, id_cols: Sequence[str] = ("term",), horizon
 
 
 # grouped ARIMA fit --------------------------------------------------------------
-def _fit_group(pdf: pd.DataFrame, ids: list[str], configs: list[ModelConfig], with_seasonal: bool):
-    pdf = pdf.sort_values("epoch_seconds")
-    y = pdf["score"].to_numpy(dtype=float)
-    seasonal = pdf["seasonal"].to_numpy(dtype=float) if with_seasonal else np.zeros(len(y))
-    key = {c: pdf[c].iloc[0] for c in ids}
-    last_seconds = int(pdf["epoch_seconds"].iloc[-1])
-    rows = []
+def _fit_groups(groups: list[pd.DataFrame], ids: list[str], configs: list[ModelConfig], with_seasonal: bool, chosen: str | None):
+    """One row per series in ``groups`` and configuration that applies to it."""
+    scores = [group["score"].to_numpy(dtype=float) for group in groups]
     # Configurations that search the same (adjusted) series share fitted candidates.
-    caches: dict[bool, dict] = {True: {}, False: {}}
+    caches: dict[bool, list[dict]] = {adjusted: [{} for _ in groups] for adjusted in (True, False)}
+    rows = []
     for cfg in configs:
-        row = dict(key)
-        row.update(model_name=cfg.model_name, horizon=cfg.horizon, n_obs=len(y), last_epoch_seconds=last_seconds)
-        use_seasonal = cfg.decompose and with_seasonal and len(y) >= 2 * PERIOD
-        adjusted = y - seasonal if use_seasonal else y
-        try:
-            if cfg.order is not None or not cfg.auto_arima:
-                order = cfg.order or (0, 1, 0)
-                fit = fit_series(adjusted, order=order, drift=cfg.drift)
+        members = [i for i, group in enumerate(groups) if not chosen or group[chosen].iloc[0] == cfg.model_name]
+        seasonal = {
+            i: groups[i]["seasonal"].to_numpy(dtype=float)
+            for i in members
+            if cfg.decompose and with_seasonal and len(scores[i]) >= 2 * PERIOD
+        }
+        if cfg.order is not None or not cfg.auto_arima:
+            search = {"order": cfg.order or (0, 1, 0)}
+        else:
+            low = 0 if cfg.min_order is None else int(cfg.min_order)
+            search = {"min_order": low, "max_order": max(low, 2) if cfg.max_order is None else int(cfg.max_order)}
+        fits = fit_many(
+            [scores[i] - seasonal[i] if i in seasonal else scores[i] for i in members],
+            drift=cfg.drift,
+            caches=[caches[i in seasonal][i] for i in members],
+            **search,
+        )
+        for i, fit in zip(members, fits):
+            last = groups[i].iloc[-1]
+            row = {c: last[c] for c in ids}
+            row.update(model_name=cfg.model_name, horizon=cfg.horizon, n_obs=len(scores[i]), last_epoch_seconds=int(last["epoch_seconds"]))
+            if isinstance(fit, ValueError):
+                row.update(status="FAILED", message=f"{type(fit).__name__}: {fit}")
             else:
-                lo = 0 if cfg.min_order is None else int(cfg.min_order)
-                hi = 2 if cfg.max_order is None else int(cfg.max_order)
-                cache = caches[use_seasonal] if cfg.drift is None else None
-                fit = fit_series(adjusted, min_order=lo, max_order=max(lo, hi), drift=cfg.drift, cache=cache)
-            row.update(
-                status="SUCCESS",
-                message=None,
-                non_seasonal_p=fit.p,
-                non_seasonal_d=fit.d,
-                non_seasonal_q=fit.q,
-                has_drift=fit.has_drift,
-                constant=fit.constant,
-                ar=fit.ar,
-                ma=fit.ma,
-                variance=fit.variance,
-                log_likelihood=fit.log_likelihood,
-                AIC=fit.aic,
-                tail_y=fit.tail_y,
-                tail_w=fit.tail_w,
-                resid_tail=fit.resid_tail,
-                seasonal=[float(v) for v in seasonal[:PERIOD]] if use_seasonal else None,
-                next_phase=len(y) % PERIOD,
-            )
-        except Exception as exc:
-            row.update(status="FAILED", message=f"{type(exc).__name__}: {exc}")
-        rows.append(row)
+                row.update(
+                    status="SUCCESS",
+                    message=None,
+                    non_seasonal_p=fit.p,
+                    non_seasonal_d=fit.d,
+                    non_seasonal_q=fit.q,
+                    has_drift=fit.has_drift,
+                    constant=fit.constant,
+                    ar=fit.ar,
+                    ma=fit.ma,
+                    variance=fit.variance,
+                    log_likelihood=fit.log_likelihood,
+                    AIC=fit.aic,
+                    tail_y=fit.tail_y,
+                    tail_w=fit.tail_w,
+                    resid_tail=fit.resid_tail,
+                    seasonal=seasonal[i][:PERIOD].tolist() if i in seasonal else None,
+                    next_phase=len(scores[i]) % PERIOD,
+                )
+            rows.append(row)
     return rows
 
 
@@ -392,9 +398,8 @@ def fit_models(
     ship_package(spark)
     n = partitions or max(spark.sparkContext.defaultParallelism * 4, 8)
     # Hash-partition by series and sort each partition by series and time:
-    # a series' rows are then contiguous, and one pandas function per
-    # partition fits series after series, converting whole Arrow batches
-    # instead of one small batch per series.
+    # a series' rows are then contiguous and in order, and one pandas function per
+    # partition fits all series of an Arrow batch together.
     data = data.repartition(n, *key_cols).sortWithinPartitions(*key_cols, "epoch_seconds")
     schema = _python_model_schema(key_cols)
     names = schema.names
@@ -403,11 +408,8 @@ def fit_models(
         return pd.DataFrame({name: pd.Series([r.get(name) for r in rows], dtype=object) for name in names})
 
     def fit_batch(pdf: pd.DataFrame):
-        rows = []
-        for _, group in pdf.groupby(key_cols, sort=False):
-            wanted = [c for c in configs if not chosen or c.model_name == group[chosen].iloc[0]]
-            rows.extend(_fit_group(group, key_cols, wanted, with_seasonal))
-        return rows
+        groups = [group for _, group in pdf.groupby(key_cols, sort=False)]
+        return _fit_groups(groups, key_cols, configs, with_seasonal, chosen)
 
     def run(batches):
         carry = None
