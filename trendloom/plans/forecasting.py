@@ -17,9 +17,9 @@ from trendloom.operators.backtest import drift_backtest
 from trendloom.operators.prepare import select_terms
 from trendloom.plans.defaults import AS_OF, DRIFT_MODEL, FORECAST_HORIZON, PRODUCTION_MODEL
 from trendloom.plans.queries import panel, watch_terms
-from trendloom.session import fresh_store_root
+from trendloom.session import fresh_store_root, shared_dir
 from trendloom.sources.store import Store
-from trendloom.sources.tables import read_table
+from trendloom.sources.tables import files_state, read_table, table_path
 
 AUTO_MODEL = "forecast_model"
 
@@ -98,11 +98,27 @@ def _auto_model(p: DataFrame, name: str = AUTO_MODEL, terms=None) -> DataFrame:
     return FC.fit_forecaster(p, name, terms=terms, horizon=FORECAST_HORIZON)
 
 
+def _forecasters(spark: SparkSession, root: str) -> tuple[Store, str]:
+    """The shared store of forecasters, and the name there of the one learned from the present deliveries."""
+    state = files_state(spark, table_path(root, "term_interest"))
+    return Store(spark, f"{shared_dir(spark)}/stores/forecasters"), f"{AUTO_MODEL}_{state}"
+
+
+def stored_forecaster(spark: SparkSession, root: str, retrain: bool = False) -> DataFrame:
+    """The stored automatic forecaster of all panel terms.
+
+    It is trained and stored first if there is none yet, if the deliveries have
+    changed since, or on ``retrain``.
+    """
+    store, name = _forecasters(spark, root)
+    if retrain or not store.model_exists(name):
+        store.save_model(name, _auto_model(panel(spark, root)))
+    return store.load_model(name).withColumn("model_name", F.lit(AUTO_MODEL))
+
+
 def fit_forecaster(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the automatic forecaster for every panel term and store it by name."""
-    store = Store(spark, fresh_store_root(spark, "forecaster"))
-    store.save_model(AUTO_MODEL, _auto_model(panel(spark, root)))
-    return FC.evaluate(store.load_model(AUTO_MODEL))
+    """Fit the automatic forecaster for every panel term and store it for later reports."""
+    return FC.evaluate(stored_forecaster(spark, root, retrain=True))
 
 
 def fit_single_series(spark: SparkSession, root: str) -> DataFrame:
@@ -133,6 +149,14 @@ def _grid(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return p, models
 
 
+def _stored_grid(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The panel and the grid's models, stored since several steps read them."""
+    p, models = _grid(spark, root)
+    store = Store(spark, fresh_store_root(spark, "grid-models"))
+    store.replace("models", models)
+    return p, store.read("models")
+
+
 def fit_model_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every configuration fitted for the chosen terms; configurations that succeed."""
     _, models = _grid(spark, root)
@@ -150,15 +174,13 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grid_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    p, models = _grid(spark, root)
-    models = models.persist()
+    p, models = _stored_grid(spark, root)
     return FC.forecast_accuracy(E.latest_actuals(p), FC.forecast(models, horizon=1), by_model=True)
 
 
 def best_model_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Twelve weeks from the configuration with the lowest mean AIC, with its accuracy."""
-    p, models = _grid(spark, root)
-    models = models.persist()
+    p, models = _stored_grid(spark, root)
     best = FC.compare_models(FC.diagnostics(models)).where(F.col("is_best")).select("model_name")
     if best.isEmpty():
         # No configuration fitted any series: fall back to the default forecaster.
@@ -180,23 +202,18 @@ def best_model_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def evaluate_models(spark: SparkSession, root: str) -> DataFrame:
     """Evaluation summary of the stored automatic forecaster."""
-    store = Store(spark, fresh_store_root(spark, "evaluate"))
-    store.save_model(AUTO_MODEL, _auto_model(panel(spark, root)))
-    return FC.evaluate(store.load_model(AUTO_MODEL))
+    return FC.evaluate(stored_forecaster(spark, root))
 
 
 def forecast_auto(spark: SparkSession, root: str) -> DataFrame:
     """Twelve-week forecasts of the stored automatic forecaster for every term."""
-    store = Store(spark, fresh_store_root(spark, "forecast-auto"))
-    store.save_model(AUTO_MODEL, _auto_model(panel(spark, root)))
-    fc = FC.forecast(store.load_model(AUTO_MODEL), horizon=FORECAST_HORIZON)
+    fc = FC.forecast(stored_forecaster(spark, root), horizon=FORECAST_HORIZON)
     return fc.select("term", *FC.FORECAST_COLUMNS)
 
 
 def list_models(spark: SparkSession, root: str) -> DataFrame:
     """Names of the forecasters stored after the configuration grid is saved."""
-    _, models = _grid(spark, root)
-    models = models.persist()
+    _, models = _stored_grid(spark, root)
     store = Store(spark, fresh_store_root(spark, "grid"))
     names = [cfg.model_name for cfg in _configs(spark, root)]
     for name in names:

@@ -29,6 +29,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when files under ``path`` are added, removed or rewritten.
+
+    Only names, sizes and times are read, not the files' contents.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(each)).first()
+    return f"{count}-{int(total or 0):x}"
+
+
 def read_raw(
     spark: SparkSession,
     path: str,
