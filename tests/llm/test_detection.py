@@ -119,6 +119,19 @@ def test_credentials_are_found_by_form_and_by_randomness(spark):
     assert find_secrets(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_secrets_among_very_many_and_beside_long_tokens(spark):
+    draw = random.Random(12)
+    # Made-up digests and keys.
+    digest = lambda n: "".join(draw.choice("0123456789abcdef") for _ in range(n))
+    blob = "".join(draw.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(60))
+    many = " ".join(digest(draw.randrange(20, 40)) for _ in range(20_000))
+    texts = [many, f"{blob} token={blob} {blob}", f"token={blob}/{blob}", f"{blob}:token: '{blob}", f"{blob}-{digest(30)} {blob}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    got = {r.doc_id: r for r in find_secrets(rows).select("doc_id", "base", span_list("added").alias("added")).collect()}
+    assert [(s.start, s.end) for s in got[0].base] == [m.span() for m in re.finditer("[0-9a-f]{24,}", many)]
+    assert [got[i].added for i in range(1, 5)] == ["random:0:60,random:128:188", "", "random:0:60", "random:92:152"]
+
+
 def test_quality_on_texts_held_out(spark):
     draw = random.Random(3)
     good = lambda: ". ".join(_words(draw, draw.randrange(5, 15)).capitalize() for _ in range(draw.randrange(2, 12))) + "."

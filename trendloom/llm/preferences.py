@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.llm.tables import walked
+
 TRAINED_ROLE = "assistant"
 
 
@@ -29,15 +31,15 @@ def _render(turns: Column) -> Column:
 
 def _mask(turns: Column) -> Column:
     """Spans (start, end) of the trained turns' text in the rendered turns, in code points."""
-    spans = F.array().cast("array<struct<start:int,end:int>>")
+    spans = "array<struct<start:int,end:int>>"
 
-    def step(state: Column, turn: Column) -> Column:
-        start = state["at"] + F.char_length(_heading(turn))
+    def step(at: Column, turn: Column) -> tuple[Column, Column]:
+        start = at + F.char_length(_heading(turn))
         end = start + F.char_length(F.coalesce(turn["text"], F.lit("")))
-        mine = F.when(turn["role"] == TRAINED_ROLE, F.array(F.struct(start.alias("start"), end.alias("end")))).otherwise(spans)
-        return F.struct((end + len("<|end|>\n")).alias("at"), F.concat(state["spans"], mine).alias("spans"))
+        trained = F.when(turn["role"] == TRAINED_ROLE, F.array(F.struct(start.alias("start"), end.alias("end"))))
+        return end + len("<|end|>\n"), F.coalesce(trained, F.array().cast(spans))
 
-    return F.aggregate(turns, F.struct(F.lit(0).alias("at"), spans.alias("spans")), step, lambda state: state["spans"])
+    return walked(turns, spans, step)
 
 
 def _conversations(turns: DataFrame, name: str) -> DataFrame:

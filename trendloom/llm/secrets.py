@@ -26,7 +26,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendloom.llm.tables import UPPER, saved
+from trendloom.llm.tables import UPPER, saved, walked
 
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
@@ -53,21 +53,15 @@ def _matches(text: Column, pattern: str) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(found.alias("match"), F.split(text, pattern, -1).alias("gap"))
-    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    spans = "array<struct<start:int,end:int,match:string>>"
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.char_length(part["gap"])
+    def step(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.char_length(part["gap"])
         end = start + F.char_length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    located = F.aggregate(
-        F.filter(parts, lambda part: part["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        step,
-        lambda state: state["spans"],
-    )
-    return F.when(text.rlike(pattern), located).otherwise(none)
+        return end, F.array(F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match")))
+
+    located = walked(F.filter(parts, lambda part: part["match"].isNotNull()), spans, step)
+    return F.when(text.rlike(pattern), located).otherwise(F.array().cast(spans))
 
 
 def _labelled(spans: Column, kind: str) -> Column:
@@ -76,6 +70,18 @@ def _labelled(spans: Column, kind: str) -> Column:
     )
 
 
+def _apart(found: DataFrame) -> DataFrame:
+    """The long tokens (row, start, end, token) that overlap none of their text's base findings."""
+    base = F.transform("base", lambda b: F.struct(b["start"].alias("start"), b["end"].alias("end"), F.lit(None).cast("string").alias("match")))
+    spans = found.where(F.size("tokens") > 0).select("row", F.inline(F.concat(base, "tokens")).alias("start", "end", "token"))
+    earlier, later = (Window.partitionBy("row").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow) for order in (F.asc("start"), F.desc("start")))
+    of_base = lambda place: F.when(F.col("token").isNull(), F.col(place))
+    reached = F.max(of_base("end")).over(earlier)
+    following = F.min(of_base("start")).over(later)
+    placed = spans.withColumns({"reached": F.coalesce(reached, F.lit(0)), "following": F.coalesce(following, F.col("end"))})
+    return placed.where("token is not null and reached <= start and following >= end").select("row", "start", "end", "token")
+
+
 def _with_tests(tokens: DataFrame) -> DataFrame:
     """Add ``random``, whether a token passes every test, and ``surprise``, minus the log10 of its chance."""
     token, n = F.col("token"), F.col("n")
@@ -156,9 +162,7 @@ def find_secrets(docs: DataFrame, false_discoveries: float = 0.01) -> DataFrame:
         ),
         "secret-candidates",
     )
-    apart = lambda token: ~F.exists("base", lambda b: (b["start"] < token["end"]) & (token["start"] < b["end"]))
-    tokens = found.select("row", F.inline(F.filter("tokens", apart))).withColumnRenamed("match", "token")
-    tests = saved(_with_tests(tokens), "secret-tests")
+    tests = saved(_with_tests(_apart(found)), "secret-tests")
     cut = _least_surprise(tests, false_discoveries)
     added = tests.where(F.col("random") & (F.col("surprise") >= F.lit(cut))).withColumn("kind", F.lit(KINDS.index("random")))
     by_row = added.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("added"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +47,33 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def walked(items: Column, spans: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` finds in each item of an array on a walk through it, as one array of type ``spans``.
+
+    ``step`` takes the place reached and an item; it returns the next place and an
+    array. Appending copies what was found before. So findings are gathered in blocks as
+    long as there are blocks, which keeps arrays of very many items affordable.
+    """
+    none = F.array().cast(spans)
+
+    def one(state: Column, item: Column) -> Column:
+        place, found = step(state["at"], item)
+        return F.struct(place.alias("at"), F.concat(state["found"], found).alias("found"))
+
+    def block(state: Column, part: Column) -> Column:
+        add = lambda inner: F.struct(inner["at"].alias("at"), F.concat(state["found"], F.array(inner["found"])).alias("found"))
+        return F.aggregate(part, F.struct(state["at"].alias("at"), none.alias("found")), one, add)
+
+    def walk(array: Column) -> Column:
+        length = F.greatest(F.ceil(F.sqrt(F.size(array))).cast("int"), F.lit(1))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), length)
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans}>").alias("found"))
+        return F.aggregate(F.transform(starts, lambda at: F.slice(array, at, length)), start, block, lambda state: F.flatten(state["found"]))
+
+    # The inner function is given the array, so that it is computed only once.
+    return F.get(F.transform(F.array(items), walk), F.lit(0))
+
+
 def running_total(df: DataFrame, keys: Sequence[str], chunk: str, order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same keys.
 
