@@ -93,6 +93,13 @@ def test_similarity_of_many_regions_in_small_tiles(spark, monkeypatch):
     assert all(sums[a, b][0] == common for a, b, common, _ in want)
 
 
+def test_similarity_with_terms_of_a_single_region_after_others(spark):
+    rows = [(f"r{r:02}", f"t{t:03}", 3) for r in range(21) for t in range(100)] + [("r00", "z", 3)]
+    table = spark.createDataFrame(rows, "dma_name string, term string, score long").coalesce(1)
+    got = region_similarity(table).collect()
+    assert len(got) == 21 * 20 / 2 and {r.common_terms for r in got} == {100}
+
+
 def test_every_delivery_falls_into_one_class(spark):
     sunday, noon = FIRST, datetime(2023, 1, 10, 12)
     valid = ("X", "a", sunday, 1, 50, 7, noon)

@@ -65,6 +65,8 @@ def leading_terms(
 
 #: Cells of a matrix of terms and regions, and regions on each side of a product.
 CELLS, SIDE = 1 << 21, 1024
+#: Fixed types, since terms found in one region each give no pairs to infer them from.
+PAIR_SUMS = pa.schema({"dma_a": pa.string(), "dma_b": pa.string(), "product": pa.float64(), "common_terms": pa.int64()})
 
 
 def _products(term: np.ndarray, region: np.ndarray, value: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -86,7 +88,7 @@ def _products(term: np.ndarray, region: np.ndarray, value: np.ndarray) -> Iterat
             upper = a + left < b + right
             a, b = a[upper], b[upper]
             columns = [names[a + left], names[b + right], product[a, b], common[a, b].astype(np.int64)]
-            yield pa.record_batch([pa.array(c) for c in columns], names=["dma_a", "dma_b", "product", "common_terms"])
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, PAIR_SUMS.types)], schema=PAIR_SUMS)
 
 
 def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
