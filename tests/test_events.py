@@ -99,6 +99,13 @@ def test_published_reports_do_not_change_later(spark):
     assert_same_rows(rows_of_spark(both.select(published)), rows_of_spark(known.select(published)))
 
 
+def test_restated_reports_shuffle_each_delivery_twice(spark):
+    plan = restated_reports(spark.createDataFrame([], TERM_INTEREST))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # By delivery and by term; the sums by region and week are small.
+    assert len([line for line in shuffles if line.startswith("term#")]) == 2 and len(shuffles) == 4
+
+
 def test_spellings_of_one_term_are_merged(spark):
     assert unified("　Café\x0b  DIY\x85") == unified("café diy") == "café diy"
     assert unified("cafe diy") != unified("café diy") and unified("  ") == ""

@@ -34,40 +34,53 @@ def restated_reports(
     delivered = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
     known = raw.withColumn("known", F.greatest("week", F.date_sub(delivered, days - 1)))
     latest = known.groupBy(*KEY, "known").agg(F.max(F.struct("loaded_at", "score", "rank")).alias("latest"))
+    # Copies are gone, so a term has a few rows per region and week. All that follows up
+    # to the sums by region is by term and needs no further shuffle.
+    by_term = latest.select(*KEY, "known", "latest.score").where("term is not null").repartition("term")
     order = Window.partitionBy(*KEY).orderBy("known")
-    scored, score = F.col("latest.score").isNotNull().cast("int"), F.coalesce("latest.score", F.lit(0))
-    versions = latest.select(
+    scored, score = F.col("score").isNotNull().cast("int"), F.coalesce("score", F.lit(0))
+    versions = by_term.select(
         *KEY,
         "known",
-        "latest.score",
+        "score",
         F.lead("known").over(order).isNull().alias("stands"),
         F.lag("known").over(order).isNull().cast("int").alias("new"),
         (scored - F.coalesce(F.lag(scored).over(order), F.lit(0))).alias("scored_change"),
         (score - F.coalesce(F.lag(score).over(order), F.lit(0))).alias("score_change"),
     )
-    scored, score = F.col("score").isNotNull().cast("int"), F.coalesce("score", F.lit(0))
     published = _entry("published", "known", rows=F.col("new"), scored=F.col("scored_change"), total=F.col("score_change"))
     restated = _entry("restated", "week", rows=F.lit(1), scored=scored, total=score)
     both = F.when(F.col("stands"), F.array(published, restated)).otherwise(F.array(published))
     entries = versions.select("term", "dma_name", "week", "score", F.inline(both))
 
+    # Ordered by day alone, the frame ends with all entries of that day.
     so_far = Window.partitionBy("version", "term").orderBy("day")
-    sums = entries.groupBy("version", "term", "day").agg(*[F.sum(c).alias(c) for c in ("rows", "scored", "total")])
     rows, scored, total = (F.sum(c).over(so_far) for c in ("rows", "scored", "total"))
     reported = F.coalesce((rows > min_rows) & (ratio(total, scored) > min_avg), F.lit(False))
-    terms = sums.select("version", "term", F.col("day").alias("week"), reported.alias("reported"))
+    on_time = (F.col("day") == F.col("week")) & (F.col("week") >= as_date(since))
+    shown = entries.withColumn("reported", reported).where(on_time)
+    place = F.row_number().over(Window.partitionBy("version", "term", "week").orderBy("dma_name"))
+    shown = shown.withColumn("first", place == 1)
 
-    on_time = entries.where((F.col("day") == F.col("week")) & (F.col("week") >= as_date(since))).drop("day")
-    shown = on_time.join(terms, ["version", "term", "week"])
-    columns = {
-        "terms": F.count_distinct(F.when(F.col("reported"), F.col("term"))),
-        "dmas": F.count_distinct(F.when(F.col("reported"), F.col("dma_name"))),
-        "avg_score": F.avg(F.when(F.col("reported"), F.col("score"))),
-    }
-    by_version = shown.groupBy("week", "version").agg(*[c.alias(name) for name, c in columns.items()])
+    score = F.when(F.col("reported"), F.col("score"))
+    by_region = shown.groupBy("week", "version", "dma_name").agg(
+        F.count_if(F.col("reported") & F.col("first")).alias("terms"),
+        F.max("reported").alias("reported"),
+        F.sum(score).alias("total"),
+        F.count(score).alias("scored"),
+    )
 
     def of(version: str, name: str) -> F.Column:
-        value = F.max(F.when(F.col("version") == version, F.col(name)))
-        return (value if name == "avg_score" else F.coalesce(value, F.lit(0))).alias(f"{version}_{name}")
+        def own(column: str) -> F.Column:
+            return F.when(F.col("version") == version, F.col(column))
 
-    return by_version.groupBy("week").agg(*[of(v, name) for name in columns for v in ("published", "restated")])
+        values = {
+            "terms": F.coalesce(F.sum(own("terms")), F.lit(0)),
+            "dmas": F.count_if(own("reported") & F.col("dma_name").isNotNull()),
+            "avg_score": ratio(F.sum(own("total")), F.sum(own("scored"))),
+        }
+        return values[name].alias(f"{version}_{name}")
+
+    return by_region.groupBy("week").agg(
+        *[of(v, name) for name in ("terms", "dmas", "avg_score") for v in ("published", "restated")]
+    )
