@@ -38,6 +38,23 @@ def test_alert_history_equals_running_the_report_week_by_week(spark):
     rows.unpersist()
 
 
+def test_alert_history_with_copies_and_missing_scores(spark):
+    draw = np.random.default_rng(4)
+    rows = []
+    for pair in range(60):
+        for n in np.flatnonzero(draw.random(30) < 0.6):
+            for score in draw.choice([None, 11, 15, 22, 40], 2):
+                rows += [(f"t{pair}", "r", date(2026, 1, 4) + timedelta(weeks=int(n)), score)] * int(draw.integers(1, 7))
+    panel_rows = spark.createDataFrame(rows, "term string, dma_name string, week date, score long").persist()
+    history = trend_alert_history(panel_rows)
+    # Each row is repeated for many weeks, so nothing in it may be an array.
+    assert "lambda" not in history._jdf.queryExecution().optimizedPlan().toString()
+    got = {r.as_of: r.alerts for r in history.collect()}
+    for as_of in (date(2026, 2, 1), date(2026, 4, 5), date(2026, 7, 5)):
+        assert got.get(as_of, 0) == trending_terms(panel_rows.where(panel_rows.week <= as_of), as_of).count() > 0
+    panel_rows.unpersist()
+
+
 def test_backtest_equals_a_plain_loop(spark):
     draw, rows, expected = np.random.default_rng(4), [], {}
     for term in "abcdefghij":

@@ -188,6 +188,38 @@ def trending_terms_last(
     return _keep_growing(rated, min_previous, min_latest, min_growth)
 
 
+def _baselines_by_reach(runs: DataFrame, rows: int) -> DataFrame:
+    """Add to each run the weeks of the ``rows`` runs before it, and its greatest baseline over the nearest of them.
+
+    ``week_i`` is the week of the i-th run before, ``best_i`` the greatest baseline
+    among the run's copies when only the i nearest runs count. It equals
+    ``best_baseline`` but needs no arrays: of the ``room`` rows before a copy that
+    are not copies of its own run, each run gives those that nearer ones leave.
+    """
+    order = _series_order()
+    for i in range(1, rows + 1):
+        runs = runs.withColumns({f"{name}_{i}": F.lag(source, i).over(order) for name, source in (("week", "week"), ("score", "score"), ("c", "c"))})
+    reached = F.lit(0).cast("long")
+    for i in range(1, rows + 1):
+        reached = reached + F.coalesce(F.col(f"c_{i}"), F.lit(0))
+        runs = runs.withColumn(f"reached_{i}", reached)
+    own, scored = F.coalesce("score", F.lit(0)), F.col("score").isNotNull().cast("int")
+    best = {}
+    for reach in range(rows + 1):
+        means = [F.when(F.col("c") > rows, F.col("score").cast("double"))]
+        for copies in range(rows):
+            room, total, count, taken = rows - copies, own * copies, scored * copies, F.lit(0)
+            for i in range(1, min(reach, room) + 1):
+                upto = F.least(F.col(f"reached_{i}"), F.lit(room))
+                total = total + F.coalesce(F.col(f"score_{i}"), F.lit(0)) * (upto - taken)
+                count = count + F.col(f"score_{i}").isNotNull().cast("int") * (upto - taken)
+                taken = upto
+            means.append(F.when(F.col("c") > copies, ratio(total.cast("double"), count)))
+        best[f"best_{reach}"] = F.greatest(*means)
+    weeks = [f"week_{i}" for i in range(1, rows + 1)]
+    return runs.select("term", "dma_name", "week", "score", "c", *weeks, *[column.alias(name) for name, column in best.items()])
+
+
 def trend_alert_history(
     panel: DataFrame,
     days: int = 56,
@@ -210,16 +242,17 @@ def trend_alert_history(
     a row are counted, not repeated. Weeks are seven days apart.
     """
     runs = panel.groupBy("term", "dma_name", "week", "score").agg(F.count(F.lit(1)).alias("c"))
-    before = F.collect_list(F.struct("week", "score", "c")).over(_series_order().rowsBetween(-rows, -1))
+    runs = _baselines_by_reach(runs, rows)
     steps = F.sequence(F.lit(-(judged_days // 7)), F.lit(days // 7))
-    seen = runs.withColumn("before", before).withColumn("step", F.explode(steps))
-    seen = seen.withColumn("as_of", F.date_add("week", F.col("step") * 7))
-    inside = F.filter("before", lambda run: run["week"] >= F.date_sub(F.col("as_of"), days))
-    seen = with_copy_baselines(seen.withColumn("before", inside), rows)
+    seen = runs.withColumn("step", F.explode(steps)).withColumn("as_of", F.date_add("week", F.col("step") * 7))
+    # The runs before a row are in order, so those inside the window of the week are the nearest ones.
+    since, previous = F.date_sub("as_of", days), F.col("best_0")
+    for reach in range(1, rows + 1):
+        previous = F.when(F.col(f"week_{reach}") >= since, F.col(f"best_{reach}")).otherwise(previous)
     now, later = F.col("step") >= 0, (F.col("step") < 0) & F.col("score").isNotNull()
     per_pair = seen.groupBy("term", "dma_name", "as_of").agg(
         F.max(F.when(now, F.col("score"))).alias("latest_score"),
-        F.max(F.when(now, best_baseline(rows))).alias("previous"),
+        F.max(F.when(now, previous)).alias("previous"),
         F.sum(F.when(later, F.col("score") * F.col("c"))).alias("later_sum"),
         F.sum(F.when(later, F.col("c"))).alias("later_rows"),
     )
