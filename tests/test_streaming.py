@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 
+from tests.conftest import sample
 from trendloom.sources.schemas import TERM_INTEREST
 from trendloom.streaming.interest import stream_upsert, stream_weekly_health
 
@@ -87,3 +88,9 @@ def test_a_batch_replayed_after_a_failure_counts_once(spark, scratch_dir):
         os.remove(os.path.join(state, "checkpoint", "commits", name))
     again = stream_weekly_health(spark, source, state).collect()
     assert first == again and again[0].total_records == 3
+
+
+def test_a_single_batch_is_read_without_merging(spark, scratch_dir):
+    current = stream_upsert(spark, f"{sample('sf0.001')}/term_interest.parquet", scratch_dir)
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    assert current.count() == current.select("term", "dma_name", "week").distinct().count() > 0

@@ -30,6 +30,11 @@ COMMITTED = T.StructType([T.StructField("upto", T.LongType())])
 NO_SNAPSHOT = -1
 
 
+def _batches(changes: DataFrame) -> set[int]:
+    """Ids of the batches in ``changes``, known from their folders without reading rows."""
+    return {int(path.split("batch_id=")[1].split("/")[0]) for path in changes.inputFiles()}
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """Where and how the aggregates of one stream are kept.
@@ -66,6 +71,11 @@ class KeyedTable:
         if snapshot != NO_SNAPSHOT:
             parts = self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/upto={snapshot}")
         changes = self._changes(snapshot)
+        if changes is None and snapshot != NO_SNAPSHOT:
+            return parts
+        if changes is not None and snapshot == NO_SNAPSHOT and len(_batches(changes)) == 1:
+            # A batch has one row per key already, so there is nothing to merge.
+            return changes.select(*self.schema.names)
         if changes is not None:
             parts = parts.unionByName(changes.select(*self.schema.names))
         return parts.groupBy(*self.keys).agg(*[merge(name).alias(name) for name, merge in self.merges.items()])
@@ -109,8 +119,7 @@ class KeyedTable:
         changes = self._changes(snapshot)
         if changes is None:
             return None
-        # Batch ids are successive, and those of the folders are known without reading rows.
-        last = max(int(path.split("batch_id=")[1].split("/")[0]) for path in changes.inputFiles())
+        last = max(_batches(changes))  # batch ids are successive
         if last - snapshot < every:
             return None
         self._merged(snapshot).write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={last}")
