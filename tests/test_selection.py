@@ -10,6 +10,7 @@ from tests.frames import assert_same_rows, rows_of_spark
 from trendloom.operators.campaigns import rank_campaigns, regional_forecasts
 from trendloom.operators.forecast import ModelConfig, regularize
 from trendloom.operators.selection import fit_chosen, trial_errors
+from trendloom.sources.schemas import PANEL
 
 FIRST = date(2023, 1, 1)
 CONFIGS = [ModelConfig("searched", max_order=1, decompose=False), ModelConfig("failing", order=(90, 0, 0), auto_arima=False)]
@@ -70,3 +71,11 @@ def test_ranks_equal_one_sort_by_region(spark):
         own.sort(key=lambda r: (r[4] is None, -(r[4] or 0), r[0]))
         want += [(*row, place) for place, row in enumerate(own, 1)]
     assert_same_rows(rows_of_spark(got), want)
+
+
+def test_regional_forecasts_deal_the_panel_once_for_each_use(spark):
+    forecasts = regional_forecasts(spark.createDataFrame([], PANEL), week(55))
+    plan = forecasts._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(term#" in line]
+    # The means by week are shuffled for the models and for the last weeks, not again to choose pairs.
+    assert len([line for line in shuffles if ", week#" in line]) == 2 and len(shuffles) == 6

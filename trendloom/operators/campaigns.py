@@ -21,10 +21,12 @@ def regional_forecasts(panel: DataFrame, active_since: str | date, min_weeks: in
     after the panel's last; a pair that ended earlier is forecast further ahead. A
     pair that cannot be fitted has a null ``expected_avg``.
     """
-    cells = panel.where("score is not null").groupBy(*PAIR, "week").agg(F.avg("score").alias("score"))
-    current = (F.count(F.lit(1)) > min_weeks) & (F.max("week") >= as_date(active_since))
-    pairs = cells.groupBy(*PAIR).agg(current.alias("current")).where("current").select(*PAIR)
-    rows = cells.join(pairs, PAIR)
+    known = panel.where("score is not null and dma_name is not null")
+    cells = known.groupBy(*PAIR, "week").agg(F.avg("score").alias("score"))
+    # A window deals the cells by pair, which the weekly series need anyway.
+    whole = Window.partitionBy(*PAIR)
+    current = (F.count(F.lit(1)).over(whole) > min_weeks) & (F.max("week").over(whole) >= as_date(active_since))
+    rows = cells.withColumn("current", current).where("current").drop("current")
     model = fit_forecaster(rows, "regional", id_cols=PAIR, decompose_series=False)
     end = panel.agg(week_timestamp(F.max("week")).alias("end"))
     behind = (F.unix_seconds("end") - F.unix_seconds("last_timestamp")) / F.lit(7 * 86400)
