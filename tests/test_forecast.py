@@ -6,10 +6,11 @@ import re
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from trendloom.functions.arima import fit_many, fit_series, forecast_paths, kpss_statistic, ma_filter
+from trendloom.functions.arima import _slopes, fit_many, fit_series, forecast_paths, kpss_statistic, ma_filter
 from trendloom.operators import forecast as FC
 from trendloom.sources.store import Store
 
@@ -230,6 +231,28 @@ def test_the_filter_follows_its_recursion():
     assert ma_filter(u, theta) == pytest.approx(want[:, :, 3:], abs=1e-9)
 
 
+def test_slopes_are_the_derivatives_of_the_residuals():
+    rng = np.random.default_rng(4)
+    first, theta = np.array([0, 7]), np.array([[0.5, 0.2], [-0.4, 0.1]])
+    values = rng.normal(size=(2, 63))
+    x = np.stack([np.ones((2, 60)), *(values[:, 3 - i : 63 - i] for i in (1, 2, 3))], axis=1)
+    x *= (np.arange(60) >= first[:, None])[:, None]
+    r = ma_filter(x[:, 1:2] - 0.3 * x[:, 2:3], theta)[:, 0]
+    lagged = np.stack([np.pad(r, ((0, 0), (i, 0)))[:, :60] for i in (1, 2)], axis=1)
+    want = ma_filter(np.concatenate([x, lagged], axis=1), theta)
+    assert _slopes(x, r, theta, first, 3) == pytest.approx(want, abs=1e-9)
+
+
+def test_many_small_batches_are_fitted_together_without_splitting_a_series():
+    rows = pd.DataFrame({"term": np.repeat(list("abcdef"), 10), "score": np.arange(60.0)})
+    batches = [rows[i : i + 7] for i in range(0, 60, 7)]
+    (together,) = FC.whole_series(batches, ["term"])
+    assert together.equals(rows)
+    parts = list(FC.whole_series(batches, ["term"], rows=25))
+    assert len(parts) == 3 and pd.concat(parts, ignore_index=True).equals(rows)
+    assert sum(part.term.nunique() for part in parts) == 6
+
+
 def test_series_fitted_together_get_the_models_they_get_alone():
     rng = np.random.default_rng(6)
     series = [50 + rng.normal(size=n) for n in (40, 130, 75)] + [np.cumsum(rng.normal(size=n)) for n in (60, 200)]

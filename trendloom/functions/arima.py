@@ -21,8 +21,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 
@@ -30,6 +30,8 @@ import numpy as np
 KPSS_CRITICAL_5PCT = 0.463
 VARIANCE_FLOOR = 1e-10
 MAX_DIFFERENCES = 2
+# Shares of a Gauss-Newton step, tried in this order; those of one group are tried at once.
+STEP_SHARES = [0.5 ** np.arange(low, high) for low, high in ((0, 1), (1, 2), (2, 4), (4, 8))]
 # Two-sided 95% normal quantile.
 Z_95 = 1.959963984540054
 
@@ -52,6 +54,15 @@ class Fit:
     resid_tail: list[float] = field(default_factory=list)
 
 
+class Candidate(NamedTuple):
+    """What is kept of a fitted candidate order until the best one is known."""
+
+    aic: float
+    coefficients: list[float]
+    sse: float
+    resid_tail: list[float]
+
+
 def score(sse: float, m: int, k: int) -> tuple[float, float, float]:
     """(variance, log-likelihood, AIC) of a fit with ``k`` coefficients on ``m`` residuals."""
     variance = sse / m
@@ -83,22 +94,25 @@ def choose_d(y: np.ndarray, max_d: int = MAX_DIFFERENCES) -> int:
     return d
 
 
-def _stationary(coefs: list[float]) -> bool:
-    """True when 1 - c1 z - ... - cp z^p has every root outside the unit circle."""
-    margin = 1e-6
-    if not coefs or all(c == 0 for c in coefs):
-        return True
-    if len(coefs) == 1:
-        return abs(coefs[0]) < 1.0 - margin
-    if len(coefs) == 2:
-        c1, c2 = coefs
-        return c1 + c2 < 1.0 - margin and c2 - c1 < 1.0 - margin and abs(c2) < 1.0 - margin
-    roots = np.roots(np.r_[1.0, -np.asarray(coefs)])
-    return bool(np.all(np.abs(roots) < 1.0 - margin))
+def _stationary(coefs: np.ndarray) -> np.ndarray:
+    """For each row c, whether 1 - c1 z - ... - cp z^p has every root outside the unit circle.
+
+    The order is reduced one by one (Levinson's recursion backwards); the last
+    coefficient of every order on the way must be smaller than one.
+    """
+    c = coefs / (1.0 - 1e-6) ** np.arange(1, coefs.shape[1] + 1)
+    inside = np.isfinite(c).all(axis=1)
+    c = np.where(inside[:, None], c, 0.0)
+    while c.shape[1]:
+        last = c[:, -1:]
+        inside &= np.abs(last[:, 0]) < 1.0
+        last = np.where(inside[:, None], last, 0.0)
+        c = np.where(inside[:, None], (c[:, :-1] + last * c[:, -2::-1]) / (1.0 - last * last), 0.0) if c.shape[1] > 1 else c[:, :0]
+    return inside
 
 
-def _invertible(coefs: list[float]) -> bool:
-    return _stationary([-c for c in coefs])
+def _invertible(coefs: np.ndarray) -> np.ndarray:
+    return _stationary(-coefs)
 
 
 def _lag_matrix(w: np.ndarray, lags: int, start: int) -> np.ndarray:
@@ -115,34 +129,50 @@ def _innovations(w: np.ndarray, order: int) -> np.ndarray:
     return out
 
 
-@lru_cache
-def _even_part(q: int) -> np.ndarray:
-    """Turns the products a_i a_j of a polynomial a of degree ``q`` into the coefficients of a(B) a(-B)."""
-    out = np.zeros((q + 1, q + 1, q + 1))
-    for i in range(q + 1):
-        for j in range(i % 2, q + 1, 2):
-            out[i, j, (i + j) // 2] = (-1) ** j
-    return out.reshape(-1, q + 1)
-
-
 def ma_filter(u: np.ndarray, theta: np.ndarray) -> np.ndarray:
     """e[t] = u[t] - theta_1 e[t-1] - ... - theta_q e[t-q], with e = 0 before the start.
 
-    ``u`` has the axes series, column and week, ``theta`` one row per series. With
-    a(B) = 1 + theta_1 B + ..., 1 / a(B) is a(-B) over a(B) a(-B), and that has even
-    powers only. So every step doubles the lags that are left, and a few steps on
-    whole arrays replace a loop over weeks.
+    ``u`` has the axes series, column and week, ``theta`` one row per series. Weeks
+    come first while filtering, so each week is one step over all series at once.
+    """
+    (series, columns, weeks), q = u.shape, theta.shape[1]
+    e = np.zeros((weeks + q, columns * series))
+    e[q:] = u.transpose(2, 1, 0).reshape(weeks, -1)
+    back = np.tile(-theta.T[::-1], columns)
+    part = np.empty_like(back)
+    for week in range(weeks):
+        np.multiply(back, e[week : week + q], out=part)
+        now = e[week + q]
+        for lagged in part:
+            now += lagged
+    return np.ascontiguousarray(e[q:].reshape(weeks, columns, series).transpose(2, 1, 0))
+
+
+def _slopes(x: np.ndarray, r: np.ndarray, theta: np.ndarray, first: np.ndarray, p: int) -> np.ndarray:
+    """Derivatives of the residuals ``r``, with changed sign: the inputs passed through the MA filter.
+
+    ``x`` holds a constant, if any, and ``p`` lags of a series that starts in week
+    ``first``. The filtered lag i + 1 is the filtered lag i one week later, plus the
+    response to the value that enters in the first week. So one lag, the
+    response and the residuals are filtered, whatever the order.
     """
-    weeks, q = u.shape[-1], theta.shape[1]
-    a = np.hstack([np.ones((len(theta), 1)), theta])
-    lag = 1
-    while lag < weeks and not np.abs(a[:, 1:]).max() < 1e-18:
-        out = u.copy()
-        for i in range(1, min(q, (weeks - 1) // lag) + 1):
-            out[..., i * lag :] += ((-1) ** i * a[:, i])[:, None, None] * u[..., : -i * lag]
-        u, lag = out, 2 * lag
-        a = (a[:, :, None] * a[:, None, :]).reshape(len(a), -1) @ _even_part(q)
-    return u
+    fixed, q, rows = x.shape[1], theta.shape[1], np.arange(len(x))
+    if not q:
+        return x
+    pulse = np.zeros_like(r)
+    pulse[rows, first] = 1.0
+    filtered = ma_filter(np.stack([r, pulse, x[:, fixed - p]] if p else [r, pulse][: 1 + fixed], axis=1), theta)
+    out = np.zeros((len(x), fixed + q, x.shape[2]))
+    if fixed > p:
+        np.cumsum(filtered[:, 1], axis=1, out=out[:, 0])
+    if p:
+        out[:, fixed - p] = filtered[:, 2]
+    for i in range(fixed - p + 1, fixed):
+        np.multiply(filtered[:, 1], x[rows, i, first][:, None], out=out[:, i])
+        out[:, i, 1:] += out[:, i - 1, :-1]
+    for i in range(1, q + 1):
+        out[:, fixed + i - 1, i:] = filtered[:, 0, :-i]
+    return out
 
 
 def _fit_together(ws: list[np.ndarray], noise: list[np.ndarray], settled: list[int], p: int, q: int, with_constant: bool, start: int):
@@ -171,9 +201,8 @@ def _fit_together(ws: list[np.ndarray], noise: list[np.ndarray], settled: list[i
         columns = np.concatenate([x, lagged], axis=1) * since(np.array(settled))[:, None]
     moments = columns @ target[:, :, None]
     beta = (np.linalg.pinv(columns @ columns.transpose(0, 2, 1), rcond=1e-13, hermitian=True) @ moments)[:, :, 0]
-    for row in beta:
-        if not _invertible(row[fixed:].tolist()):
-            row[fixed:] = 0.0
+    beta[~_invertible(beta[:, fixed:]), fixed:] = 0.0
+    first = weeks - length + start
 
     def residuals(rows: np.ndarray, b: np.ndarray) -> np.ndarray:
         u = target[rows] - (b[:, None, :fixed] @ x[rows])[:, 0]
@@ -184,11 +213,7 @@ def _fit_together(ws: list[np.ndarray], noise: list[np.ndarray], settled: list[i
         r = residuals(active, beta)
         sse = np.sum(r * r, axis=1)
         for _ in range(12 if beta.shape[1] else 0):
-            # The residuals' derivatives are the inputs passed through the same filter.
-            slopes = np.concatenate([x[active], r[active, None]], axis=1)
-            slopes = ma_filter(slopes, beta[active, fixed:]) if q else slopes
-            late = [np.pad(slopes[:, fixed, : weeks - i], ((0, 0), (i, 0)))[:, None] for i in range(1, q + 1)]
-            slopes = np.concatenate([slopes[:, :fixed], *late], axis=1)
+            slopes = _slopes(x[active], r[active], beta[active, fixed:], first[active], p)
             normal = slopes @ slopes.transpose(0, 2, 1)
             ridge = 1e-10 * np.trace(normal, axis1=1, axis2=2) + 1e-30
             slope = slopes @ r[active, :, None]
@@ -196,7 +221,7 @@ def _fit_together(ws: list[np.ndarray], noise: list[np.ndarray], settled: list[i
             # No trials where the step promises to gain next to nothing.
             gain = np.sum(step * slope[:, :, 0], axis=1)
             moving, left = np.zeros(len(active), bool), np.flatnonzero(gain > 1e-9 * sse[active])
-            for shares in (np.ones(1), 0.5 ** np.arange(1, 8)):
+            for shares in STEP_SHARES:
                 if not len(left):
                     break
                 rows = np.repeat(active[left], len(shares))
@@ -244,6 +269,7 @@ def fit_many(
         return [ValueError(f"no ARIMA order with {min_order} <= p + q <= {max_order}") for _ in series]
     start = max(p for p, _ in candidates)
     out: list[Fit | ValueError] = [ValueError("no candidate order could be fitted") for _ in series]
+    best: dict[int, tuple[Candidate, tuple]] = {}
     alike: dict[int, list[tuple[int, np.ndarray, np.ndarray, dict]]] = {}
     for i, (y, cache) in enumerate(zip(series, caches or [{} for _ in series])):
         y = np.asarray(y, dtype=float)
@@ -269,9 +295,12 @@ def fit_many(
                 key = (d, p, q, with_constant, start)
                 _fit_missing([member[1:] for member in members if key not in member[3]], key)
                 for i, _, _, cache in members:
-                    fit = cache[key]
-                    if fit is not None and (isinstance(out[i], ValueError) or fit.aic < out[i].aic - 1e-9):
-                        out[i] = fit
+                    found = cache[key]
+                    if found is not None and (i not in best or found.aic < best[i][0].aic - 1e-9):
+                        best[i] = found, key
+        for i, y, w, _ in members:
+            if i in best:
+                out[i] = _as_fit(y, w, *best[i])
     return out
 
 
@@ -284,7 +313,7 @@ def fit_series(y: np.ndarray, *bounds: int, cache: dict | None = None, **options
 
 
 def _fit_missing(members: list[tuple[np.ndarray, np.ndarray, dict]], key: tuple[int, int, int, bool, int]) -> None:
-    """Fit one candidate to all (y, differenced y, cache) and keep each fit, or None, in the cache."""
+    """Fit one candidate to all (y, differenced y, cache) and keep each ``Candidate``, or None, in the cache."""
     d, p, q, with_constant, start = key
     k = p + q + with_constant
     ready, noise, settled = [], [], []
@@ -305,27 +334,34 @@ def _fit_missing(members: list[tuple[np.ndarray, np.ndarray, dict]], key: tuple[
     if not ready:
         return
     beta, resid, sse = _fit_together([w for _, w, _ in ready], noise, settled, p, q, with_constant, start)
-    for (y, w, cache), b, r, total in zip(ready, beta.tolist(), resid, sse.tolist()):
-        ar, ma = b[with_constant : with_constant + p], b[with_constant + p :]
-        if not (math.isfinite(total) and _stationary(ar) and _invertible(ma)):
-            continue
-        variance, loglik, aic = score(total, len(w) - start, k)
-        cache[key] = Fit(
-            p=p,
-            d=d,
-            q=q,
-            has_drift=bool(with_constant and d >= 1),
-            constant=b[0] if with_constant else 0.0,
-            ar=ar,
-            ma=ma,
-            variance=variance,
-            log_likelihood=loglik,
-            aic=aic,
-            n_used=len(w) - start,
-            tail_y=y[len(y) - d :].tolist(),
-            tail_w=w[len(w) - p :].tolist(),
-            resid_tail=r[len(r) - q :].tolist(),
-        )
+    ar, ma = beta[:, with_constant : with_constant + p], beta[:, with_constant + p :]
+    usable = np.isfinite(sse) & _stationary(ar) & _invertible(ma)
+    tails = resid[:, resid.shape[1] - q :].tolist()
+    for (_, w, cache), good, b, total, tail in zip(ready, usable.tolist(), beta.tolist(), sse.tolist(), tails):
+        if good:
+            cache[key] = Candidate(score(total, len(w) - start, k)[2], b, total, tail)
+
+
+def _as_fit(y: np.ndarray, w: np.ndarray, found: Candidate, key: tuple[int, int, int, bool, int]) -> Fit:
+    """The fit that ``_fit_missing`` found for the candidate ``key``."""
+    (d, p, q, with_constant, start), b = key, found.coefficients
+    variance, loglik, aic = score(found.sse, len(w) - start, p + q + with_constant)
+    return Fit(
+        p=p,
+        d=d,
+        q=q,
+        has_drift=bool(with_constant and d >= 1),
+        constant=b[0] if with_constant else 0.0,
+        ar=b[with_constant : with_constant + p],
+        ma=b[with_constant + p :],
+        variance=variance,
+        log_likelihood=loglik,
+        aic=aic,
+        n_used=len(w) - start,
+        tail_y=y[len(y) - d :].tolist(),
+        tail_w=w[len(w) - p :].tolist(),
+        resid_tail=found.resid_tail,
+    )
 
 
 def _table(lists, right: bool = False) -> np.ndarray:

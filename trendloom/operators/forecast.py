@@ -23,7 +23,7 @@ A model is a DataFrame with one row per (model_name, series).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,8 @@ from trendloom.functions.joins import join_lookup
 from trendloom.session import ship_package
 
 PERIOD = 52
+# Rows whose series are fitted together: some thousand series, in tens of megabytes.
+FIT_ROWS = 1 << 18
 
 MODEL_FIELDS = [
     T.StructField("model_name", T.StringType()),
@@ -367,6 +369,22 @@ def _fit_groups(groups: list[pd.DataFrame], ids: list[str], configs: list[ModelC
     return rows
 
 
+def whole_series(batches: Iterable[pd.DataFrame], keys: list[str], rows: int = FIT_ROWS) -> Iterator[pd.DataFrame]:
+    """Join ``batches``, sorted by series, into frames of about ``rows`` rows that split no series."""
+    held: list[pd.DataFrame] = []
+    for pdf in batches:
+        held.append(pdf)
+        if sum(map(len, held)) < rows:
+            continue
+        pdf = pd.concat(held, ignore_index=True)
+        last = (pdf[keys] == pdf[keys].iloc[-1]).all(axis=1)
+        held = [pdf[last]]
+        if not last.all():
+            yield pdf[~last]
+    if any(map(len, held)):
+        yield pd.concat(held, ignore_index=True)
+
+
 def fit_models(
     series: DataFrame,
     configs: Sequence[ModelConfig],
@@ -399,7 +417,7 @@ def fit_models(
     n = partitions or max(spark.sparkContext.defaultParallelism * 4, 8)
     # Hash-partition by series and sort each partition by series and time:
     # a series' rows are then contiguous and in order, and one pandas function per
-    # partition fits all series of an Arrow batch together.
+    # partition fits many series together.
     data = data.repartition(n, *key_cols).sortWithinPartitions(*key_cols, "epoch_seconds")
     schema = _python_model_schema(key_cols)
     names = schema.names
@@ -412,17 +430,8 @@ def fit_models(
         return _fit_groups(groups, key_cols, configs, with_seasonal, chosen)
 
     def run(batches):
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            last = (pdf[key_cols] == pdf[key_cols].iloc[-1]).all(axis=1)
-            carry = pdf[last]
-            done = pdf[~last]
-            if len(done):
-                yield frame(fit_batch(done))
-        if carry is not None and len(carry):
-            yield frame(fit_batch(carry))
+        for pdf in whole_series(batches, key_cols):
+            yield frame(fit_batch(pdf))
 
     fitted = data.mapInPandas(run, schema)
     models = fitted.select(
