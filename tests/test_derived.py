@@ -87,6 +87,17 @@ def test_refreshed_panel_equals_a_full_build_and_leaves_other_terms_alone(spark,
     assert ("new", new) in builds and {b for t, b in builds if t not in ("a", "new")} == {old}
 
 
+def test_only_rows_of_changed_groups_are_merged(spark, scratch_dir):
+    table = DerivedTable(spark, f"{scratch_dir}/alerts", ["term", "dma_name"], growth_alerts)
+    rows = _deliveries(6, 300)
+    table.refresh(read_deliveries(spark, _arrive(spark, f"{scratch_dir}/old", rows)), "history")
+    later = [("X", "a", FIRST_WEEK + timedelta(weeks=k), 1, 20 + 5 * k, 7, datetime(2026, 5, 1)) for k in range(12)]
+    new = table.refresh(read_deliveries(spark, _arrive(spark, f"{scratch_dir}/live", later)))
+    merged = spark.read.parquet(f"{table.root}/merged/build={new}")
+    assert merged.count() == 12 and {tuple(r) for r in merged.select("term", "dma_name").collect()} == {("a", "X")}
+    assert_same_rows(rows_of_spark(table.rows().drop("build")), _alerts(rows + later))
+
+
 def test_a_failed_refresh_changes_nothing_and_is_made_up_for(spark, scratch_dir):
     rows, incoming = _deliveries(5, 200), os.path.join(scratch_dir, "incoming")
     table = DerivedTable(spark, f"{scratch_dir}/alerts", ["term", "dma_name"], growth_alerts)

@@ -22,6 +22,7 @@ whatever feed brought it.
 
     <root>/feeds/<feed>/...    current interest table of the feed
     <root>/groups/build=<n>    groups that the build derived anew
+    <root>/merged/build=<n>    their current interest rows, where several batches or feeds had to be merged
     <root>/rows/build=<n>      their rows
     <root>/_builds             committed builds
 """
@@ -31,6 +32,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,7 +41,7 @@ from pyspark.sql import functions as F
 from trendloom.functions.columns import ratio
 from trendloom.functions.joins import join_lookup
 from trendloom.operators.trends import growth_category
-from trendloom.streaming.interest import KEY, current_rows, interest_table
+from trendloom.streaming.interest import current_rows, interest_table
 
 BUILDS = "build long, feed string, upto_batch long"
 
@@ -66,13 +68,24 @@ class DerivedTable:
         except AnalysisException:
             return []
 
-    def _interest(self, feeds: set[str]) -> DataFrame:
-        """Current interest rows over all feeds."""
-        tables = [interest_table(self.spark, f"{self.root}/feeds/{feed}").current() for feed in sorted(feeds)]
-        merged = tables[0]
-        for table in tables[1:]:
-            merged = merged.unionByName(table)
-        return current_rows(merged if len(tables) == 1 else merged.groupBy(*KEY).agg(F.max("latest").alias("latest")))
+    def _interest(self, feeds: set[str], changed: DataFrame | None, build: int) -> DataFrame:
+        """Current interest rows over all feeds, of the groups in ``changed`` or, without it, of all.
+
+        Only rows of these groups are merged, in one shuffle by group, and the
+        merged rows are stored, since ``derive`` may read them more than once.
+        """
+        tables = [interest_table(self.spark, f"{self.root}/feeds/{feed}") for feed in sorted(feeds)]
+        parts = [table.parts() for table in tables]
+        rows = reduce(DataFrame.unionByName, [part for part, _ in parts])
+        if changed is None:
+            rows = rows.dropna(subset=list(self.groups))
+        else:
+            rows = join_lookup(rows, changed, self.groups, "left_semi").select(*rows.columns)
+        if len(parts) == 1 and parts[0][1]:
+            return current_rows(rows)
+        merged = f"{self.root}/merged/build={build}"
+        tables[0].merge(rows.repartition(*self.groups)).write.parquet(merged)
+        return current_rows(self.spark.read.schema(tables[0].schema).parquet(merged))
 
     def refresh(self, deliveries: DataFrame, feed: str = "deliveries") -> int | None:
         """Take what the stream ``deliveries`` has available now; the new build's number, None without new rows."""
@@ -84,8 +97,9 @@ class DerivedTable:
         upto, build = changes.agg(F.max("batch_id")).first()[0], time.time_ns()
         changed = f"{self.root}/groups/build={build}"
         changes.select(*self.groups).distinct().write.parquet(changed)
-        interest = self._interest({feed, *(b.feed for b in builds)})
-        affected = join_lookup(interest, self.spark.read.parquet(changed), self.groups, "left_semi")
+        # The first build derives every group that there is.
+        groups = self.spark.read.parquet(changed) if builds else None
+        affected = self._interest({feed, *(b.feed for b in builds)}, groups, build)
         self.derive(affected).write.parquet(f"{self.root}/rows/build={build}")
         self.spark.createDataFrame([(build, feed, upto)], BUILDS).coalesce(1).write.mode("append").parquet(f"{self.root}/_builds")
         table.snapshot_if_due(self.snapshot_every)

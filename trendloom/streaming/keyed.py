@@ -66,18 +66,30 @@ class KeyedTable:
         except AnalysisException:
             return None
 
-    def _merged(self, snapshot: int) -> DataFrame:
+    def _parts(self, snapshot: int) -> tuple[DataFrame, bool]:
         parts = self.spark.createDataFrame([], self.schema)
         if snapshot != NO_SNAPSHOT:
             parts = self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshots/upto={snapshot}")
         changes = self._changes(snapshot)
         if changes is None and snapshot != NO_SNAPSHOT:
-            return parts
+            return parts, True
         if changes is not None and snapshot == NO_SNAPSHOT and len(_batches(changes)) == 1:
             # A batch has one row per key already, so there is nothing to merge.
-            return changes.select(*self.schema.names)
+            return changes.select(*self.schema.names), True
         if changes is not None:
             parts = parts.unionByName(changes.select(*self.schema.names))
+        return parts, changes is None
+
+    def _merged(self, snapshot: int) -> DataFrame:
+        parts, merged = self._parts(snapshot)
+        return parts if merged else self.merge(parts)
+
+    def parts(self) -> tuple[DataFrame, bool]:
+        """The newest snapshot and every later batch, and whether they have one row per key already."""
+        return self._parts(self._snapshot())
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        """One row per key of ``parts``, which may come from several tables of this kind."""
         return parts.groupBy(*self.keys).agg(*[merge(name).alias(name) for name, merge in self.merges.items()])
 
     def current(self) -> DataFrame:
