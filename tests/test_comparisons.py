@@ -139,6 +139,17 @@ def test_every_delivery_falls_into_one_class(spark):
     assert delivery_report(raw.limit(0), current.limit(0)).count() == 0
 
 
+def test_delivery_report_tells_rows_apart_without_shuffling_texts(spark):
+    noon = datetime(2023, 1, 10, 12)
+    rows = [("X", "a", FIRST, 1, None, 7, noon), ("X", "a", FIRST, 1, 7, None, noon), ("X", "a", FIRST, 7, None, 1, noon)]
+    raw = spark.createDataFrame(rows * 2, TERM_INTEREST)
+    current = current_deliveries(raw)
+    report = delivery_report(raw, spark.createDataFrame(current.collect(), current.schema))
+    assert [tuple(r) for r in report.collect()] == [(date(2023, 1, 10), 6, 0, 3, 2, 1)]
+    shuffles = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert shuffles and not any("term#" in line for line in shuffles)
+
+
 def test_dashboard_refresh_keeps_what_was_readable(spark, scratch_dir):
     from trendloom.jobs.dashboard import DASHBOARD_PANEL, refresh_dashboard_store
     from trendloom.operators.forecast import fit_drift, regularize

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendloom.sources.schemas import TERM_INTEREST
 from trendloom.streaming.interest import KEY, current_rows
 
 #: White space as Unicode defines it, from start to end.
@@ -44,16 +45,24 @@ def current_deliveries(raw: DataFrame) -> DataFrame:
     return current_rows(raw.where(problems().isNull()).groupBy(*KEY).agg(latest))
 
 
+def _digest() -> list[Column]:
+    """128 bits that tell deliveries apart by all their columns, null from any value."""
+    columns = [F.struct(F.col(c).isNull(), F.col(c)) for c in TERM_INTEREST.names]
+    return [F.xxhash64(F.lit(part), *columns).alias(f"digest_{part}") for part in (1, 2)]
+
+
 def delivery_report(raw: DataFrame, current: DataFrame) -> DataFrame:
     """Per day of delivery (UTC), the number of rows and how many fell into each class.
 
     ``current`` is what ``current_deliveries`` gave. Rows are only counted, by
     partial aggregates, so a row delivered many times costs no more than others.
+    Repeated rows are known by a digest of 128 bits, so that no texts are shuffled;
+    among a billion different rows, two share one with a chance below 1 in 10^20.
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")).alias("delivery_date")
     valid = problems().isNull()
     all_rows = raw.groupBy(day).agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(~valid).alias("invalid"))
-    different = raw.where(valid).distinct().groupBy(day).agg(F.count(F.lit(1)).alias("different"))
+    different = raw.where(valid).select(day, *_digest()).distinct().groupBy("delivery_date").agg(F.count(F.lit(1)).alias("different"))
     winners = current.groupBy(day).agg(F.count(F.lit(1)).alias("current"))
     counts = all_rows.unionByName(different, allowMissingColumns=True).unionByName(winners, allowMissingColumns=True)
     total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in ("deliveries", "invalid", "different", "current")}
