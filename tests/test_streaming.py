@@ -94,3 +94,18 @@ def test_a_single_batch_is_read_without_merging(spark, scratch_dir):
     current = stream_upsert(spark, f"{sample('sf0.001')}/term_interest.parquet", scratch_dir)
     assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
     assert current.count() == current.select("term", "dma_name", "week").distinct().count() > 0
+
+
+def _in_many_files(spark, folder):
+    """A made-up history of 140 rows in 70 files."""
+    rows = [("X", f"t{k}", W1, 1, 40, 7, datetime(2026, 1, 12)) for k in range(140)]
+    source = os.path.join(folder, "incoming")
+    spark.createDataFrame(spark.sparkContext.parallelize(rows, 70), TERM_INTEREST).write.parquet(source)
+    assert len([name for name in os.listdir(source) if name.endswith(".parquet")]) == 70
+    return source
+
+
+def test_a_history_in_many_files_is_one_batch(spark, scratch_dir):
+    source, state = _in_many_files(spark, scratch_dir), os.path.join(scratch_dir, "state")
+    assert stream_upsert(spark, source, state).count() == 140
+    assert os.listdir(os.path.join(state, "changes", "after=-1")) == ["batch_id=0"]

@@ -33,11 +33,16 @@ def exact_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_deliveries(spark: SparkSession, source: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """Raw deliveries of ``source`` (a Parquet file or folder) as a stream."""
+def read_deliveries(spark: SparkSession, source: str, max_bytes_per_trigger: int = 16 << 30) -> DataFrame:
+    """Raw deliveries of ``source`` (a Parquet file or folder) as a stream.
+
+    Batches are bounded by size, not by number of files: every further batch
+    has to be merged with the others when the table is read, and a history in
+    many small files is one batch.
+    """
     return (
         spark.readStream.schema(TERM_INTEREST)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(exact_glob(source))
     )
 
