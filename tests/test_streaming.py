@@ -109,3 +109,9 @@ def test_a_history_in_many_files_is_one_batch(spark, scratch_dir):
     source, state = _in_many_files(spark, scratch_dir), os.path.join(scratch_dir, "state")
     assert stream_upsert(spark, source, state).count() == 140
     assert os.listdir(os.path.join(state, "changes", "after=-1")) == ["batch_id=0"]
+
+
+def test_health_of_a_history_in_many_files_is_read_from_one_batch(spark, scratch_dir):
+    source, state = _in_many_files(spark, scratch_dir), os.path.join(scratch_dir, "state")
+    assert [tuple(r) for r in stream_weekly_health(spark, source, state).collect()] == [(W1, 140, 140, 1, 0)]
+    assert os.listdir(os.path.join(state, "changes", "after=-1")) == ["batch_id=0"]
