@@ -158,6 +158,23 @@ def test_model_store_round_trip(spark, scratch_dir):
     assert fc.forecast_value == pytest.approx(7 + 2.0)
 
 
+def test_held_out_weeks_are_compared_without_fitting_or_reading_anything_twice(spark):
+    from trendloom.functions.columns import week_timestamp
+
+    rows = [("up", START + timedelta(weeks=i), 10 + 2 * i + d, "XY"[d > 0]) for i in range(30) for d in (-1, 1)]
+    panel = panel_rows(spark, rows).withColumn("timestamp", week_timestamp(F.col("week")))
+    cfg = [FC.ModelConfig("searched", decompose=False)]
+    got = FC.holdout_comparison(panel, cfg, "walk")
+    walk = got.where("model_name = 'walk'").first()
+    assert (walk.pairs, walk.mean_absolute_error, walk.weekly_mean_absolute_error) == pytest.approx((2, 1.0, 0.0))
+    # One map fits the models and one forecasts.
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 2
+
+    covered = FC.interval_coverage(FC.regularize(panel), cfg, "walk")
+    assert {(r.model_name, r.terms) for r in covered.collect()} == {("searched", 1), ("walk", 1)}
+    assert covered._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_searched_model_beats_the_walk_on_held_out_stationary_series(spark):
     from trendloom.functions.columns import week_timestamp
 

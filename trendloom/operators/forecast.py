@@ -633,24 +633,24 @@ def holdout_accuracy(panel: DataFrame, series: DataFrame, model_name: str) -> Da
 
 
 def split_last_week(series: DataFrame, id_cols: Sequence[str] = ("term",)) -> tuple[DataFrame, DataFrame]:
-    """Each series without its last regular week, and that held-out week's timestamp."""
+    """Each series without its last regular week, and that held-out week's timestamp and value, ``actual``."""
     back = Window.partitionBy(*id_cols).orderBy(F.col("timestamp").desc())
     ranked = series.withColumn("from_end", F.row_number().over(back))
     train = ranked.where(F.col("from_end") > 1).drop("from_end")
-    held = ranked.where(F.col("from_end") == 1).select(*id_cols, "timestamp")
+    held = ranked.where(F.col("from_end") == 1).select(*id_cols, "timestamp", F.col("score").alias("actual"))
     return train, held
 
 
 def holdout_forecasts(
-    panel: DataFrame, configs: Sequence[ModelConfig], drift_name: str
+    series: DataFrame, configs: Sequence[ModelConfig], drift_name: str
 ) -> tuple[DataFrame, DataFrame]:
     """One-step forecasts of each term's held-out last regular week.
 
-    Returns the held-out weekly values (``term, timestamp, actual``) and the
+    ``series`` is the output of ``regularize`` by term. It is read three times, so
+    for a large panel it is best stored first. Returns the held-out weekly values (``term, timestamp, actual``) and the
     forecasts with bounds of every configuration and of the drift walk, all
     fitted on the series without that week.
     """
-    series = regularize(panel)
     train, held = split_last_week(series)
     decomposed = decompose(train).select("term", "timestamp", "score", "seasonal")
     searched = forecast(fit_models(decomposed, configs), horizon=1)
@@ -663,12 +663,12 @@ def holdout_forecasts(
         "confidence_interval_lower_bound",
         "confidence_interval_upper_bound",
     ]
-    fc = searched.select(*cols).unionByName(drift.select(*cols))
-    weekly = series.join(held, ["term", "timestamp"]).select("term", "timestamp", F.col("score").alias("actual"))
-    return weekly, fc
+    return held, searched.select(*cols).unionByName(drift.select(*cols))
 
 
-def holdout_comparison(panel: DataFrame, configs: Sequence[ModelConfig], drift_name: str) -> DataFrame:
+def holdout_comparison(
+    panel: DataFrame, configs: Sequence[ModelConfig], drift_name: str, series: DataFrame | None = None
+) -> DataFrame:
     """One-week holdout error of searched configurations and of the drift walk.
 
     Every term's last regular week is held out; each configuration (and the
@@ -676,28 +676,33 @@ def holdout_comparison(panel: DataFrame, configs: Sequence[ModelConfig], drift_n
     every panel row of the held-out week (the three errors and ``pairs``), and
     against the held-out weekly value itself, the quantity the models forecast
     (``weekly_mean_absolute_error``, ``weekly_root_mean_squared_error``).
+    ``series`` is ``regularize(panel)``, if it is stored already.
+
+    Both kinds of actual values meet the forecasts in one join, so every model is
+    fitted once.
     """
-    weekly, fc = holdout_forecasts(panel, configs, drift_name)
-    actual = panel.where(F.col("score").isNotNull()).select(
+    weekly, fc = holdout_forecasts(regularize(panel) if series is None else series, configs, drift_name)
+    rows = panel.where(F.col("score").isNotNull()).select(
         "term", "timestamp", F.col("score").cast("double").alias("actual")
     )
-    pairs = actual.join(fc, ["term", "timestamp"])
-    by_rows = pairs.groupBy("model_name").agg(*errors(), F.count(F.lit(1)).alias("pairs"))
-    diff = F.col("actual") - F.col("forecast_value")
-    by_week = weekly.join(fc, ["term", "timestamp"]).groupBy("model_name").agg(
+    actual = rows.unionByName(weekly.withColumnRenamed("actual", "weekly_actual"), allowMissingColumns=True)
+    diff = F.col("weekly_actual") - F.col("forecast_value")
+    scored = actual.join(fc, ["term", "timestamp"]).groupBy("model_name").agg(
+        *errors(),
+        F.count("actual").alias("pairs"),
         F.avg(F.abs(diff)).alias("weekly_mean_absolute_error"),
         F.sqrt(F.avg(diff * diff)).alias("weekly_root_mean_squared_error"),
     )
-    return by_rows.join(by_week, "model_name", "left")
+    return scored.where(F.col("pairs") > 0)
 
 
-def interval_coverage(panel: DataFrame, configs: Sequence[ModelConfig], drift_name: str) -> DataFrame:
+def interval_coverage(series: DataFrame, configs: Sequence[ModelConfig], drift_name: str) -> DataFrame:
     """Share of held-out weekly values inside each model's one-step interval.
 
     A calibrated 95% interval covers about 95% of held-out weeks; the mean
-    width shows what that coverage costs.
+    width shows what that coverage costs. ``series`` is as in ``holdout_forecasts``.
     """
-    weekly, fc = holdout_forecasts(panel, configs, drift_name)
+    weekly, fc = holdout_forecasts(series, configs, drift_name)
     pairs = weekly.join(fc, ["term", "timestamp"])
     inside = (F.col("actual") >= F.col("confidence_interval_lower_bound")) & (
         F.col("actual") <= F.col("confidence_interval_upper_bound")

@@ -230,13 +230,21 @@ def model_health(spark: SparkSession, root: str) -> DataFrame:
     return M.model_health(p, FC.diagnostics(model), AS_OF)
 
 
+def _stored_series(spark: SparkSession, p: DataFrame) -> DataFrame:
+    """The regular series of panel ``p``, stored since several steps read them."""
+    store = Store(spark, fresh_store_root(spark, "regular-series"))
+    store.replace("regular_series", FC.regularize(p))
+    return store.read("regular_series")
+
+
 def auto_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Held-out one-week error of the automatic forecaster next to the drift walk."""
     configs = [
         FC.ModelConfig(model_name=AUTO_MODEL, horizon=FORECAST_HORIZON),
         FC.ModelConfig(model_name=f"{AUTO_MODEL}_not_decomposed", horizon=FORECAST_HORIZON, decompose=False),
     ]
-    return FC.holdout_comparison(panel(spark, root), configs, DRIFT_MODEL).orderBy("model_name")
+    p = panel(spark, root)
+    return FC.holdout_comparison(p, configs, DRIFT_MODEL, _stored_series(spark, p)).orderBy("model_name")
 
 
 def seasonal_strength(spark: SparkSession, root: str) -> DataFrame:
@@ -246,4 +254,5 @@ def seasonal_strength(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Calibration of the 95% intervals of every configuration and the drift walk on held-out weeks."""
-    return FC.interval_coverage(panel(spark, root), _configs(spark, root), DRIFT_MODEL).orderBy("model_name")
+    series = _stored_series(spark, panel(spark, root))
+    return FC.interval_coverage(series, _configs(spark, root), DRIFT_MODEL).orderBy("model_name")
