@@ -138,13 +138,13 @@ def ma_filter(u: np.ndarray, theta: np.ndarray) -> np.ndarray:
     (series, columns, weeks), q = u.shape, theta.shape[1]
     e = np.zeros((weeks + q, columns * series))
     e[q:] = u.transpose(2, 1, 0).reshape(weeks, -1)
-    back = np.tile(-theta.T[::-1], columns)
-    part = np.empty_like(back)
+    lags = list(enumerate(np.tile(-theta.T[::-1], columns)))
+    part, rows = np.empty(columns * series), list(e)
     for week in range(weeks):
-        np.multiply(back, e[week : week + q], out=part)
-        now = e[week + q]
-        for lagged in part:
-            now += lagged
+        now = rows[week + q]
+        for lag, factor in lags:
+            np.multiply(factor, rows[week + lag], part)
+            np.add(now, part, now)
     return np.ascontiguousarray(e[q:].reshape(weeks, columns, series).transpose(2, 1, 0))
 
 
